@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storefront.operators import conversion, paths, retention, sales, traffic
+from storefront.operators import conversion, paths, quality, retention, sales, sessions, traffic
+from storefront.plans.storage import output_path, replace_table
 from storefront.sources import Clickstream
 
 
@@ -180,3 +181,38 @@ def product_monthly_margin(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cross_sell_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.cross_sell_matrix(_cs(spark, source_dir).items)
+
+
+def landing_page_bounce_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sessions.landing_page_bounce_rates(_cs(spark, source_dir).pageviews)
+
+
+def lander_test(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = _cs(spark, source_dir)
+    return sessions.lander_test(c.sessions, c.pageviews, c.orders)
+
+
+def billing_page_test(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sessions.billing_page_test(_cs(spark, source_dir).pageviews)
+
+
+def session_depth_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = _cs(spark, source_dir)
+    return sessions.session_depth_by_channel(c.sessions, c.pageviews)
+
+
+def user_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = _cs(spark, source_dir)
+    return sessions.user_lifetime_value(c.sessions, c.orders, c.refunds)
+
+
+def session_fact_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the session fact table, write it under the shared folder and return it."""
+    c = _cs(spark, source_dir)
+    facts = sessions.session_fact_table(c.sessions, c.pageviews, c.orders)
+    return replace_table(facts, output_path(spark, "session_fact_table"))
+
+
+def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = _cs(spark, source_dir)
+    return quality.data_quality_report(c.sessions, c.pageviews, c.orders, c.items, c.refunds)
