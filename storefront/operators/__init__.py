@@ -2,7 +2,7 @@
 
 from importlib import resources
 
-_SQL_PACKAGES = ("storefront.operators", "storefront.plans")
+_SQL_PACKAGES = ("storefront.operators", "storefront.plans", "storefront.streaming")
 
 
 def reference_sql(name: str) -> str:
