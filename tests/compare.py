@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-from conftest import TABLES, data_dir
+from testdata import TABLES, data_dir
 
 
 def _norm(v):

@@ -1,48 +1,19 @@
-"""Shared fixtures: one local Spark session and the test-data folders.
-
-The folder holding the scale folders (sf0.001, sf0.01, sf0.1) and the odd
-copy comes from the environment variable TEST_DATA_DIR.
-"""
+"""Shared fixtures: one local Spark session and a fresh scratch folder per test."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
-from pyspark.sql import SparkSession
-
-TABLES = (
-    "website_sessions",
-    "website_pageviews",
-    "web_orders",
-    "order_items",
-    "order_item_refunds",
-    "products",
-)
 
+from testdata import TABLES, data_dir, make_session
 
-def data_dir(name: str) -> str:
-    root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, name)
+__all__ = ["TABLES", "data_dir"]
 
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="storefront-tests-")
-    session = (
-        SparkSession.builder.master("local[8]")
-        .appName("storefront-tests")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.driver.memory", "8g")
-        .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-        .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
+    session = make_session()
     yield session
     session.stop()
 

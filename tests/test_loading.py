@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same
-from conftest import data_dir
+from testdata import data_dir
 from storefront.operators import reference_sql
 from storefront.plans import loading
 from storefront.sources import SchemaMismatch, read_table
