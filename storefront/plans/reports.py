@@ -10,7 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storefront.operators import conversion, paths, quality, retention, sales, sessions, traffic
+from storefront.operators import (
+    conversion,
+    graphs,
+    paths,
+    quality,
+    retention,
+    sales,
+    sessions,
+    traffic,
+)
 from storefront.plans.storage import output_path, replace_table
 from storefront.sources import Clickstream
 
@@ -216,3 +225,17 @@ def session_fact_table(spark: SparkSession, source_dir: str) -> DataFrame:
 def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     c = _cs(spark, source_dir)
     return quality.data_quality_report(c.sessions, c.pageviews, c.orders, c.items, c.refunds)
+
+
+# Markov models of page moves and journeys
+def page_transition_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
+    return graphs.page_transition_pagerank(_cs(spark, source_dir).pageviews)
+
+
+def absorbing_checkout_probability(spark: SparkSession, source_dir: str) -> DataFrame:
+    return graphs.absorbing_checkout_probability(_cs(spark, source_dir).pageviews)
+
+
+def markov_channel_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = _cs(spark, source_dir)
+    return graphs.markov_channel_attribution(c.sessions, c.orders)
