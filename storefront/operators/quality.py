@@ -6,9 +6,11 @@ results are unioned into one small DataFrame, so all checks run in one job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storefront.operators.sequences import with_next
+
 SID = "website_session_id"
 PID = "website_pageview_id"
 
@@ -32,10 +34,15 @@ def _not_normal(c: str):
 
 
 def late_pageviews(pageviews: DataFrame) -> DataFrame:
-    """Distinct pageviews logged earlier than the session's previous pageview id."""
+    """Distinct pageviews logged earlier than the session's previous pageview id.
+
+    Each (pageview, next pageview of the session) pair whose successor is
+    earlier marks that successor as late; the pairs come from the skew-safe
+    successor operator, so a session holding many rows is split.
+    """
     pv = pageviews.dropDuplicates([PID]).select(SID, PID, "created_at")
-    prev = F.lag("created_at").over(Window.partitionBy(SID).orderBy(PID))
-    return pv.withColumn("prev_at", prev).filter(F.col("created_at") < F.col("prev_at"))
+    pairs = with_next(pv, SID, PID, ["created_at"])
+    return pairs.filter(F.col("next_created_at") < F.col("created_at"))
 
 
 def data_quality_report(

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storefront.operators import (
+    approximate,
     conversion,
     graphs,
     paths,
@@ -239,3 +240,20 @@ def absorbing_checkout_probability(spark: SparkSession, source_dir: str) -> Data
 def markov_channel_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
     c = _cs(spark, source_dir)
     return graphs.markov_channel_attribution(c.sessions, c.orders)
+
+
+# Approximate summaries and samples
+def approx_daily_unique_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approximate.approx_daily_unique_visitors(_cs(spark, source_dir).sessions)
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approximate.approx_order_value_quantiles(_cs(spark, source_dir).orders)
+
+
+def approx_top_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approximate.approx_top_pages(_cs(spark, source_dir).pageviews)
+
+
+def stratified_session_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approximate.stratified_session_sample(_cs(spark, source_dir).sessions)
