@@ -1,7 +1,9 @@
 """Counts of the exports' known defects, one row per table and check.
 
-Every check is a single aggregate or anti-join over whole tables; the eleven
-results are unioned into one small DataFrame, so all checks run in one job.
+Each check is one aggregate over rows flagged as failing (1) and counted
+toward the table total (1): anti-joins become left joins with a match flag,
+copy and repeat counts come from one grouped count per key. The eleven
+one-row results are unioned, so all checks run as one job.
 """
 
 from __future__ import annotations
@@ -15,18 +17,29 @@ SID = "website_session_id"
 PID = "website_pageview_id"
 
 
-def _row(table: str, check: str, failing: DataFrame, total: DataFrame) -> DataFrame:
-    """Combine one-row frames of the failing count and the table's row count."""
-    return failing.crossJoin(total).select(
+def _check(table: str, check: str, flagged: DataFrame) -> DataFrame:
+    """Sum ``failing`` and ``total`` of ``flagged`` into one result row."""
+    return flagged.agg(
         F.lit(table).alias("table_name"),
         F.lit(check).alias("check_name"),
-        F.col("failing").cast("bigint").alias("failing_rows"),
-        F.col("total").cast("bigint").alias("total_rows"),
+        F.coalesce(F.sum("failing"), F.lit(0)).cast("bigint").alias("failing_rows"),
+        F.coalesce(F.sum("total"), F.lit(0)).cast("bigint").alias("total_rows"),
     )
 
 
-def _count(df: DataFrame, name: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias(name))
+def _flag_rows(df: DataFrame, failing) -> DataFrame:
+    return df.select(F.when(failing, 1).otherwise(0).alias("failing"), F.lit(1).alias("total"))
+
+
+def _flag_orphans(df: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    known = parent.select(key).distinct().withColumn("_known", F.lit(True))
+    return _flag_rows(df.select(key).join(known, key, "left"), F.col("_known").isNull())
+
+
+def _flag_repeats(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows beyond the first per key count as failing; every row counts toward the total."""
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    return counts.select((F.col("n") - 1).alias("failing"), F.col("n").alias("total"))
 
 
 def _not_normal(c: str):
@@ -53,37 +66,25 @@ def data_quality_report(
     refunds: DataFrame,
 ) -> DataFrame:
     """Eleven defect counts with the row count of the table they apply to."""
-    s_total = _count(sessions, "total")
-    pv_total = _count(pageviews, "total")
-    o_total = _count(orders, "total")
-    i_total = _count(items, "total")
-    r_total = _count(refunds, "total")
-    session_ids = sessions.select(SID)
+    late = late_pageviews(pageviews).select(F.lit(1).alias("failing"), F.lit(0).alias("total")).unionByName(
+        pageviews.select(F.lit(0).alias("failing"), F.lit(1).alias("total"))
+    )
     rows = [
-        _row("website_sessions", "null_device_type",
-             _count(sessions.filter(F.col("device_type").isNull()), "failing"), s_total),
-        _row("website_sessions", "tag_not_normal",
-             _count(sessions.filter(_not_normal("utm_source") | _not_normal("utm_campaign")), "failing"),
-             s_total),
-        _row("website_pageviews", "duplicate_rows",
-             pv_total.crossJoin(_count(pageviews.distinct(), "distinct_rows"))
-             .select((F.col("total") - F.col("distinct_rows")).alias("failing")), pv_total),
-        _row("website_pageviews", "null_url",
-             _count(pageviews.filter(F.col("pageview_url").isNull()), "failing"), pv_total),
-        _row("website_pageviews", "orphan_session",
-             _count(pageviews.join(session_ids, SID, "left_anti"), "failing"), pv_total),
-        _row("website_pageviews", "late_rows", _count(late_pageviews(pageviews), "failing"), pv_total),
-        _row("web_orders", "orphan_session",
-             _count(orders.join(session_ids, SID, "left_anti"), "failing"), o_total),
-        _row("web_orders", "extra_session_orders",
-             orders.agg((F.count(F.lit(1)) - F.countDistinct(SID)).alias("failing")), o_total),
-        _row("order_items", "orphan_order",
-             _count(items.join(orders.select("order_id"), "order_id", "left_anti"), "failing"), i_total),
-        _row("order_item_refunds", "orphan_item",
-             _count(refunds.join(items.select("order_item_id"), "order_item_id", "left_anti"), "failing"),
-             r_total),
-        _row("order_item_refunds", "repeat_refunds",
-             refunds.agg((F.count(F.lit(1)) - F.countDistinct("order_item_id")).alias("failing")), r_total),
+        _check("website_sessions", "null_device_type", _flag_rows(sessions, F.col("device_type").isNull())),
+        _check(
+            "website_sessions",
+            "tag_not_normal",
+            _flag_rows(sessions, _not_normal("utm_source") | _not_normal("utm_campaign")),
+        ),
+        _check("website_pageviews", "duplicate_rows", _flag_repeats(pageviews, pageviews.columns)),
+        _check("website_pageviews", "null_url", _flag_rows(pageviews, F.col("pageview_url").isNull())),
+        _check("website_pageviews", "orphan_session", _flag_orphans(pageviews, sessions, SID)),
+        _check("website_pageviews", "late_rows", late),
+        _check("web_orders", "orphan_session", _flag_orphans(orders, sessions, SID)),
+        _check("web_orders", "extra_session_orders", _flag_repeats(orders, [SID])),
+        _check("order_items", "orphan_order", _flag_orphans(items, orders, "order_id")),
+        _check("order_item_refunds", "orphan_item", _flag_orphans(refunds, items, "order_item_id")),
+        _check("order_item_refunds", "repeat_refunds", _flag_repeats(refunds, ["order_item_id"])),
     ]
     out = rows[0]
     for r in rows[1:]:

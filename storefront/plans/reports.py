@@ -14,6 +14,7 @@ from storefront.operators import (
     approximate,
     conversion,
     graphs,
+    models,
     paths,
     quality,
     retention,
@@ -257,3 +258,23 @@ def approx_top_pages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stratified_session_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     return approximate.stratified_session_sample(_cs(spark, source_dir).sessions)
+
+
+# Models
+def session_start_conversion_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = _cs(spark, source_dir)
+    return models.session_start_conversion_model(c.sessions, c.pageviews, c.orders)
+
+
+def checkout_completion_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = _cs(spark, source_dir)
+    return models.checkout_completion_model(c.sessions, c.pageviews, c.orders)
+
+
+def weekly_sessions_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.weekly_sessions_forecast(_cs(spark, source_dir).sessions)
+
+
+def visitor_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = _cs(spark, source_dir)
+    return models.visitor_segments(c.sessions, c.orders)
