@@ -23,7 +23,9 @@ from storefront.functions import TimeRange, mean_of
 SID = "website_session_id"
 
 
-def new_session_cohort(sessions: DataFrame, window: TimeRange) -> DataFrame:
+def new_session_cohort(
+    sessions: DataFrame, window: TimeRange = TimeRange.half_open("2014-01-01", "2014-11-01")
+) -> DataFrame:
     """New sessions inside the window."""
     return sessions.filter(window.contains("created_at") & (F.col("is_repeat_session") == 0)).select(
         "user_id", F.col(SID).alias("new_session_id"), F.col("created_at").alias("new_session_created_at")

@@ -278,3 +278,34 @@ def weekly_sessions_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 def visitor_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     c = _cs(spark, source_dir)
     return models.visitor_segments(c.sessions, c.orders)
+
+
+# Building blocks of the path, cross-sell and cohort reports
+def anchor_pageviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    return paths.anchor_pageviews(_cs(spark, source_dir).pageviews)
+
+
+def next_pageview_id(spark: SparkSession, source_dir: str) -> DataFrame:
+    return paths.next_pageview_id(_cs(spark, source_dir).pageviews)
+
+
+def product_page_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = _cs(spark, source_dir)
+    return paths.product_page_views(c.pageviews, c.products)
+
+
+def cart_pageviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    return paths.cart_pageviews(_cs(spark, source_dir).pageviews)
+
+
+def cart_clickthroughs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return paths.cart_clickthroughs(_cs(spark, source_dir).pageviews)
+
+
+def cart_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = _cs(spark, source_dir)
+    return paths.cart_orders(c.pageviews, c.orders)
+
+
+def new_session_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
+    return retention.new_session_cohort(_cs(spark, source_dir).sessions)
