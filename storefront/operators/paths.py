@@ -152,10 +152,6 @@ def product_page_views(
     )
 
 
-def _step_flag_names(steps) -> list[str]:
-    return [f"{name}_made_it" for name, _ in steps]
-
-
 def session_funnel_flags(
     pageviews: DataFrame,
     products: DataFrame,
@@ -191,11 +187,9 @@ def funnel_counts(pageviews: DataFrame, products: DataFrame, **funnel_args) -> D
     """Per product seen: sessions, and sessions reaching each step after the product view."""
     steps = funnel_args.get("steps", FUNNEL_STEPS)
     flags = session_funnel_flags(pageviews, products, **funnel_args)
-    out_names = {"cart": "to_cart", "shipping": "to_shipping", "billing": "to_billing",
-                 "thankyou": "to_thankyou"}
     return flags.groupBy("product_seen").agg(
         F.count(F.lit(1)).alias("sessions"),
-        *[F.sum(f"{n}_made_it").cast("bigint").alias(out_names.get(n, f"to_{n}")) for n, _ in steps],
+        *[F.sum(f"{n}_made_it").cast("bigint").alias(f"to_{n}") for n, _ in steps],
     )
 
 
@@ -321,7 +315,9 @@ def cross_sell_detail(pageviews: DataFrame, orders: DataFrame, **cart_args) -> D
     ).orderBy("cart_session_id")
 
 
-def cross_sell_summary(pageviews: DataFrame, orders: DataFrame, **cart_args) -> DataFrame:
+def cross_sell_summary(
+    pageviews: DataFrame, orders: DataFrame, dedupe: bool = False, **cart_args
+) -> DataFrame:
     """Per period: the totals of ``cross_sell_detail``, computed without building its rows.
 
     For a session with m cart views (m_p of them in period p), c click-through
@@ -331,7 +327,13 @@ def cross_sell_summary(pageviews: DataFrame, orders: DataFrame, **cart_args) ->
     an order, with m_p * max(1, c) * m * i items and m_p * max(1, c) * m * r
     revenue. Summing these per period gives the same totals as the row-level
     joins in time linear in the input.
+
+    With ``dedupe`` each cart session counts once instead: in the period of
+    its first cart view, clicked through if it had a pageview after a cart
+    view, with its orders, items and revenue counted once.
     """
+    if dedupe:
+        return _cross_sell_summary_per_session(pageviews, orders, **cart_args)
     per_period = (
         cart_pageviews(pageviews, **cart_args)
         .groupBy("time_period", F.col("cart_session_id").alias(SID))
@@ -386,3 +388,41 @@ def cross_sell_summary(pageviews: DataFrame, orders: DataFrame, **cart_args) ->
         money_ratio(F.col("revenue"), F.col("orders_placed")).alias("aov"),
         money_ratio(F.col("revenue"), F.col("cart_sessions")).alias("rev_per_cart_session"),
     )
+
+
+def _cross_sell_summary_per_session(pageviews: DataFrame, orders: DataFrame, **cart_args) -> DataFrame:
+    first_view = (
+        cart_pageviews(pageviews, **cart_args)
+        .groupBy(F.col("cart_session_id").alias(SID))
+        .agg(F.min(F.struct("cart_pageview_id", "time_period")).alias("first"))
+        .select(SID, F.col("first.time_period").alias("time_period"))
+    )
+    clicked = (
+        cart_clickthroughs(pageviews, **cart_args)
+        .select(F.col("cart_session_id").alias(SID))
+        .distinct()
+        .withColumn("clicked", F.lit(1))
+    )
+    sess_orders = orders_by_session(orders).select(
+        SID, F.col("n_orders").alias("k"), F.col("order_items").alias("i"), F.col("order_revenue").alias("r")
+    )
+    s = first_view.join(clicked, SID, "left").join(sess_orders, SID, "left")
+    agg = s.groupBy("time_period").agg(
+        F.count(F.lit(1)).alias("cart_sessions"),
+        F.count("clicked").alias("clickthroughs"),
+        F.coalesce(F.sum("k"), F.lit(0)).cast("bigint").alias("orders_placed"),
+        F.sum("i").cast("bigint").alias("products_purchased"),
+        F.sum("r").cast("decimal(22,2)").alias("revenue"),
+    )
+    return agg.select(
+        "time_period",
+        "cart_sessions",
+        "clickthroughs",
+        pct(F.col("clickthroughs"), F.col("cart_sessions")).alias("cart_ctr_pct"),
+        "orders_placed",
+        "products_purchased",
+        count_ratio(F.col("products_purchased"), F.col("orders_placed")).alias("products_per_order"),
+        "revenue",
+        money_ratio(F.col("revenue"), F.col("orders_placed")).alias("aov"),
+        money_ratio(F.col("revenue"), F.col("cart_sessions")).alias("rev_per_cart_session"),
+    )

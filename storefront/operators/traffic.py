@@ -27,11 +27,20 @@ WEEKDAY_NAMES = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
 
 
 def top_traffic_sources(
-    sessions: DataFrame, window: TimeRange = TimeRange.before("2012-04-12")
+    sessions: DataFrame,
+    window: TimeRange = TimeRange.before("2012-04-12"),
+    collation: str | None = None,
 ) -> DataFrame:
-    """Sessions per source, campaign and referrer, busiest first; NULLs form groups."""
+    """Sessions per source, campaign and referrer, busiest first; NULLs form groups.
+
+    Tags compare byte for byte unless a ``collation`` such as ``"UTF8_LCASE"``
+    is given, in which case tags equal under it form one group.
+    """
+    kept = sessions.filter(window.contains("created_at"))
+    if collation is not None:
+        kept = kept.select(SID, *[F.collate(F.col(t), collation).alias(t) for t in TAGS])
     return (
-        sessions.filter(window.contains("created_at"))
+        kept
         .groupBy(*TAGS)
         .agg(F.count(SID).alias("sessions"))
         .orderBy(F.desc("sessions"))
@@ -90,7 +99,7 @@ def hourly_session_counts(
         F.to_date("created_at").alias("date"),
         weekday_monday0("created_at").alias("wkday"),
         F.hour("created_at").alias("hr"),
-    ).agg(F.countDistinct(SID).alias("sessions"))
+    ).agg(F.count(SID).alias("sessions"))
 
 
 def hour_weekday_profile(

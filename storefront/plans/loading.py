@@ -93,6 +93,9 @@ def load_clickstream_job(spark: SparkSession, source_dir: str) -> DataFrame:
 # Incremental pageview load
 
 _MONTH = "load_month"
+_PAGEVIEW_TARGET = T.StructType(
+    list(TABLE_SCHEMAS["website_pageviews"].fields) + [T.StructField(_MONTH, T.StringType())]
+)
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -104,6 +107,14 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def _ledger(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A ledger table; empty when nothing was appended yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def _loaded_batches(spark: SparkSession, log_path: str) -> set:
     if not _path_exists(spark, log_path):
         return set()
@@ -133,9 +144,8 @@ def load_pageview_month(spark: SparkSession, pageviews: DataFrame, target_dir: s
     """
     data = f"{target_dir}/data"
     batch = pageviews.filter(F.date_format("created_at", "yyyy-MM") == month).dropDuplicates([PID])
-    if _path_exists(spark, f"{data}/{_MONTH}={month}"):
-        held = spark.read.parquet(data).filter(F.col(_MONTH) == month).select(PID)
-        batch = batch.join(held, PID, "left_anti")
+    held = _ledger(spark, data, _PAGEVIEW_TARGET).filter(F.col(_MONTH) == month).select(PID)
+    batch = batch.join(held, PID, "left_anti")
     batch.withColumn(_MONTH, F.lit(month)).write.mode("append").partitionBy(_MONTH).parquet(data)
     _record_batches(spark, f"{target_dir}/_batches", [(month, -1)])
 
@@ -176,12 +186,12 @@ def incremental_pageview_load_job(spark: SparkSession, source_dir: str) -> DataF
 
 # Order and refund merge
 
-_DAY = "order_date"
+_MONTH_OF_ORDER = "order_month"
 _ORDER_LEDGER = T.StructType(
     [
         T.StructField("order_id", T.LongType()),
         T.StructField("price_usd", T.DecimalType(12, 2)),
-        T.StructField(_DAY, T.DateType()),
+        T.StructField(_MONTH_OF_ORDER, T.StringType()),
     ]
 )
 _REFUND_LEDGER = T.StructType(
@@ -191,19 +201,11 @@ _REFUND_LEDGER = T.StructType(
         T.StructField("order_item_id", T.LongType()),
         T.StructField("refund_amount_usd", T.DecimalType(12, 2)),
         T.StructField("refund_date", T.DateType()),
-        T.StructField(_DAY, T.DateType()),
+        T.StructField(_MONTH_OF_ORDER, T.StringType()),
     ]
 )
 
 
-def _ledger(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A ledger table; empty when nothing was appended yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def _days(orders: DataFrame, refunds: DataFrame) -> list[dt.date]:
     """Calendar days with orders or refunds, in order (one per day of history)."""
     d = orders.select(F.to_date("created_at").alias("d")).union(
@@ -212,66 +214,72 @@ def _days(orders: DataFrame, refunds: DataFrame) -> list[dt.date]:
     return sorted(r.d for r in d.collect())
 
 
+def _months_between(lo: dt.date, hi: dt.date) -> list[str]:
+    """The 'yyyy-MM' months of the days from ``lo`` up to but excluding ``hi``."""
+    months, y, m = [], lo.year, lo.month
+    last = hi - dt.timedelta(days=1)
+    while (y, m) <= (last.year, last.month):
+        months.append(f"{y:04d}-{m:02d}")
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+    return months
+
+
 def merge_order_days(
     spark: SparkSession, orders: DataFrame, refunds: DataFrame, target_dir: str, days: list[dt.date]
 ) -> None:
-    """Merge the orders and refunds of ``days`` into the order table by ``order_id``.
+    """Merge the orders and refunds of the days from ``min(days)`` to ``max(days)`` by ``order_id``.
 
     New orders and refund rows go into append-only ledgers, skipping ids they
-    already hold, partitioned by the order's date. Then only the order-date
-    partitions the batch touched are recomputed from the ledgers and
-    overwritten, so a rerun recomputes the same rows and changes nothing.
+    already hold, partitioned by the order's month. Then only the order months
+    the batch touched are recomputed from the ledgers and overwritten, so a
+    rerun recomputes the same rows and changes nothing. Refunds arrive days to
+    weeks after the sale, so a daily merge touches the latest month or two.
     """
     if not days:
         return
     orders_ledger = f"{target_dir}/ledger_orders"
     refunds_ledger = f"{target_dir}/ledger_refunds"
     table = f"{target_dir}/orders"
-    day_set = [d.isoformat() for d in days]
-    in_days = F.to_date("created_at").cast("string").isin(*day_set)
+    lo, hi = min(days), max(days) + dt.timedelta(days=1)
+    in_range = (F.col("created_at") >= F.lit(lo).cast("timestamp_ntz")) & (
+        F.col("created_at") < F.lit(hi).cast("timestamp_ntz")
+    )
+    range_months = _months_between(lo, hi)
 
-    new_orders = orders.filter(in_days).select(
-        "order_id", "price_usd", F.to_date("created_at").alias(_DAY)
+    new_orders = orders.filter(in_range).select(
+        "order_id", "price_usd", F.date_format("created_at", "yyyy-MM").alias(_MONTH_OF_ORDER)
     )
-    held = _ledger(spark, orders_ledger, _ORDER_LEDGER).filter(F.col(_DAY).cast("string").isin(*day_set))
+    held = _ledger(spark, orders_ledger, _ORDER_LEDGER).filter(F.col(_MONTH_OF_ORDER).isin(*range_months))
     new_orders = new_orders.join(held.select("order_id"), "order_id", "left_anti")
-    new_orders.write.mode("append").partitionBy(_DAY).parquet(orders_ledger)
+    new_orders.write.mode("append").partitionBy(_MONTH_OF_ORDER).parquet(orders_ledger)
 
-    known = _ledger(spark, orders_ledger, _ORDER_LEDGER).select("order_id", _DAY)
-    new_refunds = refunds.filter(in_days).select(
+    known = _ledger(spark, orders_ledger, _ORDER_LEDGER).select("order_id", _MONTH_OF_ORDER)
+    new_refunds = refunds.filter(in_range).select(
         "order_item_refund_id",
         "order_id",
         "order_item_id",
         "refund_amount_usd",
         F.to_date("created_at").alias("refund_date"),
     ).join(known, "order_id", "inner")
-    held = _ledger(spark, refunds_ledger, _REFUND_LEDGER).filter(
-        F.col("refund_date").cast("string").isin(*day_set)
-    )
+    refund_in_range = (F.col("refund_date") >= F.lit(lo)) & (F.col("refund_date") < F.lit(hi))
+    held = _ledger(spark, refunds_ledger, _REFUND_LEDGER).filter(refund_in_range)
     new_refunds = new_refunds.join(
         held.select("order_item_refund_id"), "order_item_refund_id", "left_anti"
     ).select(*[f.name for f in _REFUND_LEDGER.fields])
-    new_refunds.write.mode("append").partitionBy(_DAY).parquet(refunds_ledger)
+    new_refunds.write.mode("append").partitionBy(_MONTH_OF_ORDER).parquet(refunds_ledger)
 
-    # Order dates whose rows change: the days' new orders and the orders their
-    # refunds belong to, read back from the ledgers so a rerun after a crash
-    # finds them again.
-    touched = (
+    # Order months whose rows change: the range's own months (new orders) and
+    # the months of the orders its refunds belong to, read back from the
+    # ledger so a rerun after a crash finds them again.
+    refunded_months = (
         _ledger(spark, refunds_ledger, _REFUND_LEDGER)
-        .filter(F.col("refund_date").cast("string").isin(*day_set))
-        .select(_DAY)
-        .union(
-            _ledger(spark, orders_ledger, _ORDER_LEDGER)
-            .filter(F.col(_DAY).cast("string").isin(*day_set))
-            .select(_DAY)
-        )
+        .filter(refund_in_range)
+        .select(_MONTH_OF_ORDER)
         .distinct()
+        .collect()
     )
-    touched_days = [r[0].isoformat() for r in touched.collect()]
-    if not touched_days:
-        _record_batches(spark, f"{target_dir}/_days", [(d, 0) for d in day_set])
-        return
-    scope = F.col(_DAY).cast("string").isin(*touched_days)
+    touched = sorted(set(range_months) | {r[0] for r in refunded_months})
+    scope = F.col(_MONTH_OF_ORDER).isin(*touched)
     base = _ledger(spark, orders_ledger, _ORDER_LEDGER).filter(scope)
     per_order = (
         _ledger(spark, refunds_ledger, _REFUND_LEDGER)
@@ -292,15 +300,15 @@ def merge_order_days(
         F.coalesce(F.col("refunded_items"), F.lit(0)).cast("bigint").alias("refunded_items"),
         refunded.alias("refunded_usd"),
         (F.col("price_usd") - refunded).alias("net_revenue_usd"),
-        _DAY,
+        _MONTH_OF_ORDER,
     )
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(_DAY)
+        .partitionBy(_MONTH_OF_ORDER)
         .parquet(table)
     )
-    _record_batches(spark, f"{target_dir}/_days", [(d, 0) for d in day_set])
+    _record_batches(spark, f"{target_dir}/_days", [(d.isoformat(), 0) for d in days])
 
 
 def order_refund_upsert(
@@ -327,7 +335,7 @@ def order_refund_upsert(
 
 
 def order_table(spark: SparkSession, target_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{target_dir}/orders").drop(_DAY)
+    return spark.read.parquet(f"{target_dir}/orders").drop(_MONTH_OF_ORDER)
 
 
 def order_refund_upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:
