@@ -15,6 +15,11 @@ so no operator here sorts a session's pageviews in one task:
   execution may split when one session's partition is skewed, followed by an
   aggregate. Anchors without a follow-up are restored by a left join against
   the aggregated result, which has one row per anchor group.
+
+Follow-ups are read from the whole history, but only pageviews with an id
+above the least anchor id can follow an anchor. That bound is one scalar,
+and since ids rise with the time a row was logged, the pushed-down filter
+lets Parquet skip the row groups logged before the window.
 """
 
 from __future__ import annotations
@@ -56,6 +61,12 @@ def product_pages(products: DataFrame, product_ids: Sequence[int]) -> DataFrame:
     )
 
 
+def after_first_anchor(pageviews: DataFrame, anchor_ids: DataFrame, column: str) -> DataFrame:
+    """Pageviews with an id above the least value of ``anchor_ids[column]``; all if there is none."""
+    least = anchor_ids.agg(F.min(column)).first()[0]
+    return pageviews if least is None else pageviews.filter(F.col(PID) > F.lit(least))
+
+
 def _first_after(anchors: DataFrame, keys: Sequence[str], pageviews: DataFrame, agg: Column,
                  name: str) -> DataFrame:
     """For each anchor group, aggregate ``agg`` over the session's pageviews with a greater id.
@@ -63,7 +74,9 @@ def _first_after(anchors: DataFrame, keys: Sequence[str], pageviews: DataFrame,
     ``anchors`` has the group ``keys`` (including the session id) and
     ``anchor_id``. Groups without a later pageview get NULL.
     """
-    later = pageviews.select(SID, F.col(PID).alias("later_id"), F.col(URL).alias("later_url"))
+    later = after_first_anchor(pageviews, anchors, "anchor_id").select(
+        SID, F.col(PID).alias("later_id"), F.col(URL).alias("later_url")
+    )
     found = (
         anchors.join(later, SID, "inner")
         .filter(F.col("later_id") > F.col("anchor_id"))
@@ -171,7 +184,8 @@ def session_funnel_flags(
     )
     step_urls = [u for _, u in steps]
     last_step = (
-        pageviews.filter(F.col(URL).isin(*step_urls))
+        after_first_anchor(pageviews, firsts, "anchor_id")
+        .filter(F.col(URL).isin(*step_urls))
         .groupBy(SID)
         .agg(*[F.max(F.when(F.col(URL) == u, F.col(PID))).alias(f"last_{n}") for n, u in steps])
     )
@@ -221,7 +235,9 @@ def product_view_followups(
     views = product_page_views(pageviews, products, window, product_ids).select(
         SID, F.col(PID).alias("view_id"), "product_page_seen"
     )
-    later = pageviews.select(SID, F.col(PID).alias("later_id"), F.col(URL).alias("later_url"))
+    later = after_first_anchor(pageviews, views, "view_id").select(
+        SID, F.col(PID).alias("later_id"), F.col(URL).alias("later_url")
+    )
     flag_names = ["cart_page", "shipping_page", "billing_page", "thank_you_page"]
     pairs = (
         views.join(later, SID, "inner")
@@ -266,7 +282,7 @@ def cart_clickthroughs(pageviews: DataFrame, **cart_args) -> DataFrame:
         .groupBy("time_period", F.col("cart_session_id").alias(SID))
         .agg(F.min("cart_pageview_id").alias("anchor_id"))
     )
-    later = pageviews.select(SID, F.col(PID).alias("later_id"))
+    later = after_first_anchor(pageviews, anchors, "anchor_id").select(SID, F.col(PID).alias("later_id"))
     found = (
         anchors.join(later, SID, "inner")
         .filter(F.col("later_id") > F.col("anchor_id"))

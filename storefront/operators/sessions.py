@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from storefront.functions import TimeRange, channel_group, pct
 from storefront.operators.conversion import orders_by_session
+from storefront.operators.paths import after_first_anchor
 
 SID = "website_session_id"
 PID = "website_pageview_id"
@@ -105,8 +106,12 @@ def billing_page_test(
         .groupBy(SID)
         .agg(F.min(F.struct(F.col(PID), F.col(URL))).alias("first_billing"))
     )
+    first_ids = first.select(F.col(f"first_billing.{PID}").alias("first_id"))
     last_thanks = (
-        pageviews.filter(F.col(URL) == thank_you).groupBy(SID).agg(F.max(PID).alias("last_thanks"))
+        after_first_anchor(pageviews, first_ids, "first_id")
+        .filter(F.col(URL) == thank_you)
+        .groupBy(SID)
+        .agg(F.max(PID).alias("last_thanks"))
     )
     joined = first.join(last_thanks, SID, "left")
     agg = joined.groupBy(F.col(f"first_billing.{URL}").alias("billing_version")).agg(
