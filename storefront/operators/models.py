@@ -136,8 +136,12 @@ def checkout_completion_model(
         ).alias("paths"),
         F.min(F.struct(F.col(PID), F.col("path"))).alias("landing"),
     )
+    # A session whose first pageview is a billing page has no earlier pages:
+    # it is still scored, with zero pages and no path flags.
+    with_pageviews = pv.select(SID).distinct()
     data = (
-        sessions.join(per_session, SID, "inner")
+        sessions.join(with_pageviews, SID, "left_semi")
+        .join(per_session, SID, "left")
         .join(_ordered_sessions(orders), SID, "left")
         .select(
             SID,
@@ -147,9 +151,9 @@ def checkout_completion_model(
             normalised_tag("utm_source").alias("source"),
             normalised_tag("utm_campaign").alias("campaign"),
             F.col("is_repeat_session").cast("string").alias("repeat"),
-            F.col("landing.path").alias("landing_url"),
-            F.log1p(F.col("pages_before_billing").cast("double")).alias("log_pages"),
-            "paths",
+            F.coalesce(F.col("landing.path"), F.lit("(none)")).alias("landing_url"),
+            F.log1p(F.coalesce(F.col("pages_before_billing"), F.lit(0)).cast("double")).alias("log_pages"),
+            F.coalesce(F.col("paths"), F.array().cast("array<string>")).alias("paths"),
         )
     )
     stages = [CountVectorizer(inputCol="paths", outputCol="path_flags", binary=True, minDF=1.0)]

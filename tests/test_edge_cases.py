@@ -240,3 +240,48 @@ def test_repartitioning_changes_nothing(spark, n):
     base = sorted(map(tuple, paths.funnel_counts(c.pageviews, c.products).collect()))
     again = sorted(map(tuple, paths.funnel_counts(c.pageviews.repartition(n), c.products).collect()))
     assert base == again
+
+
+def test_summary_equals_aggregated_detail_rows(spark):
+    from pyspark.sql import functions as F
+    from testdata import data_dir
+    from storefront.sources import Clickstream
+
+    for folder in ("sf0.01", "odd"):
+        c = Clickstream(spark, data_dir(folder))
+        detail = paths.cross_sell_detail(c.pageviews, c.orders)
+        brute = {
+            r.time_period: r
+            for r in detail.groupBy("time_period").agg(
+                F.countDistinct("cart_session_id").alias("cs"),
+                F.sum("clicked_to_another_page").alias("ct"),
+                F.sum("placed_order").alias("op"),
+                F.sum("items_purchased").alias("pp"),
+                F.sum("price_usd").alias("rev"),
+            ).collect()
+        }
+        got = {r.time_period: r for r in paths.cross_sell_summary(c.pageviews, c.orders).collect()}
+        assert set(got) == set(brute)
+        for p, b in brute.items():
+            g = got[p]
+            assert (g.cart_sessions, g.clickthroughs, g.orders_placed, g.products_purchased) == (b.cs, b.ct, b.op, b.pp)
+            assert g.revenue == b.rev
+
+
+def test_report_totals_agree(spark):
+    from pyspark.sql import functions as F
+    from testdata import data_dir
+    from storefront.sources import Clickstream
+
+    c = Clickstream(spark, data_dir("odd"))
+    w = TimeRange.before("2012-05-11")
+    one = conversion.source_conversion(c.sessions, c.orders, w).first()
+    per_device = conversion.device_conversion(c.sessions, c.orders, w).agg(F.sum("sessions"), F.sum("orders")).first()
+    assert (one.sessions, one.orders) == tuple(per_device)
+    by_source = traffic.new_vs_repeat_by_source(c.sessions).agg(F.sum("new_sessions"), F.sum("repeat_sessions")).first()
+    by_channel = traffic.new_vs_repeat_by_channel(c.sessions).agg(F.sum("new_sessions"), F.sum("repeat_sessions")).first()
+    assert tuple(by_source) == tuple(by_channel)
+    users = retention.new_session_cohort(c.sessions).select("user_id").distinct().count()
+    assert retention.repeat_visit_histogram(c.sessions).agg(F.sum("users")).first()[0] == users
+    top = traffic.top_traffic_sources(c.sessions).agg(F.sum("sessions")).first()[0]
+    assert top == c.sessions.filter(F.col("created_at") < F.lit("2012-04-12").cast("timestamp_ntz")).count()

@@ -44,6 +44,10 @@ def test_session_start_model_on_later_sessions(big):
 
 def test_checkout_model_on_later_sessions(big):
     scores = models.checkout_completion_model(big.sessions, big.pageviews, big.orders, CUTOFF)
+    with_pv = big.sessions.filter(F.col("created_at") >= F.lit(CUTOFF).cast("timestamp_ntz")).join(
+        big.pageviews.select("website_session_id").distinct(), "website_session_id", "left_semi"
+    )
+    assert scores.count() == with_pv.count()
     df = _labelled(scores, big).cache()
     assert df.filter("label = 1").count() >= 200
     assert _auc(df) >= 0.85
