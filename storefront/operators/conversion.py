@@ -268,3 +268,27 @@ def weekday_hour_conversion(sessions: DataFrame, orders: DataFrame) -> DataFrame
 
 def _channel(rules) -> Column:
     return channel_group() if rules is None else channel_group(rules)
+
+
+def ad_content_conversion(sessions: DataFrame, orders: DataFrame) -> DataFrame:
+    """Monthly sessions, orders, conversion and revenue per paid source, campaign and ad id.
+
+    Unpaid sessions (no source) are left out; tags compare byte for byte.
+    """
+    paid = sessions.filter(F.col("utm_source").isNotNull())
+    kept = sessions_with_orders(paid, orders)
+    out = _distinct_conversion(
+        kept.groupBy(
+            F.year("created_at").alias("year"),
+            F.month("created_at").alias("month"),
+            "utm_source",
+            "utm_campaign",
+            "utm_content",
+        ),
+        "revenue",
+        "revenue_per_session",
+    )
+    return out.select(
+        "year", "month", "utm_source", "utm_campaign", "utm_content", "sessions", "orders",
+        "conv_rate_pct", "revenue",
+    )

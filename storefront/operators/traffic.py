@@ -148,3 +148,23 @@ def new_vs_repeat_by_channel(
     return _new_repeat_counts(kept.groupBy(channel_group(rules).alias("channel_group"))).orderBy(
         F.desc("repeat_sessions")
     )
+
+
+def channel_portfolio_trend(
+    sessions: DataFrame, window: TimeRange = TimeRange.before("2015-03-01")
+) -> DataFrame:
+    """Sessions per Sunday-first week, source and device type, to watch the channel mix shift.
+
+    Each week is labelled by its first date with data; NULL source (unpaid)
+    and NULL device are groups of their own.
+    """
+    kept = sessions.filter(window.contains("created_at"))
+    return kept.groupBy(
+        F.year("created_at").alias("year"),
+        sunday_week("created_at").alias("week"),
+        "utm_source",
+        "device_type",
+    ).agg(
+        F.min(F.to_date("created_at")).alias("week_start"),
+        F.count(SID).alias("sessions"),
+    ).select("year", "week", "week_start", "utm_source", "device_type", "sessions")

@@ -309,3 +309,13 @@ def cart_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def new_session_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
     return retention.new_session_cohort(_cs(spark, source_dir).sessions)
+
+
+# Further analyses
+def ad_content_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = _cs(spark, source_dir)
+    return conversion.ad_content_conversion(c.sessions, c.orders)
+
+
+def channel_portfolio_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return traffic.channel_portfolio_trend(_cs(spark, source_dir).sessions)
