@@ -54,7 +54,7 @@ def late_pageviews(pageviews: DataFrame) -> DataFrame:
     successor operator, so a session holding many rows is split.
     """
     pv = pageviews.dropDuplicates([PID]).select(SID, PID, "created_at")
-    pairs = with_next(pv, SID, PID, ["created_at"])
+    pairs = with_next(pv, SID, PID, ["created_at"], key_source=pageviews)
     return pairs.filter(F.col("next_created_at") < F.col("created_at"))
 
 

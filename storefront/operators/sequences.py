@@ -16,12 +16,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _BUCKET = "_range"
 
 
+MAX_RANGES = 4096
+
+
 def with_next(
     df: DataFrame,
     group: str,
@@ -29,15 +32,18 @@ def with_next(
     values: Sequence[str],
     partitions: int | None = None,
     prefix: str = "next_",
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``next_<v>`` for ``order`` and each of ``values``: the group's next row, NULL if last.
 
     ``group`` and ``order`` must be non-NULL and ``(group, order)`` unique.
+    ``key_source`` may supply the keys to sample range cut points from, for
+    example the raw table when ``df`` is its de-duplicated form.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = min(partitions or int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_RANGES)
     carried = [order, *[v for v in values if v != order]]
-    ranged = df.withColumn(_BUCKET, _range_number(df, group, order, n))
+    ranged = df.withColumn(_BUCKET, _range_number(df, group, order, n, key_source))
     w = Window.partitionBy(_BUCKET).orderBy(F.col(group), F.col(order))
     inner = ranged.select(
         "*",
@@ -64,18 +70,34 @@ def with_next(
     return out.drop(*helpers)
 
 
-def _range_number(df: DataFrame, group: str, order: str, ranges: int, per_range: int = 20):
-    """Column: the index of the key range holding ``(group, order)``, from sampled cut points."""
-    total = df.count()
+def _range_number(
+    df: DataFrame, group: str, order: str, ranges: int, key_source: DataFrame | None = None,
+    per_range: int = 20,
+):
+    """Column: the index of the key range holding ``(group, order)``, from sampled cut points.
+
+    The cut points come from a sample of about ``per_range`` keys per range
+    taken from ``key_source`` (``df`` itself by default); they only balance
+    the ranges, so a cheaper source with nearly the same keys serves. The
+    index is found by a balanced tree of comparisons, log2(ranges) per row.
+    """
+    source = (key_source if key_source is not None else df).select(group, order)
+    total = source.count()
     if total == 0 or ranges <= 1:
         return F.lit(0)
     fraction = min(1.0, per_range * ranges / total)
-    sample = sorted(
-        (r[0], r[1]) for r in df.select(group, order).sample(False, fraction, seed=7).collect()
-    )
+    sample = sorted(tuple(r) for r in source.sample(False, fraction, seed=7).collect())
     cuts = sorted({sample[len(sample) * i // ranges] for i in range(1, ranges)}) if sample else []
     key = F.struct(F.col(group).alias("g"), F.col(order).alias("o"))
-    number = F.lit(0)
-    for g, o in cuts:
-        number = number + (key >= F.struct(F.lit(g).alias("g"), F.lit(o).alias("o"))).cast("int")
-    return number
+
+    def at_least(cut) -> Column:
+        return key >= F.struct(F.lit(cut[0]).alias("g"), F.lit(cut[1]).alias("o"))
+
+    def tree(lo: int, hi: int) -> Column:
+        # Index among cuts[lo:hi]: number of those cuts at or below the key, plus lo.
+        if lo >= hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(at_least(cuts[mid]), tree(mid + 1, hi)).otherwise(tree(lo, mid))
+
+    return tree(0, len(cuts))

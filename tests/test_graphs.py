@@ -145,3 +145,17 @@ def test_markov_attribution_matches_brute_force(odd):
         assert got[c].attributed_conversions == pytest.approx(
             conversions * effects[c] / sum(effects.values()), abs=1e-7
         )
+
+
+@pytest.mark.parametrize("ranges", [1, 2, 7, 64])
+def test_with_next_any_range_count(spark, odd, ranges):
+    pv = odd.pageviews.dropDuplicates(["website_pageview_id"]).select(
+        "website_session_id", "website_pageview_id", "created_at"
+    )
+    got = sequences.with_next(pv, "website_session_id", "website_pageview_id", ["created_at"], ranges,
+                              key_source=odd.pageviews)
+    w = Window.partitionBy("website_session_id").orderBy("website_pageview_id")
+    want = pv.select("*", F.lead("website_pageview_id").over(w).alias("next_website_pageview_id"),
+                     F.lead("created_at").over(w).alias("next_created_at"))
+    cols = want.columns
+    assert Counter(map(tuple, got.select(*cols).collect())) == Counter(map(tuple, want.collect()))
