@@ -159,3 +159,16 @@ def test_with_next_any_range_count(spark, odd, ranges):
                      F.lead("created_at").over(w).alias("next_created_at"))
     cols = want.columns
     assert Counter(map(tuple, got.select(*cols).collect())) == Counter(map(tuple, want.collect()))
+
+
+def test_with_next_splits_a_hot_group_correctly(spark):
+    # Made-up rows: group 0 holds most of them, as a monitoring visitor would.
+    rows = [(0, i * 3, f"v{i}") for i in range(3000)] + [(g, i, f"w{g}{i}") for g in range(1, 40) for i in range(5)]
+    df = spark.createDataFrame(rows, "g BIGINT, o BIGINT, v STRING")
+    got = sequences.with_next(df, "g", "o", ["v"], partitions=16)
+    ranges = sequences._range_number(df, "g", "o", 16)
+    hot_ranges = df.filter("g = 0").select(ranges.alias("r")).distinct().count()
+    assert hot_ranges > 8
+    w = Window.partitionBy("g").orderBy("o")
+    want = df.select("*", F.lead("o").over(w).alias("next_o"), F.lead("v").over(w).alias("next_v"))
+    assert Counter(map(tuple, got.select(*want.columns).collect())) == Counter(map(tuple, want.collect()))
