@@ -4,6 +4,8 @@ from storefront.functions.channels import DEFAULT_CHANNEL_RULES, ChannelRule, ch
 from storefront.functions.numbers import count_ratio, mean_of, money_ratio, pct
 from storefront.functions.timeparts import (
     TimeRange,
+    hour_start,
+    month_key,
     period_label,
     sunday_week,
     ts_literal,
@@ -15,6 +17,8 @@ __all__ = [
     "ChannelRule",
     "TimeRange",
     "channel_group",
+    "hour_start",
+    "month_key",
     "count_ratio",
     "mean_of",
     "money_ratio",

@@ -84,3 +84,22 @@ def period_label(col: str | Column, cutover: str, before: str, after: str) -> Co
     c = F.col(col) if isinstance(col, str) else col
     cut = ts_literal(cutover)
     return F.when(c < cut, F.lit(before)).when(c >= cut, F.lit(after))
+
+
+def hour_start(col: str | Column) -> Column:
+    """The clock hour of a TIMESTAMP_NTZ value, built from its wall-clock parts.
+
+    ``date_trunc`` works on session-time-zone timestamps, so on a day when
+    clocks skip an hour it would move NTZ times of the skipped hour; building
+    the hour from its date parts never involves a time zone.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.make_timestamp_ntz(
+        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0).cast("decimal(8,6)")
+    )
+
+
+def month_key(col: str | Column) -> Column:
+    """'yyyy-MM' of a TIMESTAMP_NTZ value, from its wall-clock parts."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.format_string("%04d-%02d", F.year(c), F.month(c))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from storefront.functions import month_key
 from storefront.sources import TABLE_SCHEMAS, read_table
 from storefront.plans.storage import output_path, replace_table
 
@@ -132,7 +133,7 @@ def _record_batches(spark: SparkSession, log_path: str, batches: list[tuple[str,
 
 def pageview_months(pageviews: DataFrame) -> list[str]:
     """The calendar months of the pageviews, in order (at most twelve per year of history)."""
-    months = pageviews.select(F.date_format("created_at", "yyyy-MM").alias("m")).distinct()
+    months = pageviews.select(month_key("created_at").alias("m")).distinct()
     return sorted(r.m for r in months.collect())
 
 
@@ -143,7 +144,7 @@ def load_pageview_month(spark: SparkSession, pageviews: DataFrame, target_dir: s
     anti-join only needs the target's partition of that month.
     """
     data = f"{target_dir}/data"
-    batch = pageviews.filter(F.date_format("created_at", "yyyy-MM") == month).dropDuplicates([PID])
+    batch = pageviews.filter(month_key("created_at") == month).dropDuplicates([PID])
     held = _ledger(spark, data, _PAGEVIEW_TARGET).filter(F.col(_MONTH) == month).select(PID)
     batch = batch.join(held, PID, "left_anti")
     batch.withColumn(_MONTH, F.lit(month)).write.mode("append").partitionBy(_MONTH).parquet(data)
@@ -247,7 +248,7 @@ def merge_order_days(
     range_months = _months_between(lo, hi)
 
     new_orders = orders.filter(in_range).select(
-        "order_id", "price_usd", F.date_format("created_at", "yyyy-MM").alias(_MONTH_OF_ORDER)
+        "order_id", "price_usd", month_key("created_at").alias(_MONTH_OF_ORDER)
     )
     held = _ledger(spark, orders_ledger, _ORDER_LEDGER).filter(F.col(_MONTH_OF_ORDER).isin(*range_months))
     new_orders = new_orders.join(held.select("order_id"), "order_id", "left_anti")

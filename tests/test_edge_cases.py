@@ -285,3 +285,21 @@ def test_report_totals_agree(spark):
     assert retention.repeat_visit_histogram(c.sessions).agg(F.sum("users")).first()[0] == users
     top = traffic.top_traffic_sources(c.sessions).agg(F.sum("sessions")).first()[0]
     assert top == c.sessions.filter(F.col("created_at") < F.lit("2012-04-12").cast("timestamp_ntz")).count()
+
+
+def test_wall_clock_hours_ignore_the_session_time_zone(spark):
+    from storefront.functions import hour_start, month_key
+
+    # Made-up times inside the hour that clocks skip in some zones (2014-03-09 02:xx).
+    rows_ = [(T(2014, 3, 9, 2, 30, 15, 123456),), (T(2014, 3, 30, 2, 5),), (T(2014, 12, 31, 23, 59, 59),)]
+    df = spark.createDataFrame(rows_, "created_at TIMESTAMP_NTZ")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York", "Europe/Berlin", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = [(r[0], r[1]) for r in df.select(hour_start("created_at"), month_key("created_at")).collect()]
+            assert got == [
+                (T(2014, 3, 9, 2), "2014-03"), (T(2014, 3, 30, 2), "2014-03"), (T(2014, 12, 31, 23), "2014-12")
+            ], zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
