@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from storefront.plans import studies
 from testdata import data_dir
 
@@ -17,7 +19,7 @@ def test_study_rerun_replaces_tables(spark, scratch_dir):
         assert written.count() == rows
         expected = studies.TRAFFIC_REPORTS[name](spark, folder)
         assert written.columns == expected.columns
-        assert sorted(map(tuple, written.collect())) == sorted(map(tuple, expected.collect()))
+        assert Counter(map(tuple, written.collect())) == Counter(map(tuple, expected.collect()))
     assert dict(first)["source_conversion"] == 1
 
 
