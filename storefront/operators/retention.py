@@ -9,8 +9,9 @@ equi-join on the visitor with an id residual (splittable by adaptive
 execution when skewed). Cohort sessions without any repeat are found from a
 per-visitor aggregate, the greatest repeat id, which Spark combines map-side.
 Only ``repeat_session_pairs`` materialises pairs, because they are its output;
-the per-visitor counts compare each repeat with the visitor's least cohort id
-and emit no pairs.
+the per-visitor counts compare each repeat with the visitor's least cohort id,
+and the days to the first repeat are a minimum over following rows, so
+neither emits pairs.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storefront.functions import TimeRange, mean_of
+from storefront.operators.sequences import with_following_min
 
 SID = "website_session_id"
 
@@ -113,14 +115,34 @@ def repeat_visit_histogram(
 def days_to_second_session(
     sessions: DataFrame, window: TimeRange = TimeRange.half_open("2014-01-01", "2014-11-03")
 ) -> DataFrame:
-    """Per cohort session with a repeat: calendar days to the earliest repeat time."""
-    pairs = _matched_pairs(new_session_cohort(sessions, window), _repeats(sessions, window))
-    first = pairs.groupBy("user_id", "new_session_id", "new_session_created_at").agg(
-        F.min("repeat_session_created_at").alias("second_session_created_at")
+    """Per cohort session with a repeat: calendar days to the earliest repeat time.
+
+    The earliest time among the visitor's in-window repeats with a greater
+    session id is a minimum over the rows that follow in id order, found
+    without pairing sessions and without sorting a visitor in one task.
+    """
+    cohort = new_session_cohort(sessions, window)
+    repeats = _repeats(sessions, window)
+    rows = cohort.select(
+        "user_id",
+        F.col("new_session_id").alias(SID),
+        "new_session_created_at",
+        F.lit(None).cast("timestamp_ntz").alias("repeat_session_created_at"),
+    ).unionByName(
+        repeats.select(
+            "user_id",
+            F.col("repeat_session_id").alias(SID),
+            F.lit(None).cast("timestamp_ntz").alias("new_session_created_at"),
+            "repeat_session_created_at",
+        )
     )
+    first = with_following_min(
+        rows, "user_id", SID, "repeat_session_created_at", "second_session_created_at",
+        key_source=sessions,
+    ).filter(F.col("new_session_created_at").isNotNull() & F.col("second_session_created_at").isNotNull())
     return first.select(
         "user_id",
-        "new_session_id",
+        F.col(SID).alias("new_session_id"),
         F.datediff(
             F.to_date("second_session_created_at"), F.to_date("new_session_created_at")
         ).alias("days_first_to_second_session"),

@@ -101,3 +101,34 @@ def _range_number(
         return F.when(at_least(cuts[mid]), tree(mid + 1, hi)).otherwise(tree(lo, mid))
 
     return tree(0, len(cuts))
+
+
+def with_following_min(
+    df: DataFrame,
+    group: str,
+    order: str,
+    value: str,
+    name: str,
+    partitions: int | None = None,
+    key_source: DataFrame | None = None,
+) -> DataFrame:
+    """Add ``name``: the least ``value`` among the group's rows with a greater ``order``.
+
+    NULL values are ignored, and the result is NULL when no later row has a
+    value. Each group is split over key ranges as in ``with_next``: a window
+    inside each range slice gives the minimum of later rows in the slice, and
+    the minimum of the group's later slices comes from one row per (range,
+    group), so no group is sorted in one task and no pairs are formed.
+    """
+    spark = df.sparkSession
+    n = min(partitions or int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_RANGES)
+    ranged = df.withColumn(_BUCKET, _range_number(df, group, order, n, key_source))
+    later_rows = Window.partitionBy(_BUCKET, group).orderBy(order).rowsBetween(1, Window.unboundedFollowing)
+    inner = ranged.withColumn("_in_slice", F.min(value).over(later_rows))
+    slices = ranged.groupBy(_BUCKET, group).agg(F.min(value).alias("_slice_min"))
+    later_slices = Window.partitionBy(group).orderBy(_BUCKET).rowsBetween(1, Window.unboundedFollowing)
+    carried = slices.select(_BUCKET, group, F.min("_slice_min").over(later_slices).alias("_after_slice"))
+    out = inner.join(carried, [_BUCKET, group], "left")
+    return out.withColumn(name, F.least(F.col("_in_slice"), F.col("_after_slice"))).drop(
+        _BUCKET, "_in_slice", "_after_slice"
+    )

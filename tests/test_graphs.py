@@ -172,3 +172,20 @@ def test_with_next_splits_a_hot_group_correctly(spark):
     w = Window.partitionBy("g").orderBy("o")
     want = df.select("*", F.lead("o").over(w).alias("next_o"), F.lead("v").over(w).alias("next_v"))
     assert Counter(map(tuple, got.select(*want.columns).collect())) == Counter(map(tuple, want.collect()))
+
+
+@pytest.mark.parametrize("ranges", [1, 5, 32])
+def test_following_min_equals_brute_force(spark, ranges):
+    # Made-up rows: group 0 is hot; values are sometimes NULL.
+    rows = [(0, i, None if i % 7 == 0 else (i * 37) % 101) for i in range(2000)]
+    rows += [(g, i, None if (g + i) % 3 == 0 else (g * 13 + i * 5) % 17) for g in range(1, 30) for i in range(6)]
+    df = spark.createDataFrame(rows, "g BIGINT, o BIGINT, v BIGINT")
+    got = {(r.g, r.o): r.m for r in sequences.with_following_min(df, "g", "o", "v", "m", ranges).collect()}
+    by_group = {}
+    for g, o, v in rows:
+        by_group.setdefault(g, []).append((o, v))
+    for g, items in by_group.items():
+        items.sort()
+        for i, (o, _) in enumerate(items):
+            later = [v for _, v in items[i + 1:] if v is not None]
+            assert got[(g, o)] == (min(later) if later else None)
