@@ -110,3 +110,26 @@ def cross_sell_matrix(items: DataFrame, product_ids: Sequence[int] = (1, 2, 3, 4
             *[F.count(f"x{p}").alias(f"x_sell_p{p}") for p in product_ids],
         )
     )
+
+
+def refund_breakdown(items: DataFrame, refunds: DataFrame) -> DataFrame:
+    """Per month of refund and product: refunds paid, split into full and partial, and amounts.
+
+    A refund is partial when its amount is below the refunded item's price.
+    Refunds of unknown items are left out.
+    """
+    priced = refunds.join(
+        items.select(ITEM, "product_id", F.col("price_usd").alias("item_price")), ITEM, "inner"
+    )
+    partial = F.col("refund_amount_usd") < F.col("item_price")
+    return priced.groupBy(
+        F.year("created_at").alias("year"), F.month("created_at").alias("month"), "product_id"
+    ).agg(
+        F.count(F.lit(1)).alias("refunds"),
+        F.count(F.when(~partial, F.lit(1))).alias("full_refunds"),
+        F.count(F.when(partial, F.lit(1))).alias("partial_refunds"),
+        F.sum("refund_amount_usd").cast("decimal(22,2)").alias("refunded_usd"),
+        F.sum(F.when(partial, F.col("item_price") - F.col("refund_amount_usd"))).cast("decimal(22,2)").alias(
+            "kept_on_partial_usd"
+        ),
+    )

@@ -319,3 +319,8 @@ def ad_content_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def channel_portfolio_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return traffic.channel_portfolio_trend(_cs(spark, source_dir).sessions)
+
+
+def refund_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = _cs(spark, source_dir)
+    return sales.refund_breakdown(c.items, c.refunds)
