@@ -206,3 +206,47 @@ def user_lifetime_value(sessions: DataFrame, orders: DataFrame, refunds: DataFra
         refunds_usd.alias("refunds_usd"),
         (revenue - refunds_usd).alias("net_revenue_usd"),
     )
+
+
+# Funnel steps of the landing-page funnel, in site order: output name and the exact urls that count.
+LANDING_FUNNEL_STEPS = (
+    ("to_products", ("/products",)),
+    ("to_cart", ("/cart",)),
+    ("to_shipping", ("/shipping",)),
+    ("to_billing", ("/billing", "/billing-2")),
+    ("to_thankyou", ("/thank-you-for-your-order",)),
+)
+
+
+def landing_page_funnel(
+    pageviews: DataFrame, products: DataFrame, steps: Sequence = LANDING_FUNNEL_STEPS
+) -> DataFrame:
+    """Whole-history funnel per landing page: sessions, and how many ever reached each step.
+
+    The landing page is the url of the session's least pageview id. A step
+    counts when the session has any pageview of one of its urls; a product
+    page is any catalogue ``page_url``. ``conv_rate_pct`` is the share of
+    sessions that reached the order confirmation page.
+
+    One grouped aggregate per session (least (id, url) and per-step maxima,
+    all unaffected by replayed copies, so no de-duplication shuffle), then one
+    per landing page. The catalogue joins by its page url; Spark broadcasts it
+    only when its measured size is under the broadcast threshold.
+    """
+    pages = products.select(F.col("page_url").alias(URL), F.lit(True).alias("is_product_page"))
+    pv = pageviews.select(SID, PID, URL).join(pages, URL, "left")
+    step_names = [name for name, _ in steps]
+    per = pv.groupBy(SID).agg(
+        F.min(F.struct(F.col(PID), F.col(URL))).alias("landing"),
+        F.max(F.coalesce(F.col("is_product_page"), F.lit(False))).alias("to_product_page"),
+        *[F.max(F.col(URL).isin(*urls)).alias(name) for name, urls in steps],
+    )
+    flags = [step_names[0], "to_product_page", *step_names[1:]]
+    agg = per.groupBy(F.col(f"landing.{URL}").alias("landing_url")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        *[F.count(F.when(F.col(f), F.lit(1))).alias(f) for f in flags],
+    )
+    return agg.select(
+        "landing_url", "sessions", *flags,
+        pct(F.col(step_names[-1]), F.col("sessions")).alias("conv_rate_pct"),
+    )

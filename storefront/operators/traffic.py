@@ -17,6 +17,7 @@ from storefront.functions import (
     TimeRange,
     channel_group,
     mean_of,
+    pct,
     sunday_week,
     weekday_monday0,
 )
@@ -168,3 +169,39 @@ def channel_portfolio_trend(
         F.min(F.to_date("created_at")).alias("week_start"),
         F.count(SID).alias("sessions"),
     ).select("year", "week", "week_start", "utm_source", "device_type", "sessions")
+
+
+# Channels compared with paid nonbrand search: output prefix and channel group label.
+FREE_CHANNELS = (
+    ("brand", "paid_brand"),
+    ("direct", "direct_type_in"),
+    ("organic", "organic_search"),
+)
+
+
+def free_channel_share(sessions: DataFrame, rules: Sequence = DEFAULT_CHANNEL_RULES) -> DataFrame:
+    """Monthly sessions of paid nonbrand search and of the channels that cost little or nothing.
+
+    Paid brand, direct type-in and organic search sessions are each given as
+    a percentage of the month's paid nonbrand sessions (NULL in a month
+    without nonbrand traffic). A rising share means the shop depends less on
+    bought nonbrand clicks. One grouped aggregate of conditional counts.
+    """
+    labelled = sessions.select("created_at", channel_group(rules).alias("channel_group"))
+
+    def sessions_of(label: str):
+        return F.count(F.when(F.col("channel_group") == F.lit(label), F.lit(1)))
+
+    agg = labelled.groupBy(
+        F.year("created_at").alias("year"), F.month("created_at").alias("month")
+    ).agg(
+        sessions_of("paid_nonbrand").alias("nonbrand_sessions"),
+        *[sessions_of(label).alias(f"{name}_sessions") for name, label in FREE_CHANNELS],
+    )
+    shares = []
+    for name, _ in FREE_CHANNELS:
+        shares += [
+            F.col(f"{name}_sessions"),
+            pct(F.col(f"{name}_sessions"), F.col("nonbrand_sessions")).alias(f"{name}_pct_of_nonbrand"),
+        ]
+    return agg.select("year", "month", "nonbrand_sessions", *shares)

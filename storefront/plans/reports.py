@@ -324,3 +324,12 @@ def channel_portfolio_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 def refund_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
     c = _cs(spark, source_dir)
     return sales.refund_breakdown(c.items, c.refunds)
+
+
+def free_channel_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return traffic.free_channel_share(_cs(spark, source_dir).sessions)
+
+
+def landing_page_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = _cs(spark, source_dir)
+    return sessions.landing_page_funnel(c.pageviews, c.products)

@@ -11,7 +11,7 @@ from decimal import Decimal
 import pytest
 
 from storefront.functions import TimeRange
-from storefront.operators import conversion, paths, retention, sales, traffic
+from storefront.operators import conversion, paths, retention, sales, sessions, traffic
 from storefront.sources import TABLE_SCHEMAS
 
 T = dt.datetime
@@ -303,3 +303,42 @@ def test_wall_clock_hours_ignore_the_session_time_zone(spark):
             ], zone
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_landing_funnel_counts_sessions_once_per_step(spark):
+    # Session 1 lands on /home, reloads the cart and pays on the old billing page; its replayed
+    # copy of the landing row and a NULL url change nothing. Session 2 lands on a url with a
+    # query string, which is a landing page of its own, and reaches a product page only.
+    p = frame(spark, "website_pageviews", [
+        pv(1, 1, "/home"), pv(1, 1, "/home"), pv(2, 1, "/products"), pv(3, 1, "/p-one"),
+        pv(4, 1, "/cart"), pv(5, 1, "/cart"), pv(6, 1, None), pv(7, 1, "/billing"),
+        pv(8, 1, "/thank-you-for-your-order"),
+        pv(9, 2, "/home?gclid=x"), pv(10, 2, "/p-two"), pv(11, 2, "/Cart"),
+        pv(12, 3, None), pv(13, 3, "/billing-2"),
+    ])
+    got = {r["landing_url"]: r for r in rows(sessions.landing_page_funnel(p, frame(spark, "products", PRODUCTS)))}
+    assert set(got) == {"/home", "/home?gclid=x", None}
+    home = got["/home"]
+    assert (home["sessions"], home["to_products"], home["to_product_page"], home["to_cart"],
+            home["to_shipping"], home["to_billing"], home["to_thankyou"], home["conv_rate_pct"]) == (
+        1, 1, 1, 1, 0, 1, 1, 100.0)
+    tagged = got["/home?gclid=x"]
+    assert (tagged["to_product_page"], tagged["to_cart"], tagged["conv_rate_pct"]) == (1, 0, 0.0)
+    assert (got[None]["sessions"], got[None]["to_billing"]) == (1, 1)
+
+
+def test_free_channel_share_without_nonbrand_is_null(spark):
+    s = frame(spark, "website_sessions", [
+        session(1, T(2012, 5, 1)), session(2, T(2012, 5, 2), campaign="brand"),
+        session(3, T(2012, 5, 3), source=None, campaign=None),
+        session(4, T(2012, 5, 4), source=None, campaign=None, referer="https://www.findit.example"),
+        session(5, T(2012, 5, 5), campaign="Nonbrand "),
+        session(6, T(2012, 6, 1), campaign="brand"),
+    ])
+    got = {(r["year"], r["month"]): r for r in rows(traffic.free_channel_share(s))}
+    may = got[(2012, 5)]
+    assert (may["nonbrand_sessions"], may["brand_sessions"], may["brand_pct_of_nonbrand"],
+            may["direct_sessions"], may["organic_sessions"], may["organic_pct_of_nonbrand"]) == (
+        1, 1, 100.0, 1, 1, 100.0)
+    june = got[(2012, 6)]
+    assert (june["nonbrand_sessions"], june["brand_sessions"], june["brand_pct_of_nonbrand"]) == (0, 1, None)
