@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storefront.functions import month_key
+from storefront.functions import TimeRange, month_key
 from storefront.sources import TABLE_SCHEMAS, read_table
 from storefront.plans.storage import output_path, replace_table
 
@@ -137,6 +137,17 @@ def pageview_months(pageviews: DataFrame) -> list[str]:
     return sorted(r.m for r in months.collect())
 
 
+def month_range(month: str) -> TimeRange:
+    """The half-open time range of a 'yyyy-MM' month.
+
+    A range on the raw timestamp reaches the Parquet scan, so a time-ordered
+    export skips the row groups of other months.
+    """
+    year, mon = (int(x) for x in month.split("-"))
+    nxt = f"{year + 1:04d}-01" if mon == 12 else f"{year:04d}-{mon + 1:02d}"
+    return TimeRange.half_open(f"{month}-01", f"{nxt}-01")
+
+
 def load_pageview_month(spark: SparkSession, pageviews: DataFrame, target_dir: str, month: str) -> None:
     """Append the month's pageviews whose id the target does not hold yet, then record the month.
 
@@ -144,7 +155,7 @@ def load_pageview_month(spark: SparkSession, pageviews: DataFrame, target_dir: s
     anti-join only needs the target's partition of that month.
     """
     data = f"{target_dir}/data"
-    batch = pageviews.filter(month_key("created_at") == month).dropDuplicates([PID])
+    batch = pageviews.filter(month_range(month).contains("created_at")).dropDuplicates([PID])
     held = _ledger(spark, data, _PAGEVIEW_TARGET).filter(F.col(_MONTH) == month).select(PID)
     batch = batch.join(held, PID, "left_anti")
     batch.withColumn(_MONTH, F.lit(month)).write.mode("append").partitionBy(_MONTH).parquet(data)

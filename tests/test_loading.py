@@ -64,3 +64,12 @@ def test_order_refund_upsert_is_idempotent(spark, scratch_dir):
     loading.order_refund_upsert(spark, orders, refunds, scratch_dir, days_per_merge=500)
     loading.merge_order_days(spark, orders, refunds, scratch_dir, first[:2])
     assert_same(loading.order_table(spark, scratch_dir), reference_sql("order_refund_upsert"), "odd")
+
+
+def test_month_range_covers_exactly_its_month(spark):
+    month_range = loading.month_range
+    assert (month_range("2012-12").lo, month_range("2012-12").hi) == ("2012-12-01", "2013-01-01")
+    assert (month_range("2014-02").lo, month_range("2014-02").hi) == ("2014-02-01", "2014-03-01")
+    pv = spark.read.parquet(data_dir("sf0.01") + "/website_pageviews.parquet")
+    plan = pv.filter(month_range("2013-05").contains("created_at"))._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(created_at" in plan and "LessThan(created_at" in plan
