@@ -1,4 +1,4 @@
-"""Models judged on held-out sessions and weeks; segments cover every visitor once."""
+"""Models scored on held-out sessions and weeks; segments cover every visitor once."""
 
 from __future__ import annotations
 
