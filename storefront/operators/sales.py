@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storefront.functions import TimeRange, pct
@@ -133,3 +133,24 @@ def refund_breakdown(items: DataFrame, refunds: DataFrame) -> DataFrame:
             "kept_on_partial_usd"
         ),
     )
+
+
+def product_sales_mix(orders: DataFrame) -> DataFrame:
+    """Orders, revenue and margin per order month and primary product, with its share of the month's orders.
+
+    Shows how new products add to or take from the existing ones. The share
+    is taken over the aggregated rows (one per month and product), so the
+    window sorts a handful of rows per month, never the orders.
+    """
+    agg = orders.groupBy(
+        F.year("created_at").alias("year"), F.month("created_at").alias("month"), "primary_product_id"
+    ).agg(
+        F.count("order_id").alias("orders"),
+        F.sum("price_usd").alias("revenue"),
+        F.sum(F.col("price_usd") - F.col("cogs_usd")).alias("margin"),
+    )
+    month_orders = F.sum("orders").over(Window.partitionBy("year", "month"))
+    return agg.select(
+        "year", "month", "primary_product_id", "orders", "revenue", "margin",
+        pct(F.col("orders"), month_orders).alias("order_share_pct"),
+    )

@@ -250,3 +250,29 @@ def landing_page_funnel(
         "landing_url", "sessions", *flags,
         pct(F.col(step_names[-1]), F.col("sessions")).alias("conv_rate_pct"),
     )
+
+
+def page_exit_rates(pageviews: DataFrame) -> DataFrame:
+    """Per page url over the whole history: distinct views, sessions that left from it, and the exit rate.
+
+    A session leaves from the url of its greatest pageview id. Views are
+    counted after one shuffle on the pageview id and url, which drops
+    replayed copies and spreads a hot page's rows; both counts are then grouped by url with map-side partial
+    aggregation, so a page viewed by a third of all rows is reduced before
+    its shuffle. A NULL url is a page of its own.
+    """
+    # Copies are equal in every column, so distinct (id, url) rows are the
+    # distinct pageviews, found by a hash aggregate.
+    views = pageviews.select(PID, URL).distinct().groupBy(URL).agg(F.count(F.lit(1)).alias("views"))
+    exits = (
+        pageviews.groupBy(SID)
+        .agg(F.max(F.struct(F.col(PID), F.col(URL))).alias("exit"))
+        .groupBy(F.col(f"exit.{URL}").alias("exit_url"))
+        .agg(F.count(F.lit(1)).alias("exits"))
+    )
+    joined = views.join(exits, views[URL].eqNullSafe(exits["exit_url"]), "left")
+    return joined.select(
+        URL, "views",
+        F.coalesce(F.col("exits"), F.lit(0)).alias("exits"),
+        pct(F.coalesce(F.col("exits"), F.lit(0)), F.col("views")).alias("exit_rate_pct"),
+    )

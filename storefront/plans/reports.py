@@ -333,3 +333,11 @@ def free_channel_share(spark: SparkSession, source_dir: str) -> DataFrame:
 def landing_page_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     c = _cs(spark, source_dir)
     return sessions.landing_page_funnel(c.pageviews, c.products)
+
+
+def product_sales_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.product_sales_mix(_cs(spark, source_dir).orders)
+
+
+def page_exit_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sessions.page_exit_rates(_cs(spark, source_dir).pageviews)

@@ -342,3 +342,29 @@ def test_free_channel_share_without_nonbrand_is_null(spark):
         1, 1, 100.0, 1, 1, 100.0)
     june = got[(2012, 6)]
     assert (june["nonbrand_sessions"], june["brand_sessions"], june["brand_pct_of_nonbrand"]) == (0, 1, None)
+
+
+def test_exit_rates_use_the_greatest_id_and_distinct_views(spark):
+    # Session 1 leaves from /cart (its greatest id, although logged earlier); the replayed copy
+    # of its /home view counts once. Session 2 leaves from a NULL url, a page of its own.
+    p = frame(spark, "website_pageviews", [
+        pv(1, 1, "/home", T(2013, 2, 1, 10)), pv(1, 1, "/home", T(2013, 2, 1, 10)),
+        pv(3, 1, "/cart", T(2013, 2, 1, 9)), pv(2, 1, "/products", T(2013, 2, 1, 11)),
+        pv(4, 2, "/home"), pv(5, 2, None),
+    ])
+    got = {r["pageview_url"]: (r["views"], r["exits"], r["exit_rate_pct"]) for r in rows(sessions.page_exit_rates(p))}
+    assert got == {"/home": (2, 0, 0.0), "/products": (1, 0, 0.0), "/cart": (1, 1, 100.0), None: (1, 1, 100.0)}
+
+
+def test_sales_mix_shares_sum_to_the_month(spark):
+    o = frame(spark, "web_orders", [
+        order(1, 1, "50.00", product=1, at=T(2013, 2, 1)), order(2, 2, "30.00", product=1, at=T(2013, 2, 2)),
+        order(3, 3, "60.00", product=2, at=T(2013, 2, 3)), order(4, 4, "45.00", product=2, at=T(2013, 3, 1)),
+    ])
+    got = {(r["month"], r["primary_product_id"]): (r["orders"], r["revenue"], r["margin"], r["order_share_pct"])
+           for r in rows(sales.product_sales_mix(o))}
+    assert got == {
+        (2, 1): (2, Decimal("80.00"), Decimal("60.00"), 66.6667),
+        (2, 2): (1, Decimal("60.00"), Decimal("50.00"), 33.3333),
+        (3, 2): (1, Decimal("45.00"), Decimal("35.00"), 100.0),
+    }
