@@ -52,7 +52,10 @@ def approx_top_pages(pageviews: DataFrame, k: int = 10) -> DataFrame:
     """Per month: the ``k`` most viewed urls and their view counts (copies count as views).
 
     Counts come from one grouped pass, so they are exact; only the ``k``
-    largest per month are kept, ties broken by url.
+    largest per month are kept, ties broken by url. The rank filter becomes a
+    group limit that Spark also applies to each partition before the shuffle,
+    so a month's ranking task sorts at most ``k`` rows per partition even when
+    query strings make its urls countless.
     """
     counts = (
         pageviews.filter(F.col(URL).isNotNull())

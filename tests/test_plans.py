@@ -23,7 +23,8 @@ LAZY_REPORTS = [
     "cross_sell_matrix", "landing_page_bounce_rates", "lander_test", "billing_page_test",
     "session_depth_by_channel", "user_lifetime_value", "data_quality_report",
     "approx_daily_unique_visitors", "approx_order_value_quantiles", "approx_top_pages",
-    "stratified_session_sample",
+    "stratified_session_sample", "free_channel_share", "landing_page_funnel", "page_exit_rates",
+    "product_sales_mix",
 ]
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -61,3 +62,10 @@ def test_plan_has_no_forbidden_operators(spark, name):
 def test_window_reaches_parquet_scan(spark, name):
     plan = _plan(getattr(reports, name)(spark, data_dir("sf0.001")))
     assert "PushedFilters" in plan and PUSHED[name] in plan.replace(" ", ""), plan
+
+
+def test_top_pages_limit_each_partition_before_the_shuffle(spark):
+    # The month's ranking task then sorts at most k rows per input partition,
+    # however many distinct urls the month has.
+    plan = _plan(reports.approx_top_pages(spark, data_dir("sf0.001")))
+    assert "WindowGroupLimit" in plan and ", Partial" in plan
