@@ -292,3 +292,36 @@ def ad_content_conversion(sessions: DataFrame, orders: DataFrame) -> DataFrame:
         "year", "month", "utm_source", "utm_campaign", "utm_content", "sessions", "orders",
         "conv_rate_pct", "revenue",
     )
+
+
+def bid_change_impact(
+    sessions: DataFrame,
+    orders: DataFrame,
+    window: TimeRange = TimeRange.half_open("2012-04-15", "2012-06-24"),
+    cutover: str = "2012-05-20",
+    source: str = "findit",
+    campaign: str = "nonbrand",
+    labels: tuple[str, str] = ("A. Pre_Bid_Change", "B. Post_Bid_Change"),
+) -> DataFrame:
+    """Before and after a bid change on one paid segment: per device, sessions, orders, conversion and revenue.
+
+    Weekly sessions per device show whether a raised bid bought volume; this
+    report adds whether the extra sessions convert and what they earn per
+    session. NULL devices form a group of their own.
+    """
+    kept = sessions_with_orders(_segment(sessions, window, source, campaign), orders)
+    kept = kept.withColumn("time_period", period_label("created_at", cutover, *labels))
+    agg = kept.groupBy("time_period", "device_type").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        _orders().alias("orders"),
+        _revenue().alias("revenue"),
+    )
+    return agg.select(
+        "time_period",
+        "device_type",
+        "sessions",
+        "orders",
+        pct(F.col("orders"), F.col("sessions")).alias("conv_rate_pct"),
+        "revenue",
+        money_ratio(F.col("revenue"), F.col("sessions")).alias("revenue_per_session"),
+    )

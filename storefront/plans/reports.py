@@ -341,3 +341,8 @@ def product_sales_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def page_exit_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     return sessions.page_exit_rates(_cs(spark, source_dir).pageviews)
+
+
+def bid_change_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = _cs(spark, source_dir)
+    return conversion.bid_change_impact(c.sessions, c.orders)

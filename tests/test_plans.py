@@ -24,7 +24,7 @@ LAZY_REPORTS = [
     "session_depth_by_channel", "user_lifetime_value", "data_quality_report",
     "approx_daily_unique_visitors", "approx_order_value_quantiles", "approx_top_pages",
     "stratified_session_sample", "free_channel_share", "landing_page_funnel", "page_exit_rates",
-    "product_sales_mix",
+    "product_sales_mix", "bid_change_impact",
 ]
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
