@@ -236,6 +236,20 @@ def _months_between(lo: dt.date, hi: dt.date) -> list[str]:
     return months
 
 
+# Most refund rows a merge broadcasts to find their orders in the ledger
+# (about 60 bytes each); a larger batch joins by a shuffle instead.
+MAX_BROADCAST_REFUNDS = 1_000_000
+
+
+def _broadcast_if_few(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    The planner sizes a filtered scan by its whole files, so a day's few
+    refunds would otherwise be joined by shuffling the entire orders ledger.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def merge_order_days(
     spark: SparkSession, orders: DataFrame, refunds: DataFrame, target_dir: str, days: list[dt.date]
 ) -> None:
@@ -266,13 +280,14 @@ def merge_order_days(
     new_orders.write.mode("append").partitionBy(_MONTH_OF_ORDER).parquet(orders_ledger)
 
     known = _ledger(spark, orders_ledger, _ORDER_LEDGER).select("order_id", _MONTH_OF_ORDER)
-    new_refunds = refunds.filter(in_range).select(
+    range_refunds = refunds.filter(in_range).select(
         "order_item_refund_id",
         "order_id",
         "order_item_id",
         "refund_amount_usd",
         F.to_date("created_at").alias("refund_date"),
-    ).join(known, "order_id", "inner")
+    )
+    new_refunds = _broadcast_if_few(range_refunds, MAX_BROADCAST_REFUNDS).join(known, "order_id", "inner")
     refund_in_range = (F.col("refund_date") >= F.lit(lo)) & (F.col("refund_date") < F.lit(hi))
     held = _ledger(spark, refunds_ledger, _REFUND_LEDGER).filter(refund_in_range)
     new_refunds = new_refunds.join(

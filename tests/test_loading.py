@@ -73,3 +73,17 @@ def test_month_range_covers_exactly_its_month(spark):
     pv = spark.read.parquet(data_dir("sf0.01") + "/website_pageviews.parquet")
     plan = pv.filter(month_range("2013-05").contains("created_at"))._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(created_at" in plan and "LessThan(created_at" in plan
+
+
+def test_refunds_are_broadcast_only_within_the_bound(spark):
+    refunds = read_table(spark, data_dir("sf0.01"), "order_item_refunds")
+    orders = read_table(spark, data_dir("sf0.01"), "web_orders").select("order_id")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        few = loading._broadcast_if_few(refunds, 10**6).join(orders, "order_id")
+        many = loading._broadcast_if_few(refunds, 10).join(orders, "order_id")
+        assert "BroadcastHashJoin" in few._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in many._jdf.queryExecution().executedPlan().toString()
+        assert few.count() == many.count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
