@@ -287,25 +287,24 @@ def merge_order_days(
         "refund_amount_usd",
         F.to_date("created_at").alias("refund_date"),
     )
-    new_refunds = _broadcast_if_few(range_refunds, MAX_BROADCAST_REFUNDS).join(known, "order_id", "inner")
+    matched = _broadcast_if_few(range_refunds, MAX_BROADCAST_REFUNDS).join(known, "order_id", "inner")
+    # The order months of the range's refunds (at most one per month of history).
+    # A refund id already held has the same order, hence the same month, so
+    # the check for held ids reads only those ledger partitions. The months
+    # come from the source, so a rerun after a crash finds them again.
+    refund_months = sorted(r[0] for r in matched.select(_MONTH_OF_ORDER).distinct().collect())
     refund_in_range = (F.col("refund_date") >= F.lit(lo)) & (F.col("refund_date") < F.lit(hi))
-    held = _ledger(spark, refunds_ledger, _REFUND_LEDGER).filter(refund_in_range)
-    new_refunds = new_refunds.join(
+    held = _ledger(spark, refunds_ledger, _REFUND_LEDGER).filter(
+        F.col(_MONTH_OF_ORDER).isin(*refund_months) & refund_in_range
+    )
+    new_refunds = matched.join(
         held.select("order_item_refund_id"), "order_item_refund_id", "left_anti"
     ).select(*[f.name for f in _REFUND_LEDGER.fields])
     new_refunds.write.mode("append").partitionBy(_MONTH_OF_ORDER).parquet(refunds_ledger)
 
     # Order months whose rows change: the range's own months (new orders) and
-    # the months of the orders its refunds belong to, read back from the
-    # ledger so a rerun after a crash finds them again.
-    refunded_months = (
-        _ledger(spark, refunds_ledger, _REFUND_LEDGER)
-        .filter(refund_in_range)
-        .select(_MONTH_OF_ORDER)
-        .distinct()
-        .collect()
-    )
-    touched = sorted(set(range_months) | {r[0] for r in refunded_months})
+    # the months of the orders its refunds belong to.
+    touched = sorted(set(range_months) | set(refund_months))
     scope = F.col(_MONTH_OF_ORDER).isin(*touched)
     base = _ledger(spark, orders_ledger, _ORDER_LEDGER).filter(scope)
     per_order = (
