@@ -368,3 +368,21 @@ def test_sales_mix_shares_sum_to_the_month(spark):
         (2, 2): (1, Decimal("60.00"), Decimal("50.00"), 33.3333),
         (3, 2): (1, Decimal("45.00"), Decimal("35.00"), 100.0),
     }
+
+
+def test_bid_change_splits_at_the_cutover_and_counts_each_order(spark):
+    # Session 2 starts at the cutover instant, so it is after the change; it ordered twice.
+    # Session 4's source differs in case and session 5 is another campaign: neither counts.
+    s = frame(spark, "website_sessions", [
+        session(1, T(2012, 5, 19, 23, 59, 59)), session(2, T(2012, 5, 20)),
+        session(3, T(2012, 5, 21), device="mobile"), session(4, T(2012, 5, 22), source="Findit"),
+        session(5, T(2012, 5, 23), campaign="brand"),
+    ])
+    o = frame(spark, "web_orders", [order(10, 2, "50.00"), order(11, 2, "30.00"), order(12, 4, "20.00")])
+    got = {(r["time_period"], r["device_type"]): (r["sessions"], r["orders"], r["revenue"], r["revenue_per_session"])
+           for r in rows(conversion.bid_change_impact(s, o))}
+    assert got == {
+        ("A. Pre_Bid_Change", "desktop"): (1, 0, None, None),
+        ("B. Post_Bid_Change", "desktop"): (1, 2, Decimal("80.00"), 80.0),
+        ("B. Post_Bid_Change", "mobile"): (1, 0, None, None),
+    }
