@@ -7,9 +7,23 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefront.llm import byte_bpe, contamination, exact_dedup, simhash, token_counts
+from storefront.llm import (
+    byte_bpe,
+    contamination,
+    exact_dedup,
+    languages,
+    ppm,
+    quality,
+    repeated_passages,
+    simhash,
+    token_counts,
+    toxicity,
+)
+from storefront.llm.arrow_text import held_out_rows
 from storefront.plans.storage import output_path
 
+# From this chance on, a document is taken as toxic.
+TOXIC_FROM = 0.3
 # Documents with more tokens than this do not fit the model's context.
 TOKEN_LIMIT = 2048
 
@@ -63,3 +77,56 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     cache = output_path(spark, "llm", f"token-counts-{uuid.uuid4().hex}")
     counts = token_counts.count_tokens(_table(spark, folder, "documents"), cache)
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under a byte model and under plain token frequencies.
+
+    One id in seven is held out: these documents are scored but not learnt from.
+    """
+    docs, held_out = _table(spark, folder, "documents"), held_out_rows("doc_id", 7, 2)
+    scores = ppm.score_documents(docs, ~held_out)
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that every document is toxic; labels of one id in four are held out."""
+    docs, held_out = _table(spark, folder, "documents"), held_out_rows("doc_id", 4, 2)
+    model = toxicity.fit_toxicity_model(docs, _table(spark, folder, "labels"), ~held_out)
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    )
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> quality.OrdinalModel:
+    """Grades from the labels: 0 poor text, 1 sound text that is toxic, 2 sound text."""
+    grade = F.when(F.col("quality") == 0, 0).when(F.col("quality") == 1, F.when(F.col("toxic") == 1, 1).otherwise(2))
+    return quality.fit_quality_model(docs, labels, grade)
+
+
+def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's expected grade (0 to 2) and the chance that its text is sound."""
+    docs = _table(spark, folder, "documents")
+    return quality.grade_documents(docs, quality_model(docs, _table(spark, folder, "labels")), at_least=1)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's main language and the others it mixes in; one id in three is not learnt from."""
+    docs, held_out = _table(spark, folder, "documents"), held_out_rows("doc_id", 3, 1)
+    found = languages.document_languages(docs, languages.learn_languages(docs.filter(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages")
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats 400 bytes found elsewhere, and a digest of the rest."""
+    cleaned = repeated_passages.remove_repeated_passages(_table(spark, folder, "documents"), length=400)
+    n_removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"] + 1)
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        n_removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
