@@ -16,10 +16,10 @@ tell exactly which strings occur again.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -112,7 +112,7 @@ def deep_shallow_sort(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     differs = top[1:] != top[:-1]
     common = np.r_[0, np.where(differs.any(axis=1), differs.argmax(axis=1), 8 * SHALLOW_WORDS)].astype(np.int64)
     edges = np.flatnonzero(np.r_[common[:1] < 8 * SHALLOW_WORDS, common[1:] < 8 * SHALLOW_WORDS, True])
-    for start, end in zip(edges[:-1], edges[1:]):
+    for start, end in zip(edges[:-1], edges[1:]) if width > 8 * SHALLOW_WORDS else ():
         if end - start == 2:
             a, b = order[start : start + 2]
             differs = np.flatnonzero(rows[a] != rows[b])
@@ -136,7 +136,8 @@ def _repeated(around: np.ndarray, low: np.ndarray, high: np.ndarray, length: int
     n = len(around)
     found = np.zeros((n, half + 1), dtype=bool)
     group = np.empty((2, n), dtype=np.int64)
-    for shift in range(int(low.min()), int(high.max()) + 1):
+    own = low <= high
+    for shift in range(int(low[own].min()), int(high[own].max()) + 1) if own.any() else ():
         group[0, right] = np.cumsum(right_common < length - shift)
         group[1, left] = np.cumsum(left_common < shift)
         key = group[0] * (n + 1) + group[1]
@@ -148,6 +149,7 @@ def _repeated(around: np.ndarray, low: np.ndarray, high: np.ndarray, length: int
 
 
 _SPAN = "id long, text_hash long, first long, last long"
+_SPAN_NAMES = ["id", "text_hash", "first", "last"]
 
 
 def _surroundings(docs: DataFrame, length: int) -> DataFrame:
@@ -184,24 +186,49 @@ def _surroundings(docs: DataFrame, length: int) -> DataFrame:
                 index = at[own, None] + np.arange(-half, length)
                 inside = (index >= ends[row[own], None]) & (index < ends[row[own] + 1, None])
                 around = np.where(inside, data[np.clip(index, 0, len(data) - 1)], _OUTSIDE).astype(np.uint8)
-                texts = pa.Array.from_buffers(
-                    pa.binary(), len(around),
-                    [None, pa.py_buffer(np.arange(len(around) + 1, dtype=np.int32) * (half + length)), pa.py_buffer(around)],
-                )
-                rows = pa.array(row[own])
-                yield pa.record_batch(
-                    [
-                        part.column("id").take(rows), part.column("text_hash").take(rows),
-                        pa.array(found[own].view(np.int64)), pa.array(at[own] - ends[row[own]]),
-                        pa.array(low[own]), pa.array(high[own]), texts,
-                    ],
-                    names=["id", "text_hash", "stretch", "at", "low", "high", "around"],
+                alone, sent = _collapse(around, found[own])
+                # What is settled here needs no partner, so it is dealt out evenly and carries no text.
+                key = np.where(alone, found[own], found[own] ^ (at[own] * 0x9E3779B1 + row[own]).view(np.uint64))
+                yield batch_of(part, row[own], key, at[own], low[own], high[own], around, alone)
+                # One of each kind still goes to other tasks, as evidence only: it has no shifts of its own.
+                none, ruled_out = np.full(len(sent), length), np.zeros(len(sent), np.int64)
+                yield batch_of(
+                    part, row[own][sent], found[own][sent], at[own][sent], none, ruled_out, around[sent], none > 0
                 )
 
+    def batch_of(part, row, key, at, low, high, around, with_text) -> pa.RecordBatch:
+        rows = pa.array(row)
+        ends = np.concatenate([[0], np.cumsum(with_text * around.shape[1])]).astype(np.int32)
+        buffers = [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(around[with_text]))]
+        start = joined_bytes(part.column("text"))[1][row]
+        return pa.record_batch(
+            [
+                part.column("id").take(rows), part.column("text_hash").take(rows), pa.array(key.view(np.int64)),
+                pa.array(at - start), pa.array(low), pa.array(high), pa.Array.from_buffers(pa.binary(), len(rows), buffers),
+            ],
+            names=["id", "text_hash", "stretch", "at", "low", "high", "around"],
+        )
+
     schema = "id long, text_hash long, stretch long, at long, low long, high long, around binary"
     return docs.mapInArrow(cut, schema)
 
 
+def _collapse(around: np.ndarray, stretch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows have surroundings of their own, and one row of each kind that several rows share.
+
+    Rows that share all of their surroundings are repeats of each other at every shift.
+    """
+    alone = np.ones(len(stretch), dtype=bool)
+    _, inverse, counts = np.unique(stretch, return_inverse=True, return_counts=True)
+    kinds: dict[bytes, list[int]] = {}
+    for i in np.flatnonzero(counts[inverse] > 1):
+        kinds.setdefault(around[i].tobytes(), []).append(i)
+    shared = [rows for rows in kinds.values() if len(rows) > 1]
+    for rows in shared:
+        alone[rows] = False
+    return alone, np.array([rows[0] for rows in shared], dtype=np.int64)
+
+
 def _bucket_and_place(value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where Spark's bitmap functions put a value that is not negative."""
     return np.where(value > 0, 1 + (value - 1) // 32768, 0), np.where(value > 0, (value - 1) % 32768, 0)
@@ -235,21 +262,23 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _complete(batches):
-            own = table.combine_chunks()
-            around = joined_bytes(own["around"].chunk(0))[0]
-            low, high, at = (own[name].to_numpy() for name in ("low", "high", "at"))
-            found = _repeated(around.reshape(-1, half + length), low, high, length)
+            settled = pc.equal(pc.binary_length(table["around"]), 0)
+            done = table.filter(settled)
+            yield spans_of(done, np.arange(len(done)), done["low"].to_numpy(), done["high"].to_numpy())
+            own = table.filter(pc.invert(settled)).combine_chunks()
+            if not len(own):
+                continue
+            around = joined_bytes(own["around"].chunk(0))[0].reshape(-1, half + length)
+            found = _repeated(around, own["low"].to_numpy(), own["high"].to_numpy(), length)
             edges = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
             row, start = np.nonzero(edges == 1)
-            end = np.nonzero(edges == -1)[1] - 1
-            rows = pa.array(row)
-            yield pa.record_batch(
-                [
-                    own["id"].take(rows).combine_chunks(), own["text_hash"].take(rows).combine_chunks(),
-                    pa.array(at[row] - end), pa.array(at[row] - start + length - 1),
-                ],
-                names=["id", "text_hash", "first", "last"],
-            )
+            yield spans_of(own, row, start, np.nonzero(edges == -1)[1] - 1)
+
+    def spans_of(table: pa.Table, row: np.ndarray, low: np.ndarray, high: np.ndarray) -> pa.RecordBatch:
+        """The bytes covered by the strings with the shifts ``low`` to ``high`` of some rows."""
+        at, rows = table["at"].to_numpy()[row], pa.array(row)
+        ids = [pa.concat_arrays(table[name].take(rows).chunks) if len(row) else pa.array([], pa.int64()) for name in ("id", "text_hash")]
+        return pa.record_batch([*ids, pa.array(at - high), pa.array(at - low + length - 1)], names=_SPAN_NAMES)
 
     return (
         _surroundings(docs, length)
@@ -264,13 +293,15 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts anywhere else.
 
-    ``length`` is even and at least 32. Texts are UTF-8 bytes; matches never cross
+    ``length`` is even and at least 64. Texts are UTF-8 bytes; matches never cross
     documents, may overlap, and are judged on the texts as given, so all copies of a
     passage go, the first one too. Returns one row per input row: the id under its own
     name, ``n_bytes``, ``spans`` (the removed stretches as first and last byte, in order)
     and ``kept`` (the remaining bytes; they may start or end inside a character). Null
     texts count as empty; rows that repeat id and text are copies of each other.
     """
+    if length % 2 or length < 16 * SHALLOW_WORDS:
+        raise ValueError(f"length must be even and at least {16 * SHALLOW_WORDS}, not {length}")
     texts = ids_and_bytes(docs, id_col, text_col).withColumn("text_hash", F.xxhash64("text"))
     spans = (
         repeated_spans(texts, length).groupBy("id", "text_hash")
