@@ -31,8 +31,9 @@ def money_ratio(num: Column, den: Column, scale: int = 6) -> Column:
 
 
 def mean_of(total: Column, count: Column, scale: int) -> Column:
-    """A mean of integers computed as their exact sum over their count."""
-    return F.round(
-        F.try_divide(total.cast("decimal(30,0)"), count.cast(_COUNT)), scale
-    ).cast("double")
+    """A mean of integers, rounded once: whole steps of the last place are counted in integers."""
+    twice = F.nullif(count.cast(_COUNT), F.lit(0)) * F.lit(2)
+    halves = F.abs(total.cast(_COUNT)) * F.lit(2 * 10**scale) + count.cast(_COUNT)
+    steps = (halves - F.pmod(halves, twice)) / twice
+    return F.signum(total) * steps.cast("double") / F.lit(float(10**scale))
 

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storefront.functions import channel_group, ts_literal, weekday_monday0
+from storefront.operators.sequences import aggregate_following
 from storefront.operators.sessions import distinct_pageviews
 
 SID = "website_session_id"
@@ -45,12 +46,11 @@ def _ordered_sessions(orders: DataFrame) -> DataFrame:
 
 
 def _categorical_pipeline(categorical: Sequence[str], numeric: Sequence[str], extra: Sequence[str] = ()):
-    stages = []
-    encoded = []
-    for c in categorical:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep"))
-        stages.append(OneHotEncoder(inputCol=f"{c}_ix", outputCol=f"{c}_oh", handleInvalid="keep"))
-        encoded.append(f"{c}_oh")
+    indexed, encoded = [f"{c}_ix" for c in categorical], [f"{c}_oh" for c in categorical]
+    stages = [
+        StringIndexer(inputCols=list(categorical), outputCols=indexed, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
+    ]
     stages.append(VectorAssembler(inputCols=[*encoded, *numeric, *extra], outputCol="features"))
     stages.append(LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100))
     return stages
@@ -62,7 +62,10 @@ def _split_and_score(data: DataFrame, stages, cutoff: str, train_days: int | Non
     if train_days is not None:
         start = (dt.date.fromisoformat(cutoff[:10]) - dt.timedelta(days=train_days)).isoformat()
         train = train.filter(F.col("created_at") >= ts_literal(start))
+    # Every stage reads the training rows, whose features take several joins.
+    train = train.persist()
     model = Pipeline(stages=stages).fit(train)
+    train.unpersist()
     scored = model.transform(data.filter(F.col("created_at") >= cut))
     return scored.select(SID, vector_to_array("probability")[1].alias("p_order"))
 
@@ -122,19 +125,28 @@ def checkout_completion_model(
     first_billing = (
         pv.filter(F.col(URL).isin(*BILLING_PAGES)).groupBy(SID).agg(F.min(PID).alias("billing_id"))
     )
-    path = normalised_path(URL)
+    # A path was seen before billing if its first view was, so one row per session and path is enough.
+    path_views = (
+        pv.groupBy(SID, normalised_path(URL).alias("path"))
+        .agg(F.min(PID).alias("first_id"), F.count(F.lit(1)).alias("views"))
+    )
+    # Going backwards through the ids, the pages before billing follow it.
+    pages_before = aggregate_following(
+        first_billing.select(SID, (-F.col("billing_id")).alias("back_from")), "back_from",
+        pv.select(SID, (-F.col(PID)).alias("back_id")), SID, "back_id", F.count(F.lit(1)), F.sum, "pages_before",
+    )
     before = (
-        pv.join(first_billing, SID, "left")
-        .filter(F.col("billing_id").isNull() | (F.col(PID) < F.col("billing_id")))
-        .withColumn("path", path)
+        path_views.join(first_billing, SID, "left")
+        .join(pages_before.drop("back_from"), SID, "left")
+        .filter(F.col("billing_id").isNull() | (F.col("first_id") < F.col("billing_id")))
     )
     per_session = before.groupBy(SID).agg(
-        F.count(F.lit(1)).alias("pages_before_billing"),
+        F.coalesce(F.max("pages_before"), F.sum("views")).alias("pages_before_billing"),
         # Distinct normalised paths of one session: bounded by the site's pages.
         F.collect_set(
             F.when(~F.col("path").startswith("/billing") & ~F.col("path").startswith("/thank-you"), F.col("path"))
         ).alias("paths"),
-        F.min(F.struct(F.col(PID), F.col("path"))).alias("landing"),
+        F.min(F.struct(F.col("first_id"), F.col("path"))).alias("landing"),
     )
     # A session whose first pageview is a billing page has no earlier pages:
     # it is still scored, with zero pages and no path flags.
@@ -156,7 +168,7 @@ def checkout_completion_model(
             F.coalesce(F.col("paths"), F.array().cast("array<string>")).alias("paths"),
         )
     )
-    stages = [CountVectorizer(inputCol="paths", outputCol="path_flags", binary=True, minDF=1.0)]
+    stages = [CountVectorizer(inputCol="paths", outputCol="path_flags", binary=True, minDF=1.0, vocabSize=2**31 - 1)]
     stages += _categorical_pipeline(
         ["device", "source", "campaign", "repeat", "landing_url"], ["log_pages"], ["path_flags"]
     )

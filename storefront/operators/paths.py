@@ -10,11 +10,10 @@ so no operator here sorts a session's pageviews in one task:
 * "Is there a step after the anchor" is answered by per-session aggregates
   (greatest id of each step page), which Spark combines map-side before the
   shuffle, so a hot session arrives as one row.
-* "The first pageview after the anchor" needs a per-anchor threshold, so it is
-  an inner equi-join on the session with an id residual, which adaptive
-  execution may split when one session's partition is skewed, followed by an
-  aggregate. Anchors without a follow-up are restored by a left join against
-  the aggregated result, which has one row per anchor group.
+* "The first pageview after the anchor" needs a per-anchor threshold, so anchors
+  meet the pageviews of their own id slice of the session, and one row for each
+  later slice (``sequences.aggregate_following``). Anchors without a follow-up are
+  restored by a left join against that result, which has one row per anchor group.
 
 Follow-ups are read from the whole history, but only pageviews with an id
 above the least anchor id can follow an anchor. That bound is one scalar,
@@ -31,6 +30,7 @@ from pyspark.sql import functions as F
 
 from storefront.functions import TimeRange, count_ratio, money_ratio, pct, period_label
 from storefront.operators.conversion import orders_by_session
+from storefront.operators.sequences import aggregate_following
 
 SID = "website_session_id"
 PID = "website_pageview_id"
@@ -69,7 +69,7 @@ def after_first_anchor(pageviews: DataFrame, anchor_ids: DataFrame, column: str)
 
 def _first_after(anchors: DataFrame, keys: Sequence[str], pageviews: DataFrame, agg: Column,
                  name: str) -> DataFrame:
-    """For each anchor group, aggregate ``agg`` over the session's pageviews with a greater id.
+    """For each anchor group, the minimum ``agg`` over the session's pageviews with a greater id.
 
     ``anchors`` has the group ``keys`` (including the session id) and
     ``anchor_id``. Groups without a later pageview get NULL.
@@ -77,13 +77,8 @@ def _first_after(anchors: DataFrame, keys: Sequence[str], pageviews: DataFrame,
     later = after_first_anchor(pageviews, anchors, "anchor_id").select(
         SID, F.col(PID).alias("later_id"), F.col(URL).alias("later_url")
     )
-    found = (
-        anchors.join(later, SID, "inner")
-        .filter(F.col("later_id") > F.col("anchor_id"))
-        .groupBy(*keys)
-        .agg(agg.alias(name))
-    )
-    return anchors.join(found, list(keys), "left")
+    found = aggregate_following(anchors, "anchor_id", later, SID, "later_id", agg, F.min, name)
+    return anchors.join(found.drop("anchor_id"), list(keys), "left")
 
 
 def anchor_pageviews(
@@ -283,11 +278,8 @@ def cart_clickthroughs(pageviews: DataFrame, **cart_args) -> DataFrame:
         .agg(F.min("cart_pageview_id").alias("anchor_id"))
     )
     later = after_first_anchor(pageviews, anchors, "anchor_id").select(SID, F.col(PID).alias("later_id"))
-    found = (
-        anchors.join(later, SID, "inner")
-        .filter(F.col("later_id") > F.col("anchor_id"))
-        .groupBy("time_period", SID)
-        .agg(F.min("later_id").alias("pageview_id_after_cart"))
+    found = aggregate_following(
+        anchors, "anchor_id", later, SID, "later_id", F.min("later_id"), F.min, "pageview_id_after_cart"
     )
     return found.select("time_period", F.col(SID).alias("cart_session_id"), "pageview_id_after_cart")
 
@@ -321,14 +313,15 @@ def cross_sell_detail(pageviews: DataFrame, orders: DataFrame, **cart_args) -> D
     rows = carts.join(clicks, F.col("cart_session_id") == F.col("click_session_id"), "left").join(
         paired, F.col("cart_session_id") == F.col("order_session_id"), "left"
     )
-    return rows.select(
+    # The pageview id splits the sort range of a session with very many rows.
+    return rows.orderBy("cart_session_id", "cart_pageview_id").select(
         "time_period",
         "cart_session_id",
         F.coalesce(F.col("clicked"), F.lit(0)).alias("clicked_to_another_page"),
         F.col("order_id").isNotNull().cast("int").alias("placed_order"),
         "items_purchased",
         "price_usd",
-    ).orderBy("cart_session_id")
+    )
 
 
 def cross_sell_summary(

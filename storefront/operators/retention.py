@@ -4,14 +4,12 @@ A cohort session is a new session (``is_repeat_session = 0``) inside the
 window. Its repeats are the same visitor's repeat sessions inside the same
 window with a greater session id; time order is not checked.
 
-One visitor may own a large share of all sessions, so pairing is an inner
-equi-join on the visitor with an id residual (splittable by adaptive
-execution when skewed). Cohort sessions without any repeat are found from a
-per-visitor aggregate, the greatest repeat id, which Spark combines map-side.
-Only ``repeat_session_pairs`` materialises pairs, because they are its output;
-the per-visitor counts compare each repeat with the visitor's least cohort id,
-and the days to the first repeat are a minimum over following rows, so
-neither emits pairs.
+One visitor may own a large share of all sessions. Only ``repeat_session_pairs``
+materialises pairs, because they are its output: an inner join on the visitor,
+which adaptive execution can split. Cohort sessions without any repeat are found
+from a per-visitor aggregate, the greatest repeat id, which Spark combines
+map-side. The per-visitor counts and the days to the first repeat are aggregates
+over following rows, taken slice by slice, so neither emits pairs.
 """
 
 from __future__ import annotations
@@ -20,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storefront.functions import TimeRange, mean_of
-from storefront.operators.sequences import with_following_min
+from storefront.operators.sequences import aggregate_following, with_following_min
 
 SID = "website_session_id"
 
@@ -86,15 +84,12 @@ def user_repeat_counts(
     users = cohort.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("new_sessions"), F.min("new_session_id").alias("first_new_id")
     )
-    repeats = _repeats(sessions, window)
-    counted = (
-        users.select("user_id", "first_new_id")
-        .join(repeats, "user_id", "inner")
-        .filter(F.col("repeat_session_id") > F.col("first_new_id"))
-        .groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("repeat_sessions"))
+    repeats = _repeats(sessions, window).select("user_id", "repeat_session_id")
+    counted = aggregate_following(
+        users.select("user_id", "first_new_id"), "first_new_id", repeats, "user_id", "repeat_session_id",
+        F.count(F.lit(1)), F.sum, "repeat_sessions",
     )
-    return users.join(counted, "user_id", "left").select(
+    return users.join(counted.drop("first_new_id"), "user_id", "left").select(
         "user_id",
         "new_sessions",
         F.coalesce(F.col("repeat_sessions"), F.lit(0)).cast("bigint").alias("repeat_sessions"),
@@ -137,8 +132,7 @@ def days_to_second_session(
         )
     )
     first = with_following_min(
-        rows, "user_id", SID, "repeat_session_created_at", "second_session_created_at",
-        key_source=sessions,
+        rows, "user_id", SID, "repeat_session_created_at", "second_session_created_at"
     ).filter(F.col("new_session_created_at").isNotNull() & F.col("second_session_created_at").isNotNull())
     return first.select(
         "user_id",

@@ -1,28 +1,26 @@
-"""Each row's successor within its group, in a given order, without putting a group in one task.
-
-A window ``partitionBy(group).orderBy(order)`` sends every row of a group to a
-single task, so one session or visitor holding a large share of the rows
-would stall the job. Instead each row gets a range number from cut points of
-the composite key ``(group, order)``, taken from a sample of bounded size as
-a range partitioner does, so a hot group is split over several contiguous
-ranges. ``lead`` runs inside each range, and the last row of a range takes
-the first row of the next non-empty range when it belongs to the same group.
-The range number is computed from the row's own values, so every branch of
-the plan agrees on it, and the lookup table has one row per range, so its
-size is bounded by the range count and it is broadcast.
+"""What follows a row within its group, without putting a group in one task.
+
+A window ``partitionBy(group).orderBy(order)`` or a join on the group sends all
+rows of a group to a single task, so one session or visitor holding a large share
+of the rows would stall the job. Here ``order`` is a rising id, and each group is
+cut into slices of ``2 ** slice_bits`` ids. Rows are compared inside their slice
+only; the group's other slices count through one summary row each. A slice is never
+longer than its ids, so larger data gives more slices, not longer ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BUCKET = "_range"
+SLICE_BITS = 20
+_SLICE = "_slice"
 
 
-MAX_RANGES = 4096
+def _sliced(df: DataFrame, order: str, slice_bits: int) -> DataFrame:
+    return df.withColumn(_SLICE, F.shiftright(F.col(order).cast("bigint"), slice_bits))
 
 
 def with_next(
@@ -30,105 +28,77 @@ def with_next(
     group: str,
     order: str,
     values: Sequence[str],
-    partitions: int | None = None,
     prefix: str = "next_",
-    key_source: DataFrame | None = None,
+    slice_bits: int = SLICE_BITS,
 ) -> DataFrame:
     """Add ``next_<v>`` for ``order`` and each of ``values``: the group's next row, NULL if last.
 
     ``group`` and ``order`` must be non-NULL and ``(group, order)`` unique.
-    ``key_source`` may supply the keys to sample range cut points from, for
-    example the raw table when ``df`` is its de-duplicated form.
     """
-    spark = df.sparkSession
-    n = min(partitions or int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_RANGES)
     carried = [order, *[v for v in values if v != order]]
-    ranged = df.withColumn(_BUCKET, _range_number(df, group, order, n, key_source))
-    w = Window.partitionBy(_BUCKET).orderBy(F.col(group), F.col(order))
-    inner = ranged.select(
-        "*",
-        F.lead(F.lit(True)).over(w).alias("_has_lead"),
-        F.lead(F.col(group)).over(w).alias("_lead_group"),
-        *[F.lead(F.col(c)).over(w).alias(f"_lead_{c}") for c in carried],
+    row = F.struct(*[F.col(c).alias(c) for c in carried])
+    sliced = _sliced(df, order, slice_bits)
+    inside = Window.partitionBy(group, _SLICE).orderBy(order)
+    slices = Window.partitionBy(group).orderBy(_SLICE)
+    # Most groups lie in one slice; only the others have slices that continue.
+    after = (
+        sliced.groupBy(group, _SLICE)
+        .agg(F.min(row).alias("_first"))
+        .select(group, _SLICE, F.lead("_first").over(slices).alias("_after"))
+        .filter("_after IS NOT NULL")
     )
-    firsts = ranged.groupBy(_BUCKET).agg(
-        F.min(F.struct(F.col(group).alias("g"), *[F.col(c).alias(c) for c in carried])).alias("first")
-    )
-    successor = firsts.select(
-        F.col(_BUCKET), F.lead("first").over(Window.orderBy(_BUCKET)).alias("succ")
-    )
-    joined = inner.join(F.broadcast(successor), _BUCKET, "left")
-    same_in_range = F.col("_has_lead").isNotNull() & (F.col("_lead_group") == F.col(group))
-    from_next_range = F.col("_has_lead").isNull() & (F.col("succ.g") == F.col(group))
-    out = joined
-    for c in carried:
-        out = out.withColumn(
-            f"{prefix}{c}",
-            F.when(same_in_range, F.col(f"_lead_{c}")).when(from_next_range, F.col(f"succ.{c}")),
-        )
-    helpers = [_BUCKET, "_has_lead", "_lead_group", "succ", *[f"_lead_{c}" for c in carried]]
-    return out.drop(*helpers)
-
-
-def _range_number(
-    df: DataFrame, group: str, order: str, ranges: int, key_source: DataFrame | None = None,
-    per_range: int = 20,
-):
-    """Column: the index of the key range holding ``(group, order)``, from sampled cut points.
-
-    The cut points come from a sample of about ``per_range`` keys per range
-    taken from ``key_source`` (``df`` itself by default); they only balance
-    the ranges, so a cheaper source with nearly the same keys serves. The
-    index is found by a balanced tree of comparisons, log2(ranges) per row.
-    """
-    source = (key_source if key_source is not None else df).select(group, order)
-    total = source.count()
-    if total == 0 or ranges <= 1:
-        return F.lit(0)
-    fraction = min(1.0, per_range * ranges / total)
-    sample = sorted(tuple(r) for r in source.sample(False, fraction, seed=7).collect())
-    cuts = sorted({sample[len(sample) * i // ranges] for i in range(1, ranges)}) if sample else []
-    key = F.struct(F.col(group).alias("g"), F.col(order).alias("o"))
+    found = sliced.withColumn("_inside", F.lead(row).over(inside)).join(after, [group, _SLICE], "left")
+    following = F.coalesce("_inside", "_after")
+    return found.select(*df.columns, *[following[c].alias(f"{prefix}{c}") for c in carried])
 
-    def at_least(cut) -> Column:
-        return key >= F.struct(F.lit(cut[0]).alias("g"), F.lit(cut[1]).alias("o"))
 
-    def tree(lo: int, hi: int) -> Column:
-        # Index among cuts[lo:hi]: number of those cuts at or below the key, plus lo.
-        if lo >= hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(at_least(cuts[mid]), tree(mid + 1, hi)).otherwise(tree(lo, mid))
+def with_following_min(
+    df: DataFrame, group: str, order: str, value: str, name: str, slice_bits: int = SLICE_BITS
+) -> DataFrame:
+    """Add ``name``: the least ``value`` among the group's rows with a greater ``order``.
 
-    return tree(0, len(cuts))
+    NULL values are ignored, and the result is NULL when no later row has a value.
+    """
+    sliced = _sliced(df, order, slice_bits)
+    later_rows = Window.partitionBy(group, _SLICE).orderBy(order).rowsBetween(1, Window.unboundedFollowing)
+    later_slices = Window.partitionBy(group).orderBy(_SLICE).rowsBetween(1, Window.unboundedFollowing)
+    after = (
+        sliced.groupBy(group, _SLICE)
+        .agg(F.min(value).alias("_least"))
+        .select(group, _SLICE, F.min("_least").over(later_slices).alias("_after"))
+        .filter("_after IS NOT NULL")
+    )
+    found = sliced.withColumn("_inside", F.min(value).over(later_rows)).join(after, [group, _SLICE], "left")
+    return found.select(*df.columns, F.least("_inside", "_after").alias(name))
 
 
-def with_following_min(
-    df: DataFrame,
+def aggregate_following(
+    anchors: DataFrame,
+    anchor: str,
+    rows: DataFrame,
     group: str,
     order: str,
-    value: str,
+    value: Column,
+    merge: Callable[[str], Column],
     name: str,
-    partitions: int | None = None,
-    key_source: DataFrame | None = None,
+    slice_bits: int = SLICE_BITS,
 ) -> DataFrame:
-    """Add ``name``: the least ``value`` among the group's rows with a greater ``order``.
+    """For each row of ``anchors``, aggregate the group's ``rows`` whose ``order`` exceeds ``anchor``.
 
-    NULL values are ignored, and the result is NULL when no later row has a
-    value. Each group is split over key ranges as in ``with_next``: a window
-    inside each range slice gives the minimum of later rows in the slice, and
-    the minimum of the group's later slices comes from one row per (range,
-    group), so no group is sorted in one task and no pairs are formed.
+    ``anchors`` has distinct rows of ``group``, ``anchor`` and further keys. ``value`` is an
+    aggregate over ``rows`` and ``merge`` combines its partial results: ``F.min`` for a
+    minimum, ``F.sum`` for a count. Anchors that nothing follows are left out.
     """
-    spark = df.sparkSession
-    n = min(partitions or int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_RANGES)
-    ranged = df.withColumn(_BUCKET, _range_number(df, group, order, n, key_source))
-    later_rows = Window.partitionBy(_BUCKET, group).orderBy(order).rowsBetween(1, Window.unboundedFollowing)
-    inner = ranged.withColumn("_in_slice", F.min(value).over(later_rows))
-    slices = ranged.groupBy(_BUCKET, group).agg(F.min(value).alias("_slice_min"))
-    later_slices = Window.partitionBy(group).orderBy(_BUCKET).rowsBetween(1, Window.unboundedFollowing)
-    carried = slices.select(_BUCKET, group, F.min("_slice_min").over(later_slices).alias("_after_slice"))
-    out = inner.join(carried, [_BUCKET, group], "left")
-    return out.withColumn(name, F.least(F.col("_in_slice"), F.col("_after_slice"))).drop(
-        _BUCKET, "_in_slice", "_after_slice"
+    keys = anchors.columns
+    starts = _sliced(anchors, anchor, slice_bits)
+    sliced = _sliced(rows, order, slice_bits)
+    inside = (
+        starts.join(sliced, [group, _SLICE])
+        .filter(F.col(order) > F.col(anchor))
+        .groupBy(*keys, _SLICE)
+        .agg(value.alias(name))
     )
+    whole = sliced.groupBy(group, _SLICE).agg(value.alias(name)).withColumnRenamed(_SLICE, "_later")
+    beyond = starts.join(whole, group).filter(F.col("_later") > F.col(_SLICE))
+    both = inside.select(*keys, name).unionByName(beyond.select(*keys, name))
+    return both.groupBy(*keys).agg(merge(name).alias(name))

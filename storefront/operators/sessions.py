@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storefront.functions import TimeRange, channel_group, pct
+from storefront.functions import TimeRange, channel_group, mean_of, pct
 from storefront.operators.conversion import orders_by_session
 from storefront.operators.paths import after_first_anchor
 
@@ -139,14 +139,11 @@ def session_depth_by_channel(sessions: DataFrame, pageviews: DataFrame, rules=No
         F.sum("pageviews").alias("pv_total"),
         F.sum("micros").alias("micros_total"),
     )
-    n = F.col("sessions").cast("decimal(20,0)")
     return agg.select(
         "channel_group",
         "sessions",
-        F.round(F.try_divide(F.col("pv_total").cast("decimal(30,0)"), n), 4).cast("double").alias("avg_pageviews"),
-        F.round(
-            F.try_divide(F.col("micros_total").cast("decimal(30,0)"), n * F.lit(1000000)), 4
-        ).cast("double").alias("avg_duration_seconds"),
+        mean_of(F.col("pv_total"), F.col("sessions"), 4).alias("avg_pageviews"),
+        mean_of(F.col("micros_total"), F.col("sessions") * F.lit(1_000_000), 4).alias("avg_duration_seconds"),
     )
 
 

@@ -151,11 +151,10 @@ def new_vs_repeat_by_channel(
     )
 
 
-def channel_portfolio_trend(
-    sessions: DataFrame, window: TimeRange = TimeRange.before("2015-03-01")
-) -> DataFrame:
+def channel_portfolio_trend(sessions: DataFrame, window: TimeRange = TimeRange()) -> DataFrame:
     """Sessions per Sunday-first week, source and device type, to watch the channel mix shift.
 
+    All sessions count unless a ``window`` is given.
     Each week is labelled by its first date with data; NULL source (unpaid)
     and NULL device are groups of their own.
     """

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,16 +72,14 @@ def load_clickstream(spark: SparkSession, source_dir: str, output_dir: str) -> D
     stats = []
     for name, df in raw.items():
         cols = df.columns
-        labelled = replace_table(
-            _with_reason(name, df.distinct(), raw).select(*cols, "reason"),
-            f"{output_dir}/_staged/{name}",
-        )
+        labelled = _with_reason(name, df.distinct(), raw).select(*cols, "reason").persist(StorageLevel.DISK_ONLY)
         clean = replace_table(
             labelled.filter(F.col("reason").isNull()).select(*cols), f"{output_dir}/clean/{name}"
         )
         quarantined = replace_table(
             labelled.filter(F.col("reason").isNotNull()), f"{output_dir}/quarantine/{name}"
         )
+        labelled.unpersist()
         read, written, held = df.count(), clean.count(), quarantined.count()
         stats.append((name, read, read - written - held, held, written))
     return replace_table(spark.createDataFrame(stats, STATS_SCHEMA).coalesce(1), f"{output_dir}/_stats")
@@ -131,10 +130,10 @@ def _record_batches(spark: SparkSession, log_path: str, batches: list[tuple[str,
     entry.coalesce(1).write.mode("append").parquet(log_path)
 
 
-def pageview_months(pageviews: DataFrame) -> list[str]:
-    """The calendar months of the pageviews, in order (at most twelve per year of history)."""
-    months = pageviews.select(month_key("created_at").alias("m")).distinct()
-    return sorted(r.m for r in months.collect())
+def pageview_months(pageviews: DataFrame) -> dict[str, dt.datetime]:
+    """The calendar months of the pageviews, in order (at most twelve per year), with each one's last view."""
+    months = pageviews.groupBy(month_key("created_at").alias("m")).agg(F.max("created_at").alias("last"))
+    return {r.m: r.last for r in sorted(months.collect()) if r.m}
 
 
 def month_range(month: str) -> TimeRange:
@@ -148,8 +147,10 @@ def month_range(month: str) -> TimeRange:
     return TimeRange.half_open(f"{month}-01", f"{nxt}-01")
 
 
-def load_pageview_month(spark: SparkSession, pageviews: DataFrame, target_dir: str, month: str) -> None:
-    """Append the month's pageviews whose id the target does not hold yet, then record the month.
+def load_pageview_month(
+    spark: SparkSession, pageviews: DataFrame, target_dir: str, month: str, closed: bool = True
+) -> None:
+    """Append the month's pageviews whose id the target does not hold yet, then record the month if ``closed``.
 
     Copies of an id are equal in every column, so they share a month: the
     anti-join only needs the target's partition of that month.
@@ -159,21 +160,39 @@ def load_pageview_month(spark: SparkSession, pageviews: DataFrame, target_dir: s
     held = _ledger(spark, data, _PAGEVIEW_TARGET).filter(F.col(_MONTH) == month).select(PID)
     batch = batch.join(held, PID, "left_anti")
     batch.withColumn(_MONTH, F.lit(month)).write.mode("append").partitionBy(_MONTH).parquet(data)
-    _record_batches(spark, f"{target_dir}/_batches", [(month, -1)])
+    if closed:
+        _record_batches(spark, f"{target_dir}/_batches", [(month, -1)])
+
+
+# Pageviews may be logged up to this many days after they happened.
+LATE_DAYS = 7
 
 
 def incremental_pageview_load(
-    spark: SparkSession, pageviews: DataFrame, target_dir: str, max_batches: int | None = None
+    spark: SparkSession,
+    pageviews: DataFrame,
+    target_dir: str,
+    max_batches: int | None = None,
+    late_days: int = LATE_DAYS,
+    months: dict[str, dt.datetime] | None = None,
 ) -> list[str]:
-    """Load every month not yet recorded, in month order; stop after ``max_batches`` if given."""
+    """Load every month not yet recorded, in month order; stop after ``max_batches`` if given.
+
+    A month is recorded once the newest pageview is ``late_days`` past its end. Until
+    then each run loads what has arrived for it since. ``months`` may pass on the
+    result of ``pageview_months`` to save a scan.
+    """
+    months = pageview_months(pageviews) if months is None else months
+    newest = max(months.values(), default=None)
     done = _loaded_batches(spark, f"{target_dir}/_batches")
     loaded = []
-    for month in pageview_months(pageviews):
+    for month in months:
         if month in done:
             continue
         if max_batches is not None and len(loaded) >= max_batches:
             break
-        load_pageview_month(spark, pageviews, target_dir, month)
+        end = dt.datetime.fromisoformat(month_range(month).hi)
+        load_pageview_month(spark, pageviews, target_dir, month, newest >= end + dt.timedelta(days=late_days))
         loaded.append(month)
     return loaded
 
@@ -189,10 +208,10 @@ def incremental_pageview_load_job(spark: SparkSession, source_dir: str) -> DataF
     pageviews = read_table(spark, source_dir, "website_pageviews")
     target = output_path(spark, "incremental_pageview_load", uuid.uuid4().hex)
     months = pageview_months(pageviews)
-    incremental_pageview_load(spark, pageviews, target, max_batches=len(months) // 2)
-    incremental_pageview_load(spark, pageviews, target)
+    incremental_pageview_load(spark, pageviews, target, max_batches=len(months) // 2, months=months)
+    incremental_pageview_load(spark, pageviews, target, months=months)
     if months:
-        load_pageview_month(spark, pageviews, target, months[0])
+        load_pageview_month(spark, pageviews, target, min(months))
     return pageview_target(spark, target)
 
 
@@ -216,6 +235,7 @@ _REFUND_LEDGER = T.StructType(
         T.StructField(_MONTH_OF_ORDER, T.StringType()),
     ]
 )
+_WAITING_LEDGER = T.StructType([f for f in _REFUND_LEDGER.fields if f.name != _MONTH_OF_ORDER])
 
 
 def _days(orders: DataFrame, refunds: DataFrame) -> list[dt.date]:
@@ -260,11 +280,14 @@ def merge_order_days(
     the batch touched are recomputed from the ledgers and overwritten, so a
     rerun recomputes the same rows and changes nothing. Refunds arrive days to
     weeks after the sale, so a daily merge touches the latest month or two.
+    A refund whose order is not there yet waits in a ledger of its own until the
+    order's day is merged.
     """
     if not days:
         return
     orders_ledger = f"{target_dir}/ledger_orders"
     refunds_ledger = f"{target_dir}/ledger_refunds"
+    waiting_ledger = f"{target_dir}/ledger_waiting"
     table = f"{target_dir}/orders"
     lo, hi = min(days), max(days) + dt.timedelta(days=1)
     in_range = (F.col("created_at") >= F.lit(lo).cast("timestamp_ntz")) & (
@@ -287,20 +310,28 @@ def merge_order_days(
         "refund_amount_usd",
         F.to_date("created_at").alias("refund_date"),
     )
-    matched = _broadcast_if_few(range_refunds, MAX_BROADCAST_REFUNDS).join(known, "order_id", "inner")
+    found = _broadcast_if_few(range_refunds, MAX_BROADCAST_REFUNDS).join(known, "order_id", "inner")
+    waiting = _ledger(spark, waiting_ledger, _WAITING_LEDGER)
+    # Waiting refunds whose order came in this range, read from the source so that a rerun finds them again.
+    range_orders = orders.filter(in_range).select("order_id", month_key("created_at").alias(_MONTH_OF_ORDER)).distinct()
+    now_known = waiting.join(range_refunds.select("order_item_refund_id"), "order_item_refund_id", "left_anti").join(
+        range_orders, "order_id"
+    )
+    matched = found.unionByName(now_known)
     # The order months of the range's refunds (at most one per month of history).
     # A refund id already held has the same order, hence the same month, so
     # the check for held ids reads only those ledger partitions. The months
     # come from the source, so a rerun after a crash finds them again.
     refund_months = sorted(r[0] for r in matched.select(_MONTH_OF_ORDER).distinct().collect())
-    refund_in_range = (F.col("refund_date") >= F.lit(lo)) & (F.col("refund_date") < F.lit(hi))
-    held = _ledger(spark, refunds_ledger, _REFUND_LEDGER).filter(
-        F.col(_MONTH_OF_ORDER).isin(*refund_months) & refund_in_range
-    )
+    held = _ledger(spark, refunds_ledger, _REFUND_LEDGER).filter(F.col(_MONTH_OF_ORDER).isin(*refund_months))
     new_refunds = matched.join(
         held.select("order_item_refund_id"), "order_item_refund_id", "left_anti"
     ).select(*[f.name for f in _REFUND_LEDGER.fields])
     new_refunds.write.mode("append").partitionBy(_MONTH_OF_ORDER).parquet(refunds_ledger)
+    early = range_refunds.join(found.select("order_item_refund_id"), "order_item_refund_id", "left_anti").join(
+        waiting.select("order_item_refund_id"), "order_item_refund_id", "left_anti"
+    )
+    early.select(*_WAITING_LEDGER.names).write.mode("append").parquet(waiting_ledger)
 
     # Order months whose rows change: the range's own months (new orders) and
     # the months of the orders its refunds belong to.

@@ -1,9 +1,9 @@
 """End-to-end studies: run a family of reports, write each as a table, then a manifest.
 
 A study writes each report's rows as a Parquet table named after the report
-under ``output_dir``, replacing any earlier run, and writes the manifest
-(report name and rows written) last, so a manifest present means every table
-it lists is complete. Row counts are read from the written tables.
+under ``output_dir``, replacing any earlier run. The manifest (report name and
+rows written) is emptied first and written last, so every table that it lists is
+complete. Row counts are read from the written tables.
 """
 
 from __future__ import annotations
@@ -58,6 +58,8 @@ def run_study(
     spark: SparkSession, source_dir: str, output_dir: str, study: dict[str, Report]
 ) -> DataFrame:
     """Write every report of ``study`` under ``output_dir``, then the manifest; return the manifest."""
+    # An earlier manifest must not vouch for tables that are being replaced.
+    replace_table(spark.createDataFrame([], MANIFEST_SCHEMA), f"{output_dir}/_manifest")
     counts = []
     for name, report in study.items():
         written = replace_table(report(spark, source_dir), f"{output_dir}/{name}")

@@ -7,7 +7,7 @@ fails loudly instead of producing plausible but wrong numbers.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -77,15 +77,25 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return check_schema(spark.read.parquet(table_path(source_dir, name)), name)
 
 
+def read_catalog_table(spark: SparkSession, schema: str, name: str) -> DataFrame:
+    """Read export ``name`` from a schema of Spark's catalog and verify its columns and types."""
+    return check_schema(spark.table(f"{schema}.{name}"), name)
+
+
 class Clickstream:
-    """The six exports of one source folder, each read on first use."""
+    """The six exports of one source folder, each read on first use.
+
+    ``Clickstream.from_catalog(spark, schema)`` reads catalog tables of the same names instead.
+    """
 
     def __init__(self, spark: SparkSession, source_dir: str):
-        self.spark = spark
-        self.source_dir = source_dir
+        self.table = partial(read_table, spark, source_dir)
 
-    def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.source_dir, name)
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, schema: str) -> Clickstream:
+        exports = cls(spark, "")
+        exports.table = partial(read_catalog_table, spark, schema)
+        return exports
 
     @cached_property
     def sessions(self) -> DataFrame:

@@ -386,3 +386,89 @@ def test_bid_change_splits_at_the_cutover_and_counts_each_order(spark):
         ("B. Post_Bid_Change", "desktop"): (1, 2, Decimal("80.00"), 80.0),
         ("B. Post_Bid_Change", "mobile"): (1, 0, None, None),
     }
+
+
+def test_means_are_rounded_once(spark):
+    from storefront.functions import mean_of
+    from pyspark.sql import functions as F
+
+    # 5 / 100001 lies just below half of the last place; 1 / 8 and -1 / 8 are ties at two places.
+    cases = [(5, 100001, 0.0), (1, 20000, 0.0001), (-1, 20000, -0.0001), (7, 3, 2.3333), (4, 0, None), (None, 3, None)]
+    df = spark.createDataFrame([(t, n) for t, n, _ in cases], "t BIGINT, n BIGINT").coalesce(1)
+    assert [r[0] for r in df.select(mean_of(F.col("t"), F.col("n"), 4)).collect()] == [want for *_, want in cases]
+    assert spark.range(1).select(mean_of(F.lit(-1), F.lit(8), 2)).first()[0] == -0.13
+
+
+def test_portfolio_trend_has_no_end(spark):
+    s = frame(spark, "website_sessions", [session(1, T(2016, 5, 2)), session(2, T(2016, 5, 3), device=None)])
+    got = {(r["year"], r["week_start"], r["device_type"]): r["sessions"] for r in rows(traffic.channel_portfolio_trend(s))}
+    assert got == {(2016, dt.date(2016, 5, 2), "desktop"): 1, (2016, dt.date(2016, 5, 3), None): 1}
+
+
+def test_product_views_pair_with_every_later_row(spark):
+    products = frame(spark, "products", PRODUCTS)
+    p = frame(spark, "website_pageviews", [
+        pv(1, 1, "/cart"), pv(2, 1, "/p-one"), pv(2, 1, "/p-one"), pv(3, 1, "/cart", T(2014, 1, 1)), pv(4, 1, "/billing"),
+        pv(5, 2, "/p-two"), pv(6, 3, "/p-one", T(2013, 1, 6)), pv(7, 3, "/cart"),
+    ])
+    got = sorted(tuple(r) for r in paths.product_view_followups(p, products).collect())
+    # The two copies of view 2 each meet ids 3 and 4; view 5 has no follower; view 6 is on the open bound.
+    assert got == sorted([(1, "/p-one", 1, 0, 0, 0), (1, "/p-one", 0, 0, 0, 0)] * 2 + [(2, "/p-two", 0, 0, 0, 0)])
+
+
+def test_next_id_follows_the_first_listing_view_of_each_period(spark):
+    p = frame(spark, "website_pageviews", [
+        pv(1, 1, "/products", T(2012, 11, 1)), pv(1, 1, "/products", T(2012, 11, 1)), pv(9, 1, "/cart", T(2012, 10, 1)),
+        pv(5, 1, "/products", T(2013, 1, 6)), pv(2**21, 2, None, T(2013, 5, 1)), pv(4, 2, "/products", T(2013, 2, 1)),
+        pv(8, 3, "/products", T(2013, 2, 1)), pv(7, 3, "/cart"),
+    ])
+    got = {(r["time_period"], r["website_session_id"]): r["min_next_pageview_id"] for r in rows(paths.next_pageview_id(p))}
+    pre, post = paths.PATHING_PERIODS
+    assert got == {(pre, 1): 5, (post, 1): 9, (post, 2): 2**21, (post, 3): None}
+
+
+def test_cart_views_clicks_and_orders(spark):
+    before, after = T(2013, 9, 1), T(2013, 9, 25)
+    p = frame(spark, "website_pageviews", [
+        pv(1, 7, "/cart", before), pv(2, 7, "/cart", after), pv(3, 8, "/cart", after), pv(4, 9, "/Cart", after),
+        pv(5, 9, "/shipping", after), pv(6, 5, "/cart", before), pv(2**22, 5, "/billing", T(2014, 1, 1)),
+    ])
+    o = frame(spark, "web_orders", [order(20, 8, "50.00", items=2, at=T(2012, 6, 1))])
+    pre, post = paths.CROSS_SELL_PERIODS
+    # Session 7 goes on from its first cart view only, session 8 from none; "/Cart" is another page.
+    assert sorted(map(tuple, paths.cart_clickthroughs(p).collect())) == [(pre, 5, 2**22), (pre, 7, 2)]
+    assert list(map(tuple, paths.cart_orders(p, o).collect())) == [(post, 8, 20, 2, Decimal("50.00"))]
+    detail = [tuple(r) for r in paths.cross_sell_detail(p, o).collect()]
+    assert detail == [
+        (pre, 5, 1, 0, None, None), (pre, 7, 1, 0, None, None), (post, 7, 1, 0, None, None),
+        (post, 8, 0, 1, 2, Decimal("50.00")),
+    ]
+
+
+def test_new_and_repeat_sessions_by_source_and_channel(spark):
+    day = T(2014, 2, 1)
+    s = frame(spark, "website_sessions", [
+        session(1, day), session(2, day, repeat=1, source=None, campaign=None), session(3, day, repeat=1),
+        session(4, day, repeat=1, source=None, campaign=None), session(5, T(2013, 12, 31)), session(6, T(2014, 11, 5)),
+    ])
+    by_source = [(r["utm_source"], r["new_sessions"], r["repeat_sessions"]) for r in rows(traffic.new_vs_repeat_by_source(s))]
+    assert by_source == [(None, 0, 2), ("findit", 1, 1)]
+    by_channel = [tuple(r) for r in traffic.new_vs_repeat_by_channel(s).collect()]
+    assert by_channel == [("direct_type_in", 0, 2), ("paid_nonbrand", 1, 1)]
+
+
+def test_cohort_sessions_without_repeats_keep_a_row(spark):
+    s = frame(spark, "website_sessions", [
+        session(5, T(2014, 3, 1)), session(4, T(2014, 3, 2), repeat=1), session(6, T(2014, 11, 3), repeat=1),
+    ])
+    assert [tuple(r) for r in retention.repeat_session_pairs(s).collect()] == [(1, 5, T(2014, 3, 1), None, None)]
+    assert [tuple(r) for r in retention.user_repeat_counts(s).collect()] == [(1, 1, 0)]
+
+
+def test_weekly_devices_start_at_the_first_date_with_data(spark):
+    s = frame(spark, "website_sessions", [
+        session(1, T(2012, 4, 17), device="mobile"), session(2, T(2012, 4, 21)), session(3, T(2012, 4, 22), device="tablet"),
+        session(4, T(2012, 4, 23), source="Findit"),
+    ])
+    got = sorted(tuple(r) for r in traffic.weekly_device_trend(s).collect())
+    assert got == [(dt.date(2012, 4, 17), 1, 1, 2), (dt.date(2012, 4, 22), 0, 0, 1)]

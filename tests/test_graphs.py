@@ -35,7 +35,7 @@ def _sessions_in_order(pageviews):
 
 def test_with_next_equals_window_lead(spark, odd):
     pv = odd.pageviews.dropDuplicates(["website_pageview_id"])
-    got = sequences.with_next(pv, "website_session_id", "website_pageview_id", ["pageview_url"], 5)
+    got = sequences.with_next(pv, "website_session_id", "website_pageview_id", ["pageview_url"], slice_bits=5)
     w = Window.partitionBy("website_session_id").orderBy("website_pageview_id")
     want = pv.select(
         "*",
@@ -147,13 +147,13 @@ def test_markov_attribution_matches_brute_force(odd):
         )
 
 
-@pytest.mark.parametrize("ranges", [1, 2, 7, 64])
-def test_with_next_any_range_count(spark, odd, ranges):
+@pytest.mark.parametrize("slice_bits", [0, 2, 7, 20])
+def test_with_next_any_slice_length(spark, odd, slice_bits):
     pv = odd.pageviews.dropDuplicates(["website_pageview_id"]).select(
         "website_session_id", "website_pageview_id", "created_at"
     )
-    got = sequences.with_next(pv, "website_session_id", "website_pageview_id", ["created_at"], ranges,
-                              key_source=odd.pageviews)
+    got = sequences.with_next(pv, "website_session_id", "website_pageview_id", ["created_at"],
+                              slice_bits=slice_bits)
     w = Window.partitionBy("website_session_id").orderBy("website_pageview_id")
     want = pv.select("*", F.lead("website_pageview_id").over(w).alias("next_website_pageview_id"),
                      F.lead("created_at").over(w).alias("next_created_at"))
@@ -165,22 +165,19 @@ def test_with_next_splits_a_hot_group_correctly(spark):
     # Made-up rows: group 0 holds most of them, as a monitoring visitor would.
     rows = [(0, i * 3, f"v{i}") for i in range(3000)] + [(g, i, f"w{g}{i}") for g in range(1, 40) for i in range(5)]
     df = spark.createDataFrame(rows, "g BIGINT, o BIGINT, v STRING")
-    got = sequences.with_next(df, "g", "o", ["v"], partitions=16)
-    ranges = sequences._range_number(df, "g", "o", 16)
-    hot_ranges = df.filter("g = 0").select(ranges.alias("r")).distinct().count()
-    assert hot_ranges > 8
+    got = sequences.with_next(df, "g", "o", ["v"], slice_bits=8)
     w = Window.partitionBy("g").orderBy("o")
     want = df.select("*", F.lead("o").over(w).alias("next_o"), F.lead("v").over(w).alias("next_v"))
     assert Counter(map(tuple, got.select(*want.columns).collect())) == Counter(map(tuple, want.collect()))
 
 
-@pytest.mark.parametrize("ranges", [1, 5, 32])
-def test_following_min_equals_brute_force(spark, ranges):
+@pytest.mark.parametrize("slice_bits", [0, 4, 20])
+def test_following_min_equals_brute_force(spark, slice_bits):
     # Made-up rows: group 0 is hot; values are sometimes NULL.
     rows = [(0, i, None if i % 7 == 0 else (i * 37) % 101) for i in range(2000)]
     rows += [(g, i, None if (g + i) % 3 == 0 else (g * 13 + i * 5) % 17) for g in range(1, 30) for i in range(6)]
     df = spark.createDataFrame(rows, "g BIGINT, o BIGINT, v BIGINT")
-    got = {(r.g, r.o): r.m for r in sequences.with_following_min(df, "g", "o", "v", "m", ranges).collect()}
+    got = {(r.g, r.o): r.m for r in sequences.with_following_min(df, "g", "o", "v", "m", slice_bits).collect()}
     by_group = {}
     for g, o, v in rows:
         by_group.setdefault(g, []).append((o, v))
@@ -189,3 +186,28 @@ def test_following_min_equals_brute_force(spark, ranges):
         for i, (o, _) in enumerate(items):
             later = [v for _, v in items[i + 1:] if v is not None]
             assert got[(g, o)] == (min(later) if later else None)
+
+
+@pytest.mark.parametrize("slice_bits", [3, 20])
+def test_following_rows_of_a_hot_group_meet_slice_by_slice(spark, slice_bits):
+    # Made-up rows: one session holds most of them.
+    rows = [(0, i) for i in range(4000)] + [(g, 4000 + g * 3 + i) for g in range(1, 30) for i in range(3)]
+    anchors = [(0, 0), (0, 1777), (0, 3999), *[(g, 4000 + g * 3) for g in range(1, 20)], (99, 1)]
+    df = spark.createDataFrame(rows, "g BIGINT, o BIGINT").repartition(8)
+    starts = spark.createDataFrame(anchors, "g BIGINT, a BIGINT")
+
+    def following(value, merge):
+        got = sequences.aggregate_following(starts, "a", df, "g", "o", value, merge, "found", slice_bits)
+        return {(r.g, r.a): r.found for r in got.collect()}
+
+    later = {(g, a): [o for h, o in rows if h == g and o > a] for g, a in anchors}
+    assert following(F.count(F.lit(1)), F.sum) == {k: len(v) for k, v in later.items() if v}
+    assert following(F.min("o"), F.min) == {k: min(v) for k, v in later.items() if v}
+    tasks = sequences._sliced(df, "o", slice_bits).repartition(16, "g", "_slice").filter("g = 0")
+    spread = tasks.select(F.spark_partition_id()).distinct().count()
+    assert spread > 8 if slice_bits == 3 else spread == 1
+
+
+def test_too_few_rounds_fail(odd):
+    with pytest.raises(RuntimeError, match="no convergence within 2 rounds"):
+        graphs.page_transition_pagerank(odd.pageviews, max_rounds=2)
