@@ -37,7 +37,7 @@ _MEMORY_WORDS = 1_000_000
 
 @dataclass
 class WordEvidence:
-    """log P(word | toxic) - log P(word | ordinary), remembered for words met before.
+    """log P(word | toxic) - log P(word | ordinary), remembered for words and byte strings met before.
 
     ``beginnings`` maps the beginning of words to how often toxic and ordinary text has
     it, and in how many ways each continues it; ``continuations`` maps short byte strings
@@ -48,6 +48,7 @@ class WordEvidence:
     continuations: dict[bytes, int]
     followers: dict[bytes, tuple[int, int]] = field(default_factory=dict)
     known: dict[bytes, float] = field(default_factory=dict)
+    shares: dict[bytes, float] = field(default_factory=dict)
 
     @classmethod
     def learn(cls, words: list[bytes], toxic: list[int], ordinary: list[int]) -> WordEvidence:
@@ -76,14 +77,21 @@ class WordEvidence:
             followers[part[:-1]] = (total + n, kinds + 1)
         return cls(beginnings, dict(continuations), followers)
 
-    def _shared(self, context: bytes, byte: bytes) -> float:
-        p = 1 / 256
+    def _shared(self, part: bytes) -> float:
+        """The shared chance of the last byte of ``part`` after the others."""
+        p = self.shares.get(part)
+        if p is not None:
+            return p
+        context, byte, p = part[:-1], part[-1:], 1 / 256
         for start in range(len(context), -1, -1):
             total, kinds = self.followers.get(context[start:], (0, 0))
             if not total:
                 break
             seen = self.continuations.get(context[start:] + byte, 0)
             p = (max(seen - DISCOUNT, 0) + DISCOUNT * kinds * p) / total
+        if len(self.shares) >= _MEMORY_WORDS:
+            self.shares.clear()
+        self.shares[part] = p
         return p
 
     def of(self, word: bytes) -> float:
@@ -91,13 +99,14 @@ class WordEvidence:
         if evidence is not None:
             return evidence
         whole, evidence = b"\n" + word + b" ", 0.0
+        before = self.beginnings.get(whole[:1])
         for end in range(1, min(len(whole), DEPTH + 1)):
-            before = self.beginnings.get(whole[:end])
             if before is None:
                 break
             t, ways_t, o, ways_o = before
-            next_t, _, next_o, _ = self.beginnings.get(whole[: end + 1], (0, 0, 0, 0))
-            p = self._shared(whole[max(0, end - BACKOFF) : end], whole[end : end + 1])
+            before = self.beginnings.get(whole[: end + 1])
+            next_t, _, next_o, _ = before or (0, 0, 0, 0)
+            p = self._shared(whole[max(0, end - BACKOFF) : end + 1])
             p_t = (max(next_t - DISCOUNT, 0) + DISCOUNT * ways_t * p) / t if t else p
             p_o = (max(next_o - DISCOUNT, 0) + DISCOUNT * ways_o * p) / o if o else p
             evidence += math.log(p_t / p_o)
@@ -108,7 +117,8 @@ class WordEvidence:
 
     def features(self, text: bytes) -> list[float]:
         """The most toxic passage, the strong evidence per word and in all, and the length."""
-        own = np.array([self.of(word) for word in words_of(text)] or [0.0])
+        known = self.known
+        own = np.array([known[word] if word in known else self.of(word) for word in words_of(text)] or [0.0])
         sums = np.concatenate([[0.0], np.cumsum(own)])
         span = min(len(own), PASSAGE_WORDS)
         strong = np.maximum(own - 2, 0)
