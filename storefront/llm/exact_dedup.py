@@ -142,9 +142,11 @@ def _classes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
     here = rows.mapInArrow(_merge_in_trie, _PARTIAL)
     dealt = here.repartition(shuffle_parts(docs.sparkSession), F.octet_length("text"), F.xxhash64("text"))
+    # The length is a key besides the digest so that joins on the digest alone exchange these rows
+    # anew: only then can Spark split the members of a text with very many copies.
     return (
         dealt.mapInArrow(_merge_in_trie, _PARTIAL)
-        .groupBy(F.sha2("text", 256).alias("digest"))
+        .groupBy(F.sha2("text", 256).alias("digest"), F.octet_length("text").alias("n_bytes"))
         .agg(F.min("smallest").alias("smallest"), F.max("largest").alias("largest"), F.sum("n").alias("n"))
     )
 
