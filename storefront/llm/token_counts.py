@@ -113,9 +113,11 @@ def count_tokens(
     )
     misses.select(F.lit(version).alias("tokenizer"), "digest", "n_tokens").write.mode("append").parquet(cache_path)
 
+    # Grouped by both keys, the counts are exchanged anew for the join on the digest: only then
+    # can Spark split the members of a text with very many copies.
     counts = (
         _read_cache(spark, cache_path).filter(F.col("tokenizer") == version)
-        .groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
+        .groupBy("tokenizer", "digest").agg(F.max("n_tokens").alias("n_tokens"))
     )
     members = docs.select(
         F.col(id_col).alias("id"),
