@@ -12,14 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storefront.operators import (
     approximate,
+    cohorts,
     conversion,
     graphs,
     models,
     paths,
     quality,
+    reconciliation,
     retention,
     sales,
     sessions,
+    tags,
     traffic,
 )
 from storefront.plans.storage import output_path, replace_table
@@ -346,3 +349,17 @@ def page_exit_rates(spark: SparkSession, source_dir: str) -> DataFrame:
 def bid_change_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     c = _cs(spark, source_dir)
     return conversion.bid_change_impact(c.sessions, c.orders)
+
+
+def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = _cs(spark, source_dir)
+    return reconciliation.revenue_reconciliation(c.orders, c.items, c.refunds)
+
+
+def visitor_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = _cs(spark, source_dir)
+    return cohorts.visitor_cohort_retention(c.sessions, c.orders)
+
+
+def normalized_session_tags(spark: SparkSession, source_dir: str) -> DataFrame:
+    return tags.normalized_session_tags(_cs(spark, source_dir).sessions)

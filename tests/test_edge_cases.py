@@ -11,7 +11,7 @@ from decimal import Decimal
 import pytest
 
 from storefront.functions import TimeRange
-from storefront.operators import conversion, paths, retention, sales, sessions, traffic
+from storefront.operators import conversion, paths, reconciliation, retention, sales, sessions, tags, traffic
 from storefront.sources import TABLE_SCHEMAS
 
 T = dt.datetime
@@ -472,3 +472,35 @@ def test_weekly_devices_start_at_the_first_date_with_data(spark):
     ])
     got = sorted(tuple(r) for r in traffic.weekly_device_trend(s).collect())
     assert got == [(dt.date(2012, 4, 17), 1, 1, 2), (dt.date(2012, 4, 22), 0, 0, 1)]
+
+
+def test_reconciliation_lists_only_orders_that_disagree(spark):
+    at = T(2013, 1, 1)
+    orders = frame(spark, "web_orders", [order(1, 1, "50.00"), order(2, 1, "50.00"), order(3, 1, "50.00", items=2)])
+    items = frame(spark, "order_items", [
+        (i, at, oid, 1, 1, Decimal("50.00"), Decimal("10.00")) for i, oid in ((11, 1), (12, 2), (13, 3), (14, 4))
+    ])
+    # Order 1 is refunded in full; order 2 twice in part and beyond its price; order 5 is known from a refund only.
+    refunds = frame(spark, "order_item_refunds", [
+        (21, at, 11, 1, Decimal("50.00")), (22, at, 12, 2, Decimal("30.00")),
+        (23, at, 12, 2, Decimal("30.00")), (24, at, 99, 5, Decimal("7.00")),
+    ])
+    got = {
+        r["order_id"]: (r["order_missing"], r["items_differ"], r["over_refunded_usd"])
+        for r in rows(reconciliation.revenue_reconciliation(orders, items, refunds))
+    }
+    none = Decimal("0.00")
+    assert got == {
+        2: (False, False, Decimal("10.00")), 3: (False, True, none), 4: (True, False, none),
+        5: (True, False, Decimal("7.00")),
+    }
+
+
+def test_tag_spelling_does_not_change_the_channel(spark):
+    s = frame(spark, "website_sessions", [
+        session(1, T(2013, 1, 1), source=" ChatterBox ", campaign="Pilot"),
+        session(2, T(2013, 1, 1), source=" ", campaign=None, referer="HTTPS://WWW.Findit.example:443/?q=a"),
+        session(3, T(2013, 1, 1), source=None, campaign="", referer="  "),
+    ])
+    got = [(r["channel_group"], r["referer_host"]) for r in rows(tags.normalized_session_tags(s))]
+    assert got == [("paid_social", None), ("organic_search", "www.findit.example"), ("direct_type_in", None)]
