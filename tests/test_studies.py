@@ -23,9 +23,13 @@ def test_study_rerun_replaces_tables(spark, scratch_dir):
     assert dict(first)["source_conversion"] == 1
 
 
-def test_every_study_lists_its_reports(spark, scratch_dir):
+def test_every_study_writes_its_reports(spark, scratch_dir):
     folder = data_dir("sf0.001")
     for study, size in ((studies.SEASONALITY_REPORTS, 3), (studies.PRODUCT_REPORTS, 9), (studies.USER_REPORTS, 5)):
         manifest = studies.run_study(spark, folder, f"{scratch_dir}/{size}", study).collect()
         assert len(manifest) == size
         assert {r.report for r in manifest} == set(study)
+        for name, rows in manifest:
+            written = spark.read.parquet(f"{scratch_dir}/{size}/{name}")
+            assert written.count() == rows
+            assert Counter(map(tuple, written.collect())) == Counter(map(tuple, study[name](spark, folder).collect()))
