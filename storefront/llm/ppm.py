@@ -12,9 +12,11 @@ Below an escape, what the longer match has ruled out is excluded (but for step 1
 which rules out a single token).
 
 Steps 2 and 3 do not depend on the document. So the trie is counted over the table of
-distinct tokens, each distinct token is valued once, and a document adds up its
-tokens' values. The values of the most frequent tokens travel to every task; those of
-all other tokens are joined.
+distinct tokens, each new token is spelt once, and a document adds up its tokens'
+values. The whole trie is kept, however large it grows: it is dealt out by the last
+bytes of its contexts, and each predicted byte goes to the task that has its contexts.
+The values of the most frequent tokens travel to every task; those of all other
+tokens are joined.
 """
 
 from __future__ import annotations
@@ -29,15 +31,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storefront.llm.arrow_text import ids_and_bytes, joined_bytes, stored, text_bytes_of, text_slices
+from storefront.llm.arrow_text import ids_and_bytes, joined_bytes, shuffle_parts, stored, text_bytes_of, text_slices
 
 # Bytes of context. With the predicted byte and a length mark, a trie node fits a 64-bit integer.
 ORDER = 6
-# Nodes of the trie, and tokens whose values travel to every task: the most frequent ones.
-TRIE_NODES = 2_000_000
+# Trie nodes of up to this many bytes go to every task: at most 256 + 256 ** 2 + 256 ** 3 of them.
+SHARED_BYTES = 3
+# Tokens whose values travel to every task: the most frequent ones of up to 64 bytes.
 SHARED_TOKENS = 400_000
+# A known token is excluded from spelling if it makes up at least this share of all tokens.
+EXCLUDED_SHARE = 1e-6
 END = b"\n"
 _COUNTER_TOKENS = 1_000_000
+_COUNTER_NODES = 8_000_000
 
 # A document's sums over shared tokens, or one other token of it with the times it occurs.
 _PART = pa.schema(
@@ -48,45 +54,46 @@ _PART = pa.schema(
 )
 
 
-def _grams(tokens: pa.Array, lengths: range) -> tuple[list[np.ndarray], np.ndarray]:
-    """For each length, the packed bytes that end at each predicted byte (0 if the token starts later).
+def _grams(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each predicted byte with the bytes before it, packed, and the number of predicted bytes per token.
 
-    Also returns the number of predicted bytes of each token. A word is preceded and
-    closed by a blank; the end token is a single byte.
+    A word is preceded and closed by a blank; the end token is a single byte.
     """
     data, ends = joined_bytes(tokens)
     sizes = np.diff(ends)
     is_end = (sizes == 1) & (data[np.minimum(ends[:-1], max(0, len(data) - 1))] == END[0]) if len(data) else sizes < 0
     coded = sizes + np.where(is_end, 1, 2)
     first = np.concatenate([[0], np.cumsum(coded)])
-    flat = np.full(first[-1], 32, dtype=np.uint64)
+    flat = np.full(first[-1], 32, dtype=np.int64)
     flat[np.arange(len(data)) + np.repeat(first[:-1] + 1 - ends[:-1], sizes)] = data
     place = np.arange(len(flat)) - np.repeat(first[:-1], coded)
     predicted = np.flatnonzero(place)
-    packed, out = np.zeros(len(predicted), dtype=np.uint64), {}
-    for back in range(max(lengths)):
-        at = predicted - back
-        packed = packed | np.where(place[predicted] >= back, flat[at], 0) << np.uint64(8 * back)
-        known = place[predicted] >= back
-        out[back + 1] = np.where(known, packed | np.uint64(back + 1) << np.uint64(56), 0).astype(np.int64)
-    return [out[n] for n in lengths], coded - 1
+    packed = np.zeros(len(predicted), dtype=np.int64)
+    for back in range(ORDER + 1):
+        packed |= np.where(place[predicted] >= back, flat[predicted - back], 0) << 8 * back
+    return packed | np.minimum(place[predicted] + 1, ORDER + 1) << 56, coded - 1
+
+
+def _last_bytes(grams: np.ndarray, length: int) -> np.ndarray:
+    """The grams cut to their last ``length`` bytes; none may be shorter."""
+    return grams & ((1 << 8 * length) - 1) | length << 56
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up how often each node of the trie occurs in tokens with counts."""
     keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
     for part in text_slices(batches, "token", 1 << 20):
-        grams, coded = _grams(part.column("token"), range(1, ORDER + 2))
-        weights = np.tile(np.repeat(part.column("n").to_numpy(), coded), len(grams))
-        flat = np.concatenate(grams)
-        all_keys = np.concatenate([keys, flat[flat != 0]])
-        all_counts = np.concatenate([counts, weights[flat != 0]])
-        order = np.argsort(all_keys)
-        all_keys = all_keys[order]
-        starts = np.flatnonzero(np.r_[True, all_keys[1:] != all_keys[:-1]]) if len(order) else np.zeros(0, int)
-        keys = all_keys[starts]
-        counts = np.add.reduceat(all_counts[order], starts) if len(order) else counts
-        if len(keys) > 4 * TRIE_NODES:
+        grams, coded = _grams(part.column("token"))
+        weights = np.repeat(part.column("n").to_numpy(), coded)
+        all_keys, all_counts = [keys], [counts]
+        for length in range(1, ORDER + 2):
+            there = grams >> 56 >= length
+            all_keys.append(_last_bytes(grams[there], length))
+            all_counts.append(weights[there])
+        keys, inverse = np.unique(np.concatenate(all_keys), return_inverse=True)
+        counts = np.zeros(len(keys), np.int64)
+        np.add.at(counts, inverse, np.concatenate(all_counts))
+        if len(keys) > _COUNTER_NODES:
             yield pa.record_batch([pa.array(keys), pa.array(counts)], names=["gram", "n"])
             keys, counts = keys[:0], counts[:0]
     yield pa.record_batch([pa.array(keys), pa.array(counts)], names=["gram", "n"])
@@ -134,23 +141,21 @@ class ByteTrie:
         at = np.minimum(np.searchsorted(sorted_keys, keys), max(0, len(sorted_keys) - 1))
         return at, (sorted_keys[at] == keys if len(sorted_keys) else np.zeros(len(keys), bool))
 
-    def log10_tokens(self, tokens: pa.Array) -> np.ndarray:
-        """log10 probability of each token."""
-        grams, coded = _grams(tokens, range(1, ORDER + 2))
-        out = np.zeros(len(grams[0]))
+    def log10_bytes(self, grams: np.ndarray) -> np.ndarray:
+        """log10 probability of the last byte of each gram after the others."""
+        out = np.zeros(len(grams))
         left = np.arange(len(out))
         # What the longer context has ruled out: its bytes' counts here, and how many bytes.
         ruled, kinds = np.zeros(len(out)), np.zeros(len(out))
         for length in range(ORDER + 1, 0, -1):
-            own = grams[length - 1][left]
-            there = np.flatnonzero(own)
-            context = (own[there] & ((1 << 56) - 1)) >> 8 | np.int64(length - 1) << 56
-            at, known = self._find(self.contexts, context)
-            there, at = there[known], at[known]
+            there = np.flatnonzero(grams[left] >> 56 >= length)
+            own = _last_bytes(grams[left[there]], length)
+            at, known = self._find(self.contexts, (own & ((1 << 56) - 1)) >> 8 | (length - 1) << 56)
+            there, at, own = there[known], at[known], own[known]
             rows = left[there]
             total = self.totals[at] - ruled[rows]
             fresh = self.kinds[at] - kinds[rows]
-            node, seen = self._find(self.grams, own[there])
+            node, seen = self._find(self.grams, own)
             usable = fresh > 0
             hit = seen & usable
             out[rows[hit]] += np.log10((self.counts[node[hit]] - 0.5) / total[hit])
@@ -160,7 +165,50 @@ class ByteTrie:
             left = np.delete(left, there[hit])
         # Below the empty context, all bytes that never occurred are equally likely.
         out[left] -= np.log10(np.maximum(256 - kinds[left], 1))
-        return np.add.reduceat(out, np.r_[0, np.cumsum(coded)[:-1]]) if len(coded) else np.zeros(0)
+        return out
+
+
+def spell(tokens: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The log10 probability of tokens by the trie: ``number`` and ``spelt``.
+
+    ``tokens`` has ``number`` (unique) and ``token``, ``nodes`` has ``gram`` and ``n``. All
+    contexts of a predicted byte that are longer than the shared ones end alike, so nodes
+    and predictions are dealt out by these last bytes of the context.
+    """
+    short = nodes.filter(F.shiftright("gram", 56) <= SHARED_BYTES).toArrow()
+    shared = tokens.sparkSession.sparkContext.broadcast((short["gram"].to_numpy(), short["n"].to_numpy()))
+
+    def predictions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "token", 1 << 20):
+            grams, coded = _grams(part.column("token"))
+            numbers = np.repeat(part.column("number").to_numpy(), coded)
+            yield pa.record_batch([pa.array(numbers), pa.array(grams)], names=["number", "gram"])
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, trie = [shared.value], None
+        for batch in batches:
+            numbers, grams, n = (column.to_numpy() for column in batch.columns)
+            asked = n == 0
+            if not asked.all():
+                own.append((grams[~asked], n[~asked]))
+            if asked.any():
+                trie = trie or ByteTrie.build(*(np.concatenate(side) for side in zip(*own)))
+                values = trie.log10_bytes(grams[asked])
+                yield pa.record_batch([pa.array(numbers[asked]), pa.array(values)], names=["number", "spelt"])
+
+    asked = tokens.select("number", "token").mapInArrow(predictions, "number long, gram long")
+    long_nodes = nodes.filter(F.shiftright("gram", 56) > SHARED_BYTES)
+    context = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << 8 * SHARED_BYTES) - 1))
+    # Every task can look up the short ones, so they are spread by their tokens.
+    dealt_by = F.when(F.shiftright("gram", 56) > SHARED_BYTES, context).otherwise(F.col("number"))
+    return (
+        long_nodes.select(F.lit(0).cast("long").alias("number"), "gram", "n")
+        .union(asked.select("number", "gram", F.lit(0).cast("long")))
+        .repartition(shuffle_parts(tokens.sparkSession), dealt_by)
+        .sortWithinPartitions(F.col("n") == 0)
+        .mapInArrow(look_up, "number long, spelt double")
+        .groupBy("number").agg(F.sum("spelt").alias("spelt"))
+    )
 
 
 def _tokens(text: bytes) -> list[bytes]:
@@ -222,29 +270,28 @@ def score_documents(docs: DataFrame, learnt: Column, id_col: str = "doc_id", tex
     nothing to learn from, all bytes are equally likely.
     """
     spark = docs.sparkSession
-    counted = stored(_token_table(docs, learnt, text_col), "tokens")
-    train_tokens, types = counted.filter("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    grams = stored(
-        counted.filter("n > 0").mapInArrow(_count_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")),
+    counted = stored(
+        _token_table(docs, learnt, text_col).withColumn("number", F.monotonically_increasing_id()), "tokens"
+    )
+    known = counted.filter("n > 0")
+    train_tokens, types = known.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    nodes = stored(
+        known.select("token", "n").mapInArrow(_count_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")),
         "contexts",
     )
-    nodes = _most_frequent(grams, TRIE_NODES).toArrow()
-    trie = spark.sparkContext.broadcast(ByteTrie.build(nodes["gram"].to_numpy(), nodes["n"].to_numpy()))
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "token", 1 << 20):
-            scores = pa.array(trie.value.log10_tokens(part.column("token")))
-            yield pa.record_batch([*part.columns, scores], names=["token", "n", "bytes_score"])
-
-    spelt = stored(counted.mapInArrow(spell, "token binary, n long, bytes_score double"), "token-values")
-    # Escaping from whole tokens leaves only new ones, so the trie's share of known tokens is excluded.
-    known_share = spelt.filter("n > 0").agg(F.coalesce(F.sum(F.pow(F.lit(10.0), "bytes_score")), F.lit(0.0))).first()[0]
+    common = F.col("n") >= max(1, train_tokens * EXCLUDED_SHARE)
+    spelt = stored(
+        counted.filter((F.col("n") == 0) | common).select("number", "token", "n")
+        .join(spell(counted.filter((F.col("n") == 0) | common), nodes), "number"),
+        "spelt-tokens",
+    )
+    # After an escape from whole tokens the common ones are excluded: their share goes to the others.
+    share = spelt.filter("n > 0").agg(F.coalesce(F.sum(F.pow(F.lit(10.0), "spelt")), F.lit(0.0))).first()[0]
     escape = np.log10(0.5 * types / train_tokens) if types else 0.0
-    new = F.col("bytes_score") + float(escape - np.log10(max(1 - known_share, 1e-9)))
-    valued = spelt.select(
-        "token", "n", F.when(F.col("n") > 0, F.log10((F.col("n") - 0.5) / max(train_tokens, 1))).otherwise(new).alias("score")
+    valued = known.select("token", "n", F.log10((F.col("n") - 0.5) / max(train_tokens, 1)).alias("score")).union(
+        spelt.filter("n = 0").select("token", "n", F.col("spelt") + float(escape - np.log10(max(1 - share, 1e-9))))
     )
-    frequent = _most_frequent(valued.filter("n > 0"), SHARED_TOKENS).toArrow()
+    frequent = _most_frequent(valued.filter("n > 0 AND octet_length(token) <= 64"), SHARED_TOKENS).toArrow()
     shared = spark.sparkContext.broadcast(
         (frequent["token"].to_pylist(), np.log10(frequent["n"].to_numpy() + 1.0), frequent["score"].to_numpy())
     )

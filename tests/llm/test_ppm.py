@@ -13,7 +13,7 @@ from corpus import documents, odd_texts, prose
 from pyspark.sql import functions as F
 
 from storefront.llm import ppm
-from storefront.llm.ppm import END, ORDER, ByteTrie, score_documents
+from storefront.llm.ppm import END, ORDER, score_documents
 
 
 def plain_tokens(text):
@@ -47,15 +47,16 @@ def plain_log10(counts, token):
     return total
 
 
-def test_trie_equals_the_plain_model():
+def test_spelling_equals_the_plain_model(spark):
+    """The trie is dealt out over several tasks; every token still meets all of its contexts."""
     rng = random.Random(8)
     counts = Counter(plain_tokens(prose(rng, 300)) + plain_tokens("ab abc abcdefghijk éé é"))
-    table = pa.record_batch([pa.array(counts, pa.binary()), pa.array(counts.values(), pa.int64())], names=["token", "n"])
-    (grams,) = ppm._count_grams(iter([table]))
-    trie = ByteTrie.build(grams["gram"].to_numpy(), grams["n"].to_numpy())
-    tokens = [*counts][:40] + [b"x", b"zzz", b"abcdefghijkl", b"\xff", "ß".encode(), b"kalox", END]
-    got = trie.log10_tokens(pa.array(tokens, pa.binary()))
-    assert got == pytest.approx([plain_log10(counts, t) for t in tokens])
+    learnt = spark.createDataFrame([(bytearray(t), n) for t, n in counts.items()], "token binary, n long")
+    nodes = learnt.mapInArrow(ppm._count_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    tokens = [*counts][:40] + [b"x", b"zzz", b"abcdefghijkl", b"\xff", "ß".encode(), b"kalox", b"q" * 5000, END]
+    asked = spark.createDataFrame([(i, bytearray(t)) for i, t in enumerate(tokens)], "number long, token binary")
+    got = {r.number: r.spelt for r in ppm.spell(asked, nodes).collect()}
+    assert [got[i] for i in range(len(tokens))] == pytest.approx([plain_log10(counts, t) for t in tokens])
 
 
 @pytest.mark.parametrize("shared", [400_000, 5])
