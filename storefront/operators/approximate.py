@@ -6,7 +6,7 @@ cost grows linearly with the data and a hot key is merged before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storefront.functions import DEFAULT_CHANNEL_RULES, channel_group
@@ -48,24 +48,18 @@ def approx_order_value_quantiles(orders: DataFrame, accuracy: int = 10000) -> Da
     )
 
 
-def approx_top_pages(pageviews: DataFrame, k: int = 10) -> DataFrame:
-    """Per month: the ``k`` most viewed urls and their view counts (copies count as views).
+def approx_top_pages(pageviews: DataFrame, k: int = 10, tracked: int = 10_000) -> DataFrame:
+    """Per month: the ``k`` most viewed urls and their estimated view counts (copies count as views).
 
-    Counts come from one grouped pass, so they are exact; only the ``k``
-    largest per month are kept, ties broken by url. The rank filter becomes a
-    group limit that Spark also applies to each partition before the shuffle,
-    so a month's ranking task sorts at most ``k`` rows per partition even when
-    query strings make its urls countless.
+    Each task keeps a sketch of at most ``tracked`` urls per month, and only the
+    sketches are shuffled, however many urls query strings make. A count is off by at
+    most about ``3.5 / tracked`` of the month's views, and exact for a month with fewer urls
+    than three quarters of ``tracked``.
     """
-    counts = (
-        pageviews.filter(F.col(URL).isNotNull())
-        .groupBy(F.year("created_at").alias("year"), F.month("created_at").alias("month"), URL)
-        .agg(F.count(F.lit(1)).alias("approx_views"))
-    )
-    rank = F.row_number().over(
-        Window.partitionBy("year", "month").orderBy(F.desc("approx_views"), F.col(URL))
-    )
-    return counts.withColumn("_rank", rank).filter(F.col("_rank") <= k).drop("_rank")
+    top = F.expr(f"approx_top_k({URL}, {int(k)}, {int(tracked)})")
+    seen = pageviews.filter(F.col(URL).isNotNull())
+    months = seen.groupBy(F.year("created_at").alias("year"), F.month("created_at").alias("month"))
+    return months.agg(top.alias("top")).select("year", "month", F.inline("top").alias(URL, "approx_views"))
 
 
 def _uniform(seed: int, col: str):

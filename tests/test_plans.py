@@ -64,8 +64,8 @@ def test_window_reaches_parquet_scan(spark, name):
     assert "PushedFilters" in plan and PUSHED[name] in plan.replace(" ", ""), plan
 
 
-def test_top_pages_limit_each_partition_before_the_shuffle(spark):
-    # The month's ranking task then sorts at most k rows per input partition,
-    # however many distinct urls the month has.
+def test_top_pages_shuffle_only_sketches(spark):
+    """Urls are counted before the shuffle, which has one row per month and task."""
     plan = _plan(reports.approx_top_pages(spark, data_dir("sf0.001")))
-    assert "WindowGroupLimit" in plan and ", Partial" in plan
+    assert "partial_approx_top_k" in plan
+    assert plan.count("Exchange") == plan.count("hashpartitioning(_groupingexpression")
