@@ -1,9 +1,9 @@
 """Counts of the exports' known defects, one row per table and check.
 
-Each check is one aggregate over rows flagged as failing (1) and counted
-toward the table total (1): anti-joins become left joins with a match flag,
-copy and repeat counts come from one grouped count per key. The eleven
-one-row results are unioned, so all checks run as one job.
+Checks of one table share a scan: its rows are first counted per key (or per
+whole row, where copies matter), and each check then adds up the counts of the
+keys that fail it. Anti-joins become left joins with a match flag. The results
+are unioned, so all checks run as one job.
 """
 
 from __future__ import annotations
@@ -17,29 +17,31 @@ SID = "website_session_id"
 PID = "website_pageview_id"
 
 
-def _check(table: str, check: str, flagged: DataFrame) -> DataFrame:
-    """Sum ``failing`` and ``total`` of ``flagged`` into one result row."""
-    return flagged.agg(
-        F.lit(table).alias("table_name"),
-        F.lit(check).alias("check_name"),
-        F.coalesce(F.sum("failing"), F.lit(0)).cast("bigint").alias("failing_rows"),
-        F.coalesce(F.sum("total"), F.lit(0)).cast("bigint").alias("total_rows"),
-    )
+def _checks(table: str, counted: DataFrame, **failing) -> DataFrame:
+    """One result row per check; ``failing`` gives how many of a row's ``n`` copies fail it."""
+    total = F.coalesce(F.sum("n"), F.lit(0)).alias("total_rows")
+    sums = counted.agg(total, *[F.coalesce(F.sum(value), F.lit(0)).alias(name) for name, value in failing.items()])
+    rows = [
+        F.struct(
+            F.lit(table).alias("table_name"), F.lit(name).alias("check_name"),
+            F.col(name).cast("bigint").alias("failing_rows"), F.col("total_rows").cast("bigint").alias("total_rows"),
+        )
+        for name in failing
+    ]
+    return sums.select(F.inline(F.array(*rows)))
 
 
-def _flag_rows(df: DataFrame, failing) -> DataFrame:
-    return df.select(F.when(failing, 1).otherwise(0).alias("failing"), F.lit(1).alias("total"))
+def _count_by(df: DataFrame, *keys: str) -> DataFrame:
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
 
 
-def _flag_orphans(df: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    known = parent.select(key).distinct().withColumn("_known", F.lit(True))
-    return _flag_rows(df.select(key).join(known, key, "left"), F.col("_known").isNull())
+def _with_parent(counted: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """Add ``_known``, which is null where ``parent`` lacks the key."""
+    return counted.join(parent.select(key).distinct().withColumn("_known", F.lit(True)), key, "left")
 
 
-def _flag_repeats(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows beyond the first per key count as failing; every row counts toward the total."""
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    return counts.select((F.col("n") - 1).alias("failing"), F.col("n").alias("total"))
+def _n_if(failing):
+    return F.when(failing, F.col("n")).otherwise(0)
 
 
 def _not_normal(c: str):
@@ -66,27 +68,36 @@ def data_quality_report(
     refunds: DataFrame,
 ) -> DataFrame:
     """Eleven defect counts with the row count of the table they apply to."""
-    late = late_pageviews(pageviews).select(F.lit(1).alias("failing"), F.lit(0).alias("total")).unionByName(
-        pageviews.select(F.lit(0).alias("failing"), F.lit(1).alias("total"))
+    orphan, repeats = _n_if(F.col("_known").isNull()), F.col("n") - 1
+    late = late_pageviews(pageviews).select(F.lit(1).alias("late"), F.lit(0).alias("n")).unionByName(
+        pageviews.select(F.lit(0).alias("late"), F.lit(1).alias("n"))
     )
-    rows = [
-        _check("website_sessions", "null_device_type", _flag_rows(sessions, F.col("device_type").isNull())),
-        _check(
+    return (
+        _checks(
             "website_sessions",
-            "tag_not_normal",
-            _flag_rows(sessions, _not_normal("utm_source") | _not_normal("utm_campaign")),
-        ),
-        _check("website_pageviews", "duplicate_rows", _flag_repeats(pageviews, pageviews.columns)),
-        _check("website_pageviews", "null_url", _flag_rows(pageviews, F.col("pageview_url").isNull())),
-        _check("website_pageviews", "orphan_session", _flag_orphans(pageviews, sessions, SID)),
-        _check("website_pageviews", "late_rows", late),
-        _check("web_orders", "orphan_session", _flag_orphans(orders, sessions, SID)),
-        _check("web_orders", "extra_session_orders", _flag_repeats(orders, [SID])),
-        _check("order_items", "orphan_order", _flag_orphans(items, orders, "order_id")),
-        _check("order_item_refunds", "orphan_item", _flag_orphans(refunds, items, "order_item_id")),
-        _check("order_item_refunds", "repeat_refunds", _flag_repeats(refunds, ["order_item_id"])),
-    ]
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+            sessions.withColumn("n", F.lit(1)),
+            null_device_type=_n_if(F.col("device_type").isNull()),
+            tag_not_normal=_n_if(_not_normal("utm_source") | _not_normal("utm_campaign")),
+        )
+        .unionByName(_checks(
+            "website_pageviews",
+            _with_parent(_count_by(pageviews, *pageviews.columns), sessions, SID),
+            duplicate_rows=repeats,
+            null_url=_n_if(F.col("pageview_url").isNull()),
+            orphan_session=orphan,
+        ))
+        .unionByName(_checks("website_pageviews", late, late_rows=F.col("late")))
+        .unionByName(_checks(
+            "web_orders",
+            _with_parent(_count_by(orders, SID), sessions, SID),
+            orphan_session=orphan,
+            extra_session_orders=repeats,
+        ))
+        .unionByName(_checks("order_items", _with_parent(_count_by(items, "order_id"), orders, "order_id"), orphan_order=orphan))
+        .unionByName(_checks(
+            "order_item_refunds",
+            _with_parent(_count_by(refunds, "order_item_id"), items, "order_item_id"),
+            orphan_item=orphan,
+            repeat_refunds=repeats,
+        ))
+    )
