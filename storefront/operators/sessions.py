@@ -25,7 +25,7 @@ URL = "pageview_url"
 
 def distinct_pageviews(pageviews: DataFrame) -> DataFrame:
     """One row per pageview id; copies of an id are equal in every column."""
-    return pageviews.dropDuplicates([PID])
+    return pageviews.select(SID, PID, URL, "created_at").distinct()
 
 
 def session_pageview_stats(pageviews: DataFrame) -> DataFrame:
