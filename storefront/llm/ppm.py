@@ -12,7 +12,7 @@ Below an escape, what the longer match has ruled out is excluded (but for step 1
 which rules out a single token).
 
 Steps 2 and 3 do not depend on the document. So the trie is counted over the table of
-distinct tokens, each new token is spelt once, and a document adds up its tokens'
+distinct tokens, each of them is spelt once, and a document adds up its tokens'
 values. The whole trie is kept, however large it grows: it is dealt out by the last
 bytes of its contexts, and each predicted byte goes to the task that has its contexts.
 The values of the most frequent tokens travel to every task; those of all other
@@ -39,8 +39,6 @@ ORDER = 6
 SHARED_BYTES = 3
 # Tokens whose values travel to every task: the most frequent ones of up to 64 bytes.
 SHARED_TOKENS = 400_000
-# A known token is excluded from spelling if it makes up at least this share of all tokens.
-EXCLUDED_SHARE = 1e-6
 END = b"\n"
 _COUNTER_TOKENS = 1_000_000
 _COUNTER_NODES = 8_000_000
@@ -279,13 +277,8 @@ def score_documents(docs: DataFrame, learnt: Column, id_col: str = "doc_id", tex
         known.select("token", "n").mapInArrow(_count_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")),
         "contexts",
     )
-    common = F.col("n") >= max(1, train_tokens * EXCLUDED_SHARE)
-    spelt = stored(
-        counted.filter((F.col("n") == 0) | common).select("number", "token", "n")
-        .join(spell(counted.filter((F.col("n") == 0) | common), nodes), "number"),
-        "spelt-tokens",
-    )
-    # After an escape from whole tokens the common ones are excluded: their share goes to the others.
+    spelt = stored(counted.join(spell(counted, nodes), "number"), "spelt-tokens")
+    # After an escape from whole tokens the known ones are excluded: their share goes to the others.
     share = spelt.filter("n > 0").agg(F.coalesce(F.sum(F.pow(F.lit(10.0), "spelt")), F.lit(0.0))).first()[0]
     escape = np.log10(0.5 * types / train_tokens) if types else 0.0
     valued = known.select("token", "n", F.log10((F.col("n") - 0.5) / max(train_tokens, 1)).alias("score")).union(

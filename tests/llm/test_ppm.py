@@ -77,6 +77,17 @@ def test_counts_and_base_score(spark, monkeypatch, shared):
         assert row.score < 0
 
 
+def test_rare_known_tokens_are_excluded_from_spelling(spark):
+    """However much is learnt from, a new token shares only what the known ones leave."""
+    texts = ["word " * 1_200_000, "kalo kane", "kali"]
+    counts = Counter(plain_tokens(texts[0]) + plain_tokens(texts[1]))
+    total = sum(counts.values())
+    left = 1 - sum(10 ** plain_log10(counts, token) for token in counts)
+    new = log10(0.5 * len(counts) / total) + plain_log10(counts, b"kali") - log10(left)
+    rows = score_documents(documents(spark, texts), F.col("doc_id") < 3).filter("doc_id = 3").collect()
+    assert rows[0].score == pytest.approx(new + log10((counts[END] - 0.5) / total), abs=1e-9)
+
+
 def test_known_language_scores_above_noise(spark):
     rng = random.Random(10)
     texts = [prose(rng, 200) for _ in range(60)]
