@@ -1,7 +1,7 @@
 """Toxicity of documents by two Kneser-Ney models, of toxic and of ordinary text.
 
-Both models predict a word's bytes from the bytes before them in the word. Where a
-class has not seen a beginning often enough, it falls back to how many different
+Both models predict every byte of a word from up to ``DEPTH`` bytes before it in the
+word. Where a class has not seen these often enough, it falls back to how many different
 words of either class continue in that way. These shared backoff counts keep rare
 words from counting for or against a class, while rare forms of a known expression
 still count. A document is judged by the length-normalised difference of the two
@@ -28,8 +28,10 @@ from storefront.llm.contamination import words_of
 
 # Labelled documents that the model is fitted on at most, chosen by a hash of their ids.
 SAMPLE_ROWS = 8000
-# Bytes of a word's beginning that the classes count, and of context that the shared backoff counts.
+# Bytes of context within a word that the classes count, and that the shared backoff counts.
 DEPTH, BACKOFF = 12, 3
+# Further on in a word than DEPTH, the longest known of these contexts counts.
+LATER = (12, 9, 6, 3, 0)
 DISCOUNT = 0.75
 PASSAGE_WORDS = 20
 _MEMORY_WORDS = 1_000_000
@@ -39,12 +41,12 @@ _MEMORY_WORDS = 1_000_000
 class WordEvidence:
     """log P(word | toxic) - log P(word | ordinary), remembered for words and byte strings met before.
 
-    ``beginnings`` maps the beginning of words to how often toxic and ordinary text has
-    it, and in how many ways each continues it; ``continuations`` maps short byte strings
-    to in how many different words they occur.
+    ``contexts`` maps the beginning of words, and byte strings inside long words, to how
+    often toxic and ordinary text has them, and in how many ways each continues them;
+    ``continuations`` maps short byte strings to in how many different words they occur.
     """
 
-    beginnings: dict[bytes, tuple[int, int, int, int]]
+    contexts: dict[bytes, tuple[int, int, int, int]]
     continuations: dict[bytes, int]
     followers: dict[bytes, tuple[int, int]] = field(default_factory=dict)
     known: dict[bytes, float] = field(default_factory=dict)
@@ -57,7 +59,7 @@ class WordEvidence:
         for word, _, _ in rows:
             for end in range(2, len(word) + 1):
                 continuations.update(word[start:end] for start in range(max(0, end - 1 - BACKOFF), end))
-        beginnings: dict[bytes, tuple[int, int, int, int]] = {}
+        contexts: dict[bytes, tuple[int, int, int, int]] = {}
         ways: dict[bytes, tuple[int, int]] = {}
         for length in range(DEPTH + 1, 0, -1):
             above: dict[bytes, tuple[int, int]] = {}
@@ -69,13 +71,28 @@ class WordEvidence:
                 above[start[:-1]] = (a + (t > 0), b + (o > 0))
                 # A beginning met once says nothing; it is left to the shared backoff.
                 if t + o > 1:
-                    beginnings[start] = (t, ways.get(start, (0, 0))[0], o, ways.get(start, (0, 0))[1])
+                    contexts[start] = (t, ways.get(start, (0, 0))[0], o, ways.get(start, (0, 0))[1])
             ways = above
+        # Further on in a long word, the context is the last bytes instead of the whole beginning.
+        later: dict[bytes, tuple[int, int]] = {}
+        for word, t, o in rows:
+            for end in range(1, len(word)) if len(word) > DEPTH + 1 else ():
+                for length in LATER:
+                    if length < end:
+                        part = word[end - length : end + 1]
+                        a, b = later.get(part, (0, 0))
+                        later[part] = (a + t, b + o)
+        totals: dict[bytes, tuple[int, int, int, int]] = {}
+        for part, (t, o) in later.items():
+            a, ways_a, b, ways_b = totals.get(part[:-1], (0, 0, 0, 0))
+            totals[part[:-1]] = (a + t, ways_a + (t > 0), b + o, ways_b + (o > 0))
+        contexts.update((part, own) for part, own in totals.items() if own[0] + own[2] > 1)
+        contexts.update((part, (t, 0, o, 0)) for part, (t, o) in later.items() if t + o > 1)
         followers: dict[bytes, tuple[int, int]] = {}
         for part, n in continuations.items():
             total, kinds = followers.get(part[:-1], (0, 0))
             followers[part[:-1]] = (total + n, kinds + 1)
-        return cls(beginnings, dict(continuations), followers)
+        return cls(contexts, dict(continuations), followers)
 
     def _shared(self, part: bytes) -> float:
         """The shared chance of the last byte of ``part`` after the others."""
@@ -99,13 +116,13 @@ class WordEvidence:
         if evidence is not None:
             return evidence
         whole, evidence = b"\n" + word + b" ", 0.0
-        before = self.beginnings.get(whole[:1])
-        for end in range(1, min(len(whole), DEPTH + 1)):
-            if before is None:
-                break
-            t, ways_t, o, ways_o = before
-            before = self.beginnings.get(whole[: end + 1])
-            next_t, _, next_o, _ = before or (0, 0, 0, 0)
+        for end in range(1, len(whole)):
+            starts = (0,) if end <= DEPTH else (end - length for length in LATER)
+            start = next((start for start in starts if whole[start:end] in self.contexts), None)
+            if start is None:
+                continue
+            t, ways_t, o, ways_o = self.contexts[whole[start:end]]
+            next_t, _, next_o, _ = self.contexts.get(whole[start : end + 1], (0, 0, 0, 0))
             p = self._shared(whole[max(0, end - BACKOFF) : end + 1])
             p_t = (max(next_t - DISCOUNT, 0) + DISCOUNT * ways_t * p) / t if t else p
             p_o = (max(next_o - DISCOUNT, 0) + DISCOUNT * ways_o * p) / o if o else p

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from storefront.llm.languages import document_languages, learn_languages
 from storefront.llm.quality import drop_low_quality, fit_ordinal, fit_quality_model, grade_documents
-from storefront.llm.toxicity import fit_toxicity_model, score_toxicity
+from storefront.llm.toxicity import WordEvidence, fit_toxicity_model, score_toxicity
 
 
 def test_ordinal_fit_recovers_ordered_grades():
@@ -72,6 +72,18 @@ def test_toxicity_finds_new_forms_of_known_expressions(spark):
     assert rows[601] < 0.3
 
 
+def test_toxicity_reads_words_to_their_end():
+    """Passages without blanks are one word; characters and the insult are picked at random for the test."""
+    rng = random.Random(15)
+    signs = [chr(c) for c in range(0x4E00, 0x4E40)]
+    insult = "".join(chr(c) for c in range(0x5F00, 0x5F0A))
+    plain = ["".join(rng.choices(signs, k=30)) for _ in range(60)]
+    words = [*plain, *(p[:12] + insult + p[12:] for p in plain[:20])]
+    evidence = WordEvidence.learn([w.encode() for w in words], [0] * 60 + [1] * 20, [1] * 60 + [0] * 20)
+    new = "".join(rng.choices(signs, k=30))
+    assert evidence.of((new[:15] + insult + new[15:]).encode()) > evidence.of(new.encode()) + 2
+
+
 def test_languages_and_mixtures(spark):
     rng = random.Random(14)
     tongues = {"aa": "ka lo mi ne tu".split(), "bb": "schü wer gen ßen ich".split(), "cc": "漢 字 語 文 中".split()}
