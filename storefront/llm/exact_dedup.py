@@ -177,10 +177,23 @@ def exact_duplicates(
 def drop_exact_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "largest"
 ) -> DataFrame:
-    """The rows of ``docs``, all columns unchanged, without the copies that ``exact_duplicates`` drops."""
+    """One row of ``docs`` for each distinct text, all columns unchanged.
+
+    It has the id that ``exact_duplicates`` keeps. Of several rows with this id and text,
+    or without any id, one stays.
+    """
     classes = _classes(docs, id_col, text_col).select(
-        F.col("digest").alias("__digest"), F.col(keep).alias("__keep_id")
+        F.col("digest").alias("__digest"),
+        F.coalesce(keep, F.lit(0)).alias("__id"),
+        F.col(keep).isNull().alias("__no_id"),
+    )
+    keys = ["__digest", "__id", "__no_id"]
+    marked = docs.withColumns(
+        {
+            "__digest": F.sha2(text_bytes_of(text_col), 256),
+            "__id": F.coalesce(F.col(id_col).cast("long"), F.lit(0)),
+            "__no_id": F.col(id_col).isNull(),
+        }
     )
-    marked = docs.withColumn("__text_digest", F.sha2(text_bytes_of(text_col), 256))
-    same = (F.col("__text_digest") == F.col("__digest")) & docs[id_col].eqNullSafe(F.col("__keep_id"))
-    return marked.join(classes, same, "left_semi").drop("__text_digest")
+    # The join has already brought rows with equal keys together, so no further exchange is needed.
+    return marked.join(classes, keys, "left_semi").dropDuplicates(keys).select(docs.columns)

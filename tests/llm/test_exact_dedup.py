@@ -70,3 +70,10 @@ def test_dropping_keeps_whole_rows_and_null_ids(spark):
 def test_empty_table(spark):
     assert exact_duplicates(documents(spark, [])).count() == 0
     assert drop_exact_duplicates(documents(spark, [])).count() == 0
+
+
+def test_one_row_stays_for_each_text(spark):
+    """A batch loaded twice repeats ids and texts; other rows have no id at all."""
+    rows = [(1, "a"), (1, "a"), (2, "a"), (2, "a"), (None, "b"), (None, "b"), (0, "c"), (None, "c"), (3, None), (3, "")]
+    kept = drop_exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.text or "", r.doc_id) for r in kept) == [("", 3), ("a", 2), ("b", None), ("c", 0)]
