@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -62,10 +62,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return replace_table(df, output_path(df.sparkSession, "llm", f"{name}-{uuid.uuid4().hex}"))
 
 
-def keep_ids(docs: DataFrame, id_col: str, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose id is in the one column of ``kept``."""
-    right = kept.toDF("__kept_id")
-    return docs.join(right, docs[id_col].eqNullSafe(right["__kept_id"]), "left_semi")
+def keep_texts(
+    docs: DataFrame, wanted: Callable[[], Callable[[pa.Array], np.ndarray]], text_col: str = "text"
+) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose own text is wanted.
+
+    ``wanted`` is called once per task and returns a function from texts to flags. No ids
+    are compared, so rows with equal or null ids are judged one by one.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        flags = wanted()
+        for part in text_slices(batches, "__text_bytes"):
+            kept = pa.array(flags(part.column("__text_bytes")), pa.bool_())
+            yield part.select(range(part.num_columns - 1)).filter(kept)
+
+    return docs.withColumn("__text_bytes", text_bytes_of(text_col)).mapInArrow(run, docs.schema)
 
 
 def read_bytes(path: str) -> bytes:

@@ -10,14 +10,14 @@ deeper bytes are compared only inside the ranges that a search arrives at.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storefront.llm.arrow_text import ids_and_bytes, keep_ids, stored, text_slices
+from storefront.llm.arrow_text import ids_and_bytes, keep_texts, stored, text_slices
 
 # Letters A-Z become lower case; other ASCII bytes that are neither letter nor digit separate words.
 _WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
@@ -162,7 +162,17 @@ def benchmark_matches(
     return ids_and_bytes(docs, id_col, text_col).mapInArrow(run, schema).withColumnRenamed("id", id_col)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_col: str = "doc_id") -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows of ``docs``, all columns unchanged, that repeat no benchmark passage."""
-    clean = benchmark_matches(docs, benchmark, window, id_col).filter(F.size("spans") == 0)
-    return keep_ids(docs, id_col, clean.select(id_col))
+    shared = _blocks(benchmark, "item_id", "text")
+
+    def wanted() -> Callable[[pa.Array], np.ndarray]:
+        only = [_Block(shared[0].value, window)] if len(shared) == 1 else None
+
+        def clean(texts: pa.Array) -> np.ndarray:
+            spans, _ = _matches(_Shard(texts.to_pylist()), only or (_Block(s.value, window) for s in shared))
+            return np.array([not own for own in spans], dtype=bool)
+
+        return clean
+
+    return keep_texts(docs, wanted)

@@ -9,7 +9,7 @@ which serves to select documents.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storefront.llm.arrow_text import ids_and_bytes, joined_bytes, keep_ids, text_slices
+from storefront.llm.arrow_text import ids_and_bytes, joined_bytes, keep_texts, text_slices
 
 BINS = 4096
 # Rated documents that the model is fitted on at most, chosen by a hash of their ids.
@@ -118,6 +118,14 @@ def fit_quality_model(
     return fit_ordinal(features.reshape(-1, BINS + 2), rows["grade"].to_numpy())
 
 
+def _chances(model: OrdinalModel, texts: pa.Array) -> np.ndarray:
+    """The chance that each text reaches each grade, and a last column of zeros."""
+    above = model.above(text_features(texts))
+    reached = np.column_stack([np.ones(len(above)), above, np.zeros(len(above))])
+    reached[np.diff(joined_bytes(texts)[1]) == 0, 1:] = 0
+    return reached
+
+
 def grade_documents(
     docs: DataFrame, model: OrdinalModel, at_least: int, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -134,10 +142,7 @@ def grade_documents(
         grades = np.array(fitted.grades)
         wanted = int(np.searchsorted(grades, at_least))
         for part in text_slices(batches):
-            above = fitted.above(text_features(part.column("text")))
-            reached = np.column_stack([np.ones(len(above)), above, np.zeros(len(above))])
-            empty = np.diff(joined_bytes(part.column("text"))[1]) == 0
-            reached[empty, 1:] = 0
+            reached = _chances(fitted, part.column("text"))
             expected = grades[0] + reached[:, 1:-1] @ np.diff(grades)
             yield pa.record_batch(
                 [part.column("id"), pa.array(expected), pa.array(reached[:, wanted])],
@@ -148,9 +153,12 @@ def grade_documents(
     return ids_and_bytes(docs, id_col, text_col).mapInArrow(run, schema).withColumnRenamed("id", id_col)
 
 
-def drop_low_quality(
-    docs: DataFrame, model: OrdinalModel, at_least: int, least_chance: float = 0.5, id_col: str = "doc_id"
-) -> DataFrame:
+def drop_low_quality(docs: DataFrame, model: OrdinalModel, at_least: int, least_chance: float = 0.5) -> DataFrame:
     """The rows of ``docs``, all columns unchanged, that probably reach the grade ``at_least``."""
-    graded = grade_documents(docs, model, at_least, id_col)
-    return keep_ids(docs, id_col, graded.filter(F.col("p_at_least") >= least_chance).select(id_col))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def wanted() -> Callable[[pa.Array], np.ndarray]:
+        grade = int(np.searchsorted(shared.value.grades, at_least))
+        return lambda texts: _chances(shared.value, texts)[:, grade] >= least_chance
+
+    return keep_texts(docs, wanted)

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storefront.llm.arrow_text import ids_and_bytes, keep_ids, shuffle_parts, stored, text_slices
+from storefront.llm.arrow_text import ids_and_bytes, shuffle_parts, stored, text_slices
 from storefront.llm.components import connected_components
 
 BITS = 64
@@ -202,7 +202,15 @@ def near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int, max_bits: int, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The rows of ``docs``, all columns unchanged, that name their group in ``near_duplicates``."""
-    groups = near_duplicates(docs, shingle_words, max_bits, id_col, text_col)
-    first = groups.filter(F.col(id_col).eqNullSafe(F.col("component_id")))
-    return keep_ids(docs, id_col, first.select(id_col))
+    """One row of each group of ``near_duplicates``, all columns unchanged: that with the smallest id.
+
+    Rows are told apart by a number of their own, so ids may repeat or be null.
+    """
+    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates(rows, shingle_words, max_bits, "__row", text_col).select("__row", "component_id")
+    order = F.struct(F.col(id_col).isNull(), F.col(id_col), F.col("__row").alias("row"))
+    first = (
+        rows.select("__row", id_col).join(groups, "__row")
+        .groupBy("component_id").agg(F.min(order).alias("first")).select(F.col("first.row").alias("__row"))
+    )
+    return rows.join(first, "__row", "left_semi").select(docs.columns)

@@ -75,3 +75,11 @@ def test_empty_tables_and_dropping(spark):
     kept = drop_contaminated(df, benchmark)
     assert kept.columns == df.columns
     assert {r.doc_id for r in kept.collect()} == {i for i, v in expected(texts, items).items() if not v[1]}
+
+
+def test_rows_with_equal_or_no_ids_are_judged_one_by_one(spark):
+    leak = "one two three four five six seven eight nine ten eleven"
+    benchmark = spark.createDataFrame([(1, leak)], "item_id long, text string")
+    rows = [(1, "clean"), (1, f"x {leak}"), (None, "clean too"), (None, leak)]
+    kept = drop_contaminated(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert sorted(r.text for r in kept) == ["clean", "clean too"]

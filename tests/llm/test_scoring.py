@@ -84,6 +84,19 @@ def test_toxicity_reads_words_to_their_end():
     assert evidence.of((new[:15] + insult + new[15:]).encode()) > evidence.of(new.encode()) + 2
 
 
+def test_quality_is_judged_by_row(spark):
+    """Rows that share an id, or have none, do not vouch for each other."""
+    rng = random.Random(16)
+    texts = [prose(rng, 60) if i % 2 else prose(rng, 60).replace(" ", "### ") for i in range(80)]
+    df = documents(spark, texts)
+    ratings = spark.createDataFrame([(i + 1, i % 2) for i in range(80)], "doc_id long, rating int")
+    model = fit_quality_model(df, ratings, F.col("rating"))
+    same = df.withColumn("doc_id", F.when(F.col("doc_id") > 40, 7))
+    kept = drop_low_quality(same, model, at_least=1)
+    assert kept.schema == same.schema
+    assert sorted(r.text for r in kept.collect()) == sorted(texts[1::2])
+
+
 def test_languages_and_mixtures(spark):
     rng = random.Random(14)
     tongues = {"aa": "ka lo mi ne tu".split(), "bb": "schü wer gen ßen ich".split(), "cc": "漢 字 語 文 中".split()}

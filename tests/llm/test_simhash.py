@@ -92,3 +92,11 @@ def test_dropping_keeps_one_row_of_each_group(spark):
     assert kept.columns == df.columns
     assert sorted(r.doc_id for r in kept.collect()) == [1, 4]
     assert near_duplicates(documents(spark, []), 4, 4).count() == 0
+
+
+def test_rows_with_equal_or_no_ids_are_told_apart(spark):
+    rng = random.Random(21)
+    texts = [prose(rng, 80) for _ in range(4)]
+    rows = [(5, texts[0]), (5, texts[1]), (3, texts[1]), (None, texts[2]), (None, texts[2]), (None, texts[3])]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 4, 4).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == sorted(zip(texts, [5, 3, None, None]))
