@@ -12,6 +12,7 @@ from storefront.llm import (
     contamination,
     exact_dedup,
     languages,
+    lattice_links,
     ppm,
     quality,
     repeated_passages,
@@ -130,3 +131,8 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's links to others of its label at a cosine of 0.98 or more, and its component."""
+    return lattice_links.embedding_duplicates(_table(spark, folder, "embeddings"), least_cosine=0.98)
