@@ -19,6 +19,7 @@ from storefront.llm import (
     simhash,
     token_counts,
     toxicity,
+    whitening,
 )
 from storefront.llm.arrow_text import held_out_rows
 from storefront.plans.storage import output_path
@@ -136,3 +137,12 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
 def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding's links to others of its label at a cosine of 0.98 or more, and its component."""
     return lattice_links.embedding_duplicates(_table(spark, folder, "embeddings"), least_cosine=0.98)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four leading components, each of variance 1.
+
+    A deviation beyond the range of a long is null.
+    """
+    rows = whitening.whiten(_table(spark, folder, "embeddings"), components=4)
+    return rows.withColumn("deviation", F.expr("try_cast(deviation AS long)"))
