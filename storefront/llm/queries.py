@@ -17,6 +17,7 @@ from storefront.llm import (
     quality,
     repeated_passages,
     simhash,
+    token_alignment,
     token_counts,
     toxicity,
     whitening,
@@ -146,3 +147,10 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """
     rows = whitening.whiten(_table(spark, folder, "embeddings"), components=4)
     return rows.withColumn("deviation", F.expr("try_cast(deviation AS long)"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, and a digest of their groups."""
+    aligned = token_alignment.align_tokens(_table(spark, folder, "documents"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
