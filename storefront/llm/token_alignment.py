@@ -6,10 +6,14 @@ one, the ends of both sides agree at a fixed shift of the index, so whole stretc
 doubling length are compared at once. Where a stretch breaks off, the group at hand is
 worked out end by end, which gives the next shift.
 
-The last tokens of a group form a link. Links are counted over all texts first; as words are
-cut independently of each other, that takes each distinct word once. One token of a link ends
-with the other, so there are no more different links than the tokens of both vocabularies have
-endings, however many texts there are. Their counts travel to every task.
+Neither tokenizer joins words, so every word starts a group, whatever stands around it. A
+task lines up the words that are new to it, one behind the other, and a text's groups are
+those of its words.
+
+The last tokens of a group form a link. Links are counted over all texts first, from the
+table of distinct words. One token of a link ends with the other, so there are no more
+different links than the tokens of both vocabularies have endings, however many texts there
+are. Their counts travel to every task.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, chain
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +36,12 @@ from storefront.llm.arrow_text import ids_and_bytes, read_bytes, text_slices
 
 # A blank between two words, where both tokenizers start a new token.
 _WORD_BREAK = re.compile(r"(?<=\S) (?=\S)")
+# What pieces write for a blank.
+_BLANK = "▁"
 # Text handled at once: its tokens take many times as much memory.
 _SLICE_BYTES = 1 << 20
 # A task forgets the words it has seen once they are more than this.
-_MEMORY_WORDS = 300_000
+_MEMORY_WORDS = 500_000
 # Ids of the second tokenizer fit these many bits of a link's key.
 _ID_BITS = 24
 
@@ -45,15 +51,39 @@ def default_tokenizer_files() -> tuple[str, str]:
     return os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
 
 
-def _byte_letters() -> dict[str, int]:
-    """The character that byte-level vocabularies write for each byte: printable ones for themselves."""
-    shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
-    hidden = [b for b in range(256) if b not in shown]
-    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+@dataclass(frozen=True)
+class _Aligned:
+    """Tokens of words, one behind the other, and the groups that they form.
+
+    ``a`` and ``b`` are the ids; ``n_a``, ``n_b`` and ``n_groups`` count them for every word; ``at_a``
+    and ``at_b`` are the last places of each group, and ``links`` the keys of the tokens there.
+    """
+
+    a: np.ndarray
+    b: np.ndarray
+    n_a: np.ndarray
+    n_b: np.ndarray
+    at_a: list[int]
+    at_b: list[int]
+    n_groups: np.ndarray
+    links: np.ndarray
+
+    def group_texts(self) -> list[str]:
+        """The ids of each word's groups: a side's joined by commas, the sides by a bar, groups by semicolons."""
+        names_a, names_b = (list(map(str, ids.tolist())) for ids in (self.a, self.b))
+        groups, a, b = [], 0, 0
+        for i, j in zip(self.at_a, self.at_b):
+            if i == a and j == b:
+                groups.append(f"{names_a[i]}|{names_b[j]}")
+            else:
+                groups.append(f"{','.join(names_a[a : i + 1])}|{','.join(names_b[b : j + 1])}")
+            a, b = i + 1, j + 1
+        ends = np.cumsum(self.n_groups).tolist()
+        return [";".join(groups[start:end]) for start, end in zip([0, *ends], ends)]
 
 
 class _Tokenizers:
-    """Both tokenizers, with the tokens of words seen before."""
+    """Both tokenizers and the number of bytes of each of their tokens."""
 
     def __init__(self, byte_level: bytes, pieces: bytes):
         import sentencepiece
@@ -70,63 +100,36 @@ class _Tokenizers:
         self.first.encode_special_tokens = True
         self.second = sentencepiece.SentencePieceProcessor(model_proto=pieces)
 
-        letters = _byte_letters()
+        spelt = [self.second.id_to_piece(i) for i in range(len(self.second))]
+        if any(_BLANK in piece.lstrip(_BLANK) for piece in spelt) or self.second.normalize("ﬁ  x") != "▁ﬁ▁▁x":
+            raise ValueError("the second tokenizer must neither join words nor change texts")
+        # A byte-level vocabulary writes one character for each byte.
         vocabulary = self.first.get_vocab(with_added_tokens=True)
-        self.bytes_a = [b""] * (max(vocabulary.values()) + 1)
+        self.lengths_a = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
         for token, i in vocabulary.items():
-            self.bytes_a[i] = bytes(letters[c] for c in token)
-        spelt = [self.second.id_to_piece(i) for i in range(len(self.second))]
-        if any("▁" in piece.lstrip("▁") for piece in spelt):
-            raise ValueError("the second tokenizer must not join words")
-        self.bytes_b = [
-            bytes([int(piece[3:-1], 16)]) if self.second.is_byte(i) else piece.replace("▁", " ").encode()
-            for i, piece in enumerate(spelt)
-        ]
-        self.lengths_a = [len(token) for token in self.bytes_a]
-        self.lengths_b = [len(token) for token in self.bytes_b]
-        # Per word: the ids of both tokenizers and the keys of the links between them.
-        self.ids_a: dict[str, list[int]] = {}
-        self.ids_b: dict[str, list[int]] = {}
-        self.links: dict[str, list[int]] = {}
-        # Words whose bytes a tokenizer does not give back.
-        self.unlike: set[str] = set()
-
-    def words(self, texts: list[bytes]) -> list[list[str]]:
-        """The words of every text, which ``ids_a``, ``ids_b`` and ``links`` then know.
-
-        Texts whose bytes the tokenizers do not give back have none.
-        """
-        self._forget()
-        split = [_WORD_BREAK.split(text) if text else [] for text in map(_decoded, texts)]
-        new = list(set(chain.from_iterable(split)) - self.links.keys())
-        first = self.first.encode_batch_fast([" " + word for word in new], add_special_tokens=False)
-        for word, encoding, b in zip(new, first, self.second.encode(new, num_threads=1)):
-            a, whole = encoding.ids, (" " + word).encode()
-            if b"".join([self.bytes_a[i] for i in a]) == whole == b"".join([self.bytes_b[i] for i in b]):
-                at_a, at_b = common_ends(*self.ends(a, b))
-                self.links[word] = [a[i] << _ID_BITS | b[j] for i, j in zip(at_a, at_b)]
-            else:
-                self.links[word] = []
-                self.unlike.add(word)
-            self.ids_a[word], self.ids_b[word] = a, b
-        return [words if not self.unlike or self.unlike.isdisjoint(words) else [] for words in split]
-
-    def ends(self, a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
-        """The byte offsets at which the tokens of both sides end."""
-        return list(accumulate(map(self.lengths_a.__getitem__, a))), list(accumulate(map(self.lengths_b.__getitem__, b)))
-
-    def _forget(self) -> None:
-        if len(self.links) > _MEMORY_WORDS:
-            for known in (self.ids_a, self.ids_b, self.links, self.unlike):
-                known.clear()
-
-
-def _decoded(text: bytes) -> str:
-    """The text, or none if its bytes are not UTF-8."""
+            self.lengths_a[i] = len(token)
+        self.lengths_b = np.array(
+            [1 if self.second.is_byte(i) else len(piece.replace(_BLANK, " ").encode()) for i, piece in enumerate(spelt)]
+        )
+
+    def align(self, words: list[str]) -> _Aligned:
+        """Encode words, each behind a blank, and find the groups of all of them."""
+        first = [e.ids for e in self.first.encode_batch_fast([" " + word for word in words], add_special_tokens=False)]
+        second = self.second.encode(words, num_threads=1)
+        a, b = (np.array(list(chain.from_iterable(ids)), dtype=np.int64) for ids in (first, second))
+        n_a, n_b = (np.array(list(map(len, ids)), dtype=np.int64) for ids in (first, second))
+        at_a, at_b = common_ends(np.cumsum(self.lengths_a[a]).tolist(), np.cumsum(self.lengths_b[b]).tolist())
+        last = np.searchsorted(at_a, np.cumsum(n_a) - 1)
+        return _Aligned(a, b, n_a, n_b, at_a, at_b, np.diff(last, prepend=-1), a[at_a] << _ID_BITS | b[at_b])
+
+
+def words_of(text: bytes) -> list[str]:
+    """The words of a text; none if it is not UTF-8 or has the sign that stands for a blank in pieces."""
     try:
-        return text.decode()
+        spelt = text.decode()
     except UnicodeDecodeError:
-        return ""
+        return []
+    return _WORD_BREAK.split(spelt) if spelt and _BLANK not in spelt else []
 
 
 def common_ends(ends_a: list[int], ends_b: list[int]) -> tuple[list[int], list[int]]:
@@ -176,39 +179,72 @@ class _LinkCounts:
 
 
 def _count_links(texts: DataFrame, files: Broadcast) -> _LinkCounts:
-    """Count the links of all texts. Each task adds up its own before they are shuffled."""
+    """Count the links of all texts. Tasks add up words, then links, before these are shuffled."""
+
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[str] = Counter()
+
+        def counted() -> pa.RecordBatch:
+            return pa.record_batch([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())],
+                                   names=["word", "n"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizers = _Tokenizers(*files.value)
-        totals: Counter[int] = Counter()
         for part in text_slices(batches, limit=_SLICE_BYTES):
-            words = Counter(chain.from_iterable(tokenizers.words(part.column("text").to_pylist())))
-            for word, times in words.items():
-                for link in tokenizers.links[word]:
-                    totals[link] += times
-        columns = [pa.array(list(values), pa.int64()) for values in (totals.keys(), totals.values())]
-        yield pa.record_batch(columns, names=["link", "n"])
-
-    sums = texts.mapInArrow(run, "link long, n long").groupBy("link").agg(F.sum("n").alias("n")).toArrow()
+            counts.update(chain.from_iterable(map(words_of, part.column("text").to_pylist())))
+            if len(counts) > _MEMORY_WORDS:
+                yield counted()
+                counts.clear()
+        yield counted()
+
+    def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizers = _Tokenizers(*files.value)
+        for part in text_slices(batches, "word", _SLICE_BYTES):
+            aligned = tokenizers.align(part.column("word").to_pylist())
+            links, place = np.unique(aligned.links, return_inverse=True)
+            times = np.repeat(part.column("n").to_numpy(), aligned.n_groups)
+            totals = np.zeros(len(links), dtype=np.int64)
+            np.add.at(totals, place, times)
+            yield pa.record_batch([pa.array(links), pa.array(totals)], names=["link", "n"])
+
+    words = texts.mapInArrow(count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    sums = words.mapInArrow(count_links, "link long, n long").groupBy("link").agg(F.sum("n").alias("n")).toArrow()
     keys, counts = sums.column("link").to_numpy(), sums.column("n").to_numpy()
     order = np.argsort(keys)
     keys, counts = keys[order], counts[order]
     second = keys & ((1 << _ID_BITS) - 1)
     highest = np.zeros(second.max(initial=0) + 1, dtype=np.int64)
     np.maximum.at(highest, second, counts)
-    return _LinkCounts(keys, counts, counts == highest[second])
+    return _LinkCounts(keys, counts, (counts == highest[second]).astype(np.int64))
+
 
+class _Words:
+    """What a task knows of the words it has seen: a row of numbers and the text of the groups of each."""
 
-def _group_text(names_a: list[str], names_b: list[str], at_a: list[int], at_b: list[int]) -> str:
-    """The ids of every group: those of each side joined by commas, the sides by a bar, groups by semicolons."""
-    groups, a, b = [], 0, 0
-    for i, j in zip(at_a, at_b):
-        if i == a and j == b:
-            groups.append(f"{names_a[i]}|{names_b[j]}")
-        else:
-            groups.append(f"{','.join(names_a[a : i + 1])}|{','.join(names_b[b : j + 1])}")
-        a, b = i + 1, j + 1
-    return ";".join(groups)
+    def __init__(self, tokenizers: _Tokenizers, known: _LinkCounts):
+        self.tokenizers, self.known = tokenizers, known
+        self._forget()
+
+    def _forget(self) -> None:
+        self.rows: dict[str, int] = {}
+        self.groups: list[str] = []
+        self.numbers = np.zeros((0, 5), dtype=np.int64)
+
+    def look_up(self, texts: list[list[str]]) -> Iterator[tuple[np.ndarray, str]]:
+        """Tokens of both sides, groups, best links and links' counts of every text; and its groups."""
+        if len(self.rows) > _MEMORY_WORDS:
+            self._forget()
+        new = list(set(chain.from_iterable(texts)) - self.rows.keys())
+        if new:
+            aligned = self.tokenizers.align(new)
+            place = np.searchsorted(self.known.keys, aligned.links)
+            starts = np.cumsum(aligned.n_groups) - aligned.n_groups
+            best, counts = (np.add.reduceat(of[place], starts) for of in (self.known.best, self.known.counts))
+            fresh = np.column_stack([aligned.n_a, aligned.n_b, aligned.n_groups, best, counts])
+            self.rows.update(zip(new, range(len(self.groups), len(self.groups) + len(new))))
+            self.groups += aligned.group_texts()
+            self.numbers = np.concatenate([self.numbers, fresh])
+        for words in texts:
+            rows = list(map(self.rows.__getitem__, words))
+            yield self.numbers[rows].sum(axis=0), ";".join(map(self.groups.__getitem__, rows))
 
 
 def align_tokens(
@@ -223,8 +259,8 @@ def align_tokens(
     ``count_sum``, how often the text's links occur in all texts, summed over them; and ``groups``, the ids
     in order, as in ``12,7|5;3|9,4``.
 
-    Texts that are null or empty, or whose tokens do not spell them, have no tokens: zeros and an empty
-    ``groups``. Repeated rows each count. Empty tables give empty results; further columns are ignored.
+    Texts that are null or empty, or whose tokens do not spell them (for a "▁" in them, or bytes that are
+    not UTF-8), have no tokens: zeros and an empty ``groups``. Repeated rows each count. Empty tables give empty results; further columns are ignored.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(tuple(map(read_bytes, files or default_tokenizer_files())))
@@ -232,23 +268,13 @@ def align_tokens(
     all_links = spark.sparkContext.broadcast(_count_links(texts.select("text"), shared))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizers, known = _Tokenizers(*shared.value), all_links.value
-        spelt_a, spelt_b = ([str(i) for i in range(len(size))] for size in (tokenizers.lengths_a, tokenizers.lengths_b))
+        words = _Words(_Tokenizers(*shared.value), all_links.value)
         for part in text_slices(batches, limit=_SLICE_BYTES):
-            rows = []
-            for words in tokenizers.words(part.column("text").to_pylist()):
-                a = list(chain.from_iterable(map(tokenizers.ids_a.__getitem__, words)))
-                b = list(chain.from_iterable(map(tokenizers.ids_b.__getitem__, words)))
-                at_a, at_b = common_ends(*tokenizers.ends(a, b))
-                links = np.array(a, dtype=np.int64)[at_a] << _ID_BITS | np.array(b, dtype=np.int64)[at_b]
-                place = np.searchsorted(known.keys, links)
-                text = _group_text([spelt_a[i] for i in a], [spelt_b[i] for i in b], at_a, at_b)
-                best, total = int(known.best[place].sum()), int(known.counts[place].sum())
-                rows.append((len(a), len(b), len(at_a), len(at_a), best, total, text))
-            columns = [pa.array(values, pa.int64()) for values in list(zip(*rows))[:-1]]
-            groups = pa.array([row[-1] for row in rows], pa.string())
+            numbers, groups = zip(*words.look_up(list(map(words_of, part.column("text").to_pylist()))))
+            n_a, n_b, n_groups, best, total = map(pa.array, np.array(numbers, dtype=np.int64).T)
+            columns = [part.column("id"), n_a, n_b, n_groups, n_groups, best, total, pa.array(groups, pa.string())]
             names = [id_col, "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]
-            yield pa.record_batch([part.column("id"), *columns, groups], names=names)
+            yield pa.record_batch(columns, names=names)
 
     counts = ", ".join(f"{name} long" for name in ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"))
     return texts.mapInArrow(run, f"`{id_col}` long, {counts}, groups string")
