@@ -23,6 +23,8 @@ from storefront.operators import (
     sales,
     sessions,
     tags,
+    timelines,
+    touches,
     traffic,
 )
 from storefront.plans.storage import output_path, replace_table
@@ -363,3 +365,16 @@ def visitor_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def normalized_session_tags(spark: SparkSession, source_dir: str) -> DataFrame:
     return tags.normalized_session_tags(_cs(spark, source_dir).sessions)
+
+
+def pageview_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    return timelines.pageview_timeline(_cs(spark, source_dir).pageviews)
+
+
+def inactivity_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    return timelines.inactivity_visits(_cs(spark, source_dir).pageviews)
+
+
+def order_touch_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = _cs(spark, source_dir)
+    return touches.order_touch_attribution(c.sessions, c.orders)

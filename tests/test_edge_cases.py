@@ -504,3 +504,28 @@ def test_tag_spelling_does_not_change_the_channel(spark):
     ])
     got = [(r["channel_group"], r["referer_host"]) for r in rows(tags.normalized_session_tags(s))]
     assert got == [("paid_social", None), ("organic_search", "www.findit.example"), ("direct_type_in", None)]
+
+
+def test_anchor_and_cart_views_keep_copies_and_match_urls_whole(spark):
+    views = [pv(1, 1, "/products", T(2013, 1, 5, 23, 59)), pv(2, 1, "/products", T(2013, 1, 6)), pv(2, 1, "/products", T(2013, 1, 6)),
+             pv(3, 1, "/products?gclid=x", T(2013, 1, 7)), pv(4, 1, "/products", T(2012, 10, 6)), pv(5, 1, None, T(2013, 1, 7)),
+             pv(6, 2, "/cart", T(2013, 8, 25)), pv(7, 2, "/cart", T(2013, 9, 25)), pv(7, 2, "/cart", T(2013, 9, 25)),
+             pv(8, 2, "/Cart", T(2013, 9, 26)), pv(9, 2, "/cart", T(2013, 10, 25, 0, 0, 1))]
+    p = frame(spark, "website_pageviews", views)
+    anchors = sorted((r["website_pageview_id"], r["time_period"]) for r in rows(paths.anchor_pageviews(p)))
+    assert [i for i, _ in anchors] == [1, 2, 2] and anchors[0][1] != anchors[1][1] == anchors[2][1]
+    carts = sorted((r["cart_pageview_id"], r["time_period"]) for r in rows(paths.cart_pageviews(p)))
+    assert [i for i, _ in carts] == [6, 7, 7] and carts[0][1] != carts[1][1] == carts[2][1]
+
+
+def test_portfolio_counts_orders_once_per_session_row(spark):
+    s = frame(spark, "website_sessions", [
+        session(1, T(2013, 12, 1)), session(2, T(2013, 12, 2)), session(3, T(2013, 12, 12)), session(4, T(2014, 1, 12)),
+        session(5, T(2014, 1, 12, 0, 0, 1)),
+    ])
+    o = frame(spark, "web_orders", [order(1, 1, "60.00", items=2), order(2, 3, "50.00"), order(3, 5, "99.00")])
+    before, after = sorted(rows(conversion.portfolio_expansion(s, o)), key=lambda r: r["time_period"])
+    assert (before["sessions"], before["orders"], before["conv_rate_pct"]) == (2, 1, 50.0)
+    assert (before["total_revenue"], before["total_products_sold"], before["products_per_order"]) == (Decimal("60.00"), 2, 2.0)
+    assert (before["average_order_value"], before["revenue_per_session"]) == (60.0, 30.0)
+    assert (after["sessions"], after["orders"], after["total_revenue"], after["revenue_per_session"]) == (2, 1, Decimal("50.00"), 25.0)
