@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from storefront.functions import TimeRange, count_ratio, money_ratio, pct, period_label
 from storefront.operators.conversion import orders_by_session
-from storefront.operators.sequences import aggregate_following
+from storefront.operators.sequences import SLICE_BITS, aggregate_following
 
 SID = "website_session_id"
 PID = "website_pageview_id"
@@ -234,8 +234,13 @@ def product_view_followups(
         SID, F.col(PID).alias("later_id"), F.col(URL).alias("later_url")
     )
     flag_names = ["cart_page", "shipping_page", "billing_page", "thank_you_page"]
+    # A view meets the later rows slice by slice of their ids, so that a session with very many rows is spread.
+    sliced = later.withColumn("_slice", F.shiftright("later_id", SLICE_BITS))
+    spread = views.join(sliced.select(SID, "_slice").distinct(), SID).filter(
+        F.col("_slice") >= F.shiftright("view_id", SLICE_BITS)
+    )
     pairs = (
-        views.join(later, SID, "inner")
+        spread.join(sliced, [SID, "_slice"])
         .filter(F.col("later_id") > F.col("view_id"))
         .select(
             SID,
@@ -248,8 +253,7 @@ def product_view_followups(
     )
     session_last = pageviews.groupBy(SID).agg(F.max(PID).alias("last_id"))
     lone = (
-        views.join(session_last, SID, "inner")
-        .filter(F.col("last_id") <= F.col("view_id"))
+        views.join(session_last.withColumnRenamed("last_id", "view_id"), [SID, "view_id"])
         .select(SID, "product_page_seen", *[F.lit(0).alias(n) for n in flag_names])
     )
     return pairs.unionByName(lone)

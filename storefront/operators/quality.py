@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storefront.operators.sequences import with_next
+from storefront.operators.sequences import known_keys, with_next
 
 SID = "website_session_id"
 PID = "website_pageview_id"
@@ -37,7 +37,7 @@ def _count_by(df: DataFrame, *keys: str) -> DataFrame:
 
 def _with_parent(counted: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """Add ``_known``, which is null where ``parent`` lacks the key."""
-    return counted.join(parent.select(key).distinct().withColumn("_known", F.lit(True)), key, "left")
+    return counted.join(known_keys(parent, key), key, "left")
 
 
 def _n_if(failing):

@@ -23,6 +23,16 @@ def _sliced(df: DataFrame, order: str, slice_bits: int) -> DataFrame:
     return df.withColumn(_SLICE, F.shiftright(F.col(order).cast("bigint"), slice_bits))
 
 
+def known_keys(parent: DataFrame, key: str) -> DataFrame:
+    """The distinct values of ``key``, with ``_known``, to be joined to rows of which many may share one.
+
+    Spark can split such a key's rows only where both sides are exchanged for the join itself.
+    Grouping by a second key, which changes no group, makes it exchange this side anew.
+    """
+    half = F.pmod(F.xxhash64(key), F.lit(2)).alias("_half")
+    return parent.groupBy(key, half).agg(F.max(F.lit(True)).alias("_known")).select(key, "_known")
+
+
 def with_next(
     df: DataFrame,
     group: str,

@@ -1,6 +1,6 @@
-"""Loading jobs: clean the raw exports, append pageviews incrementally, merge orders and refunds.
+"""Loading jobs: clean the raw exports, append pageviews, merge orders and refunds, keep daily figures, publish tables.
 
-All three are restartable. Outputs are either replaced whole or written in
+All are restartable. Outputs are either replaced whole or written in
 batches recorded in a log table only after the batch's data is committed, and
 every batch write skips rows the target already holds, so a rerun or a restart
 after a crash never stores a row twice.
@@ -10,16 +10,19 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterable, Mapping
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storefront.functions import TimeRange, month_key
+from storefront.operators.sequences import known_keys
 from storefront.sources import TABLE_SCHEMAS, read_table
 from storefront.plans.storage import output_path, replace_table
+from storefront.streaming.jobs import latest_rows
 
 SID = "website_session_id"
 PID = "website_pageview_id"
@@ -35,25 +38,21 @@ STATS_SCHEMA = T.StructType(
 )
 
 
-def _known(df: DataFrame, key: str) -> DataFrame:
-    return df.select(F.col(key)).distinct().withColumn("_known", F.lit(True))
-
-
 def _with_reason(name: str, df: DataFrame, raw: dict[str, DataFrame]) -> DataFrame:
     """Add ``reason``: why a row cannot be used, or NULL for a clean row."""
     if name == "website_pageviews":
-        df = df.join(_known(raw["website_sessions"], SID), SID, "left")
+        df = df.join(known_keys(raw["website_sessions"], SID), SID, "left")
         reason = F.when(F.col("pageview_url").isNull(), "null_url").when(
             F.col("_known").isNull(), "orphan_session"
         )
     elif name == "web_orders":
-        df = df.join(_known(raw["website_sessions"], SID), SID, "left")
+        df = df.join(known_keys(raw["website_sessions"], SID), SID, "left")
         reason = F.when(F.col("_known").isNull(), "orphan_session")
     elif name == "order_items":
-        df = df.join(_known(raw["web_orders"], "order_id"), "order_id", "left")
+        df = df.join(known_keys(raw["web_orders"], "order_id"), "order_id", "left")
         reason = F.when(F.col("_known").isNull(), "orphan_order")
     elif name == "order_item_refunds":
-        df = df.join(_known(raw["order_items"], "order_item_id"), "order_item_id", "left")
+        df = df.join(known_keys(raw["order_items"], "order_item_id"), "order_item_id", "left")
         reason = F.when(F.col("_known").isNull(), "orphan_item")
     else:
         return df.withColumn("reason", F.lit(None).cast("string"))
@@ -419,3 +418,138 @@ _ORDER_TABLE_SCHEMA = T.StructType(
         T.StructField("net_revenue_usd", T.DecimalType(23, 2)),
     ]
 )
+
+
+# Daily figures
+
+KPI_SCHEMA = T.StructType(
+    [
+        T.StructField("kpi_date", T.DateType()),
+        T.StructField("sessions", T.LongType()),
+        T.StructField("visitors", T.LongType()),
+        T.StructField("pageviews", T.LongType()),
+        T.StructField("orders", T.LongType()),
+        T.StructField("revenue_usd", T.DecimalType(22, 2)),
+        T.StructField("refunds_usd", T.DecimalType(22, 2)),
+    ]
+)
+# What the daily figures need of each export: an id to count once, and an amount.
+_KPI_COLUMNS = {
+    "website_sessions": ("user_id", None),
+    "website_pageviews": (PID, None),
+    "web_orders": ("order_id", "price_usd"),
+    "order_item_refunds": ("order_item_refund_id", "refund_amount_usd"),
+}
+_KPI_LEDGER = T.StructType(
+    [
+        T.StructField("kpi_date", T.DateType()),
+        T.StructField("export", T.StringType()),
+        T.StructField("id", T.LongType()),
+        T.StructField("amount", T.DecimalType(12, 2)),
+        T.StructField("kpi_month", T.StringType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
+
+def _daily_figures(ledger: DataFrame) -> DataFrame:
+    """The figures of every date in the ledger. Ids are counted once each, rows and amounts as they are."""
+    # One row per distinct id first, so that a busy day is spread over all tasks.
+    per_id = ledger.groupBy("kpi_date", "export", "id").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("amount").alias("amount")
+    )
+
+    def total(value: Column, export: str, otherwise: object = 0) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("export") == export, value)), F.lit(otherwise))
+
+    one = F.lit(1)
+    return per_id.groupBy("kpi_date").agg(
+        total(F.col("rows"), "website_sessions").alias("sessions"),
+        total(one, "website_sessions").cast("bigint").alias("visitors"),
+        total(one, "website_pageviews").cast("bigint").alias("pageviews"),
+        total(F.col("rows"), "web_orders").alias("orders"),
+        total(F.col("amount"), "web_orders").cast("decimal(22,2)").alias("revenue_usd"),
+        total(F.col("amount"), "order_item_refunds").cast("decimal(22,2)").alias("refunds_usd"),
+    )
+
+
+def refresh_daily_kpis(spark: SparkSession, exports: Mapping[str, DataFrame], target_dir: str, batch_id: int) -> None:
+    """Take in one batch of new rows and bring the dates that they touch up to date.
+
+    The few columns needed are kept in a ledger, in a part of the batch's own, which a
+    rerun replaces. Only the touched dates are computed again, from the ledger's months that
+    hold them, and logged as the batch's result; the table is each date's latest row.
+    """
+    rows = None
+    for name, (key, amount) in _KPI_COLUMNS.items():
+        part = exports[name].select(
+            F.to_date("created_at").alias("kpi_date"),
+            F.lit(name).alias("export"),
+            F.col(key).alias("id"),
+            (F.col(amount) if amount else F.lit(None)).cast("decimal(12,2)").alias("amount"),
+            month_key("created_at").alias("kpi_month"),
+            F.lit(batch_id).cast("long").alias("batch_id"),
+        )
+        rows = part if rows is None else rows.unionByName(part)
+    ledger_dir = f"{target_dir}/ledger"
+    replace_parts = {"partitionOverwriteMode": "dynamic"}
+    rows.write.mode("overwrite").options(**replace_parts).partitionBy("batch_id", "kpi_month").parquet(ledger_dir)
+    ledger = _ledger(spark, ledger_dir, _KPI_LEDGER)
+    # At most one date per day of history.
+    own = ledger.filter(F.col("batch_id") == batch_id).select("kpi_date", "kpi_month").distinct().collect()
+    months, dates = sorted({r.kpi_month for r in own}), sorted({r.kpi_date for r in own})
+    touched = ledger.filter(F.col("kpi_month").isin(*months) & F.col("kpi_date").isin(*dates))
+    figures = _daily_figures(touched).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    figures.write.mode("overwrite").options(**replace_parts).partitionBy("batch_id").parquet(f"{target_dir}/daily")
+    _record_batches(spark, f"{target_dir}/_batches", [(str(batch_id), -1)])
+
+
+def take_in_batches(
+    spark: SparkSession, batches: Iterable[Mapping[str, DataFrame]], target_dir: str, max_batches: int | None = None
+) -> list[int]:
+    """Refresh the daily figures with each batch not yet taken in, in order; stop after ``max_batches`` if given."""
+    done, taken = _loaded_batches(spark, f"{target_dir}/_batches"), []
+    for batch_id, exports in enumerate(batches):
+        if len(taken) == max_batches:
+            break
+        if str(batch_id) not in done:
+            refresh_daily_kpis(spark, exports, target_dir, batch_id)
+            taken.append(batch_id)
+    return taken
+
+
+def daily_kpis(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The current daily table."""
+    return latest_rows(spark, f"{target_dir}/daily", KPI_SCHEMA, ["kpi_date"])
+
+
+# Catalog tables
+
+CATALOG_SCHEMA = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("row_count", T.LongType()),
+        T.StructField("column_count", T.IntegerType()),
+        T.StructField("first_created_at", T.TimestampNTZType()),
+        T.StructField("last_created_at", T.TimestampNTZType()),
+    ]
+)
+
+
+def publish_catalog_tables(spark: SparkSession, source_dir: str, database: str = "storefront") -> DataFrame:
+    """Publish the six exports as tables of one catalog database and describe what can be read back.
+
+    Every export is checked before the first table is written. Publishing again replaces the
+    tables. Their files lie in the shared folder, so a catalog that was lost can be published
+    anew over them.
+    """
+    exports = {name: read_table(spark, source_dir, name) for name in TABLE_SCHEMAS}
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    rows = []
+    for name, df in exports.items():
+        path = output_path(spark, "catalog", database, name)
+        df.write.mode("overwrite").option("path", path).saveAsTable(f"`{database}`.`{name}`")
+        published = spark.table(f"`{database}`.`{name}`")
+        count, first, last = published.agg(F.count(F.lit(1)), F.min("created_at"), F.max("created_at")).first()
+        rows.append((name, count, len(published.columns), first, last))
+    return spark.createDataFrame(rows, CATALOG_SCHEMA)

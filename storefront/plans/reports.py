@@ -2,7 +2,8 @@
 
 Every function takes ``(spark, source_dir)`` and applies the report's standard
 parameters (windows, segments, cutovers, product ids) as given in its
-operator's defaults. Results are lazy DataFrames; nothing runs until the
+operator's defaults. In place of a folder, each also takes a ``Clickstream``, such as one
+of catalog tables. Results are lazy DataFrames; nothing runs until the
 caller collects or writes them.
 """
 
@@ -15,6 +16,7 @@ from storefront.operators import (
     cohorts,
     conversion,
     graphs,
+    launches,
     models,
     paths,
     quality,
@@ -31,8 +33,8 @@ from storefront.plans.storage import output_path, replace_table
 from storefront.sources import Clickstream
 
 
-def _cs(spark: SparkSession, source_dir: str) -> Clickstream:
-    return Clickstream(spark, source_dir)
+def _cs(spark: SparkSession, source_dir: str | Clickstream) -> Clickstream:
+    return source_dir if isinstance(source_dir, Clickstream) else Clickstream(spark, source_dir)
 
 
 # Traffic sources
@@ -378,3 +380,8 @@ def inactivity_visits(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_touch_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
     c = _cs(spark, source_dir)
     return touches.order_touch_attribution(c.sessions, c.orders)
+
+
+def launch_revenue_lift(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = _cs(spark, source_dir)
+    return launches.launch_revenue_lift(c.sessions, c.orders, c.products)
