@@ -2,15 +2,15 @@
 
 Each task cuts its documents into shards of bounded size and builds a suffix
 array of every shard: the starts of all words, sorted by the text that follows.
-The stretches of the benchmark items are looked up in it by binary search, so
-every verbatim occurrence and its place is found, and no document text is
-shuffled. The suffix array is sorted by the first eight bytes of each suffix;
+Every suffix of the benchmark items is looked up in it by binary search, as far as
+the shortest match that counts; matches of neighbouring suffixes are joined to the longest
+ones. So every verbatim occurrence and its place is found, and no document text is shuffled. The suffix array is sorted by the first eight bytes of each suffix;
 deeper bytes are compared only inside the ranges that a search arrives at.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,8 @@ from storefront.llm.arrow_text import ids_and_bytes, keep_texts, stored, text_sl
 _WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 # Benchmark text that one search block may hold; a larger benchmark is searched block by block.
 BLOCK_BYTES = 32 << 20
+# What is told of a match.
+MATCH = ("item_id", "item_word", "first_word", "n_words")
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -30,18 +32,17 @@ def words_of(text: bytes) -> list[bytes]:
 
 
 class _Block:
-    """The distinct windows of some benchmark items, and which items have each."""
+    """The distinct windows of some benchmark items, and the items and words where each begins."""
 
     def __init__(self, items: list[tuple[int | None, bytes]], window: int):
-        owners: dict[bytes, set[int]] = {}
-        for item_id, text in items:
+        places: dict[bytes, list[tuple[int, int]]] = {}
+        for item, (_, text) in enumerate(items):
             words = words_of(text)
             for i in range(max(1, len(words) - window + 1) if words else 0):
-                own = owners.setdefault(b" ".join(words[i : i + window]) + b" ", set())
-                if item_id is not None:
-                    own.add(item_id)
-        self.windows = list(owners)
-        self.owners = [sorted(ids) for ids in owners.values()]
+                places.setdefault(b" ".join(words[i : i + window]) + b" ", []).append((item, i))
+        self.ids = [item_id for item_id, _ in items]
+        self.windows = list(places)
+        self.places = list(places.values())
         self.lengths = [w.count(b" ") for w in self.windows]
         self.low = np.array([int.from_bytes(w[:8].ljust(8, b"\x00"), "big") for w in self.windows], np.uint64)
         self.high = np.array([int.from_bytes(w[:8].ljust(8, b"\xff"), "big") for w in self.windows], np.uint64)
@@ -85,18 +86,52 @@ class _Shard:
                 yield int(w), found
 
 
-def _matches(shard: _Shard, blocks: list[_Block]) -> tuple[list, list]:
-    """Per document: the matched stretches as (first word, last word), and the ids of the items in it."""
+def _longest_matches(block: _Block, found: list[tuple[int, np.ndarray]], first: np.ndarray) -> Iterator[tuple[int, dict]]:
+    """(document, match) for the longest match of each item in each document, the leftmost of equally long ones.
+
+    Windows that begin at consecutive words of an item and of a document are one longer match.
+    """
+    places = [(w, item, i, at) for w, at in found for item, i in block.places[w]]
+    if not places:
+        return
+    sizes = [len(at) for *_, at in places]
+    size, item, i = (np.repeat(column, sizes) for column in zip(*[(block.lengths[w], item, i) for w, item, i, _ in places]))
+    at = np.concatenate([at for *_, at in places])
+    doc = np.searchsorted(first, at, side="right") - 1
+    order = np.lexsort((i, at - i, item, doc))
+    size, item, i, at, doc = size[order], item[order], i[order], at[order], doc[order]
+    goes_on = (np.diff(i) == 1) & (np.diff(at) == 1) & (np.diff(item) == 0) & (np.diff(doc) == 0)
+    starts = np.flatnonzero(np.r_[True, ~goes_on])
+    ends = np.r_[starts[1:], len(at)] - 1
+    n_words = i[ends] - i[starts] + size[ends]
+    best: dict[tuple[int, int], dict] = {}
+    for k in np.lexsort((at[starts], -n_words)):
+        start = starts[k]
+        item_id = block.ids[item[start]]
+        if item_id is not None and (doc[start], item_id) not in best:
+            best[doc[start], item_id] = {
+                "item_id": item_id, "item_word": int(i[start]), "first_word": int(at[start] - first[doc[start]]),
+                "n_words": int(n_words[k]),
+            }
+    yield from ((doc, match) for (doc, _), match in best.items())
+
+
+def _matches(shard: _Shard, blocks: Iterable[_Block]) -> tuple[list, list]:
+    """Per document: the matched stretches as (first word, last word), and the longest match of each item."""
     total = int(shard.n_words.sum())
     first = np.concatenate([[0], np.cumsum(shard.n_words)])
     change = np.zeros(total + 1, dtype=np.int64)
-    items: list[set[int]] = [set() for _ in shard.n_words]
+    longest: list[dict[int, dict]] = [{} for _ in shard.n_words]
     for block in blocks:
-        for w, found in shard.find(block):
-            np.add.at(change, found, 1)
-            np.add.at(change, found + block.lengths[w], -1)
-            for doc in np.unique(np.searchsorted(first, found, side="right") - 1):
-                items[doc].update(block.owners[w])
+        found = list(shard.find(block))
+        for w, at in found:
+            np.add.at(change, at, 1)
+            np.add.at(change, at + block.lengths[w], -1)
+        for doc, match in _longest_matches(block, found, first):
+            own = longest[doc].setdefault(match["item_id"], match)
+            # An id may have texts in several blocks.
+            if (-match["n_words"], match["first_word"]) < (-own["n_words"], own["first_word"]):
+                longest[doc][match["item_id"]] = match
     hit = np.cumsum(change[:-1]) > 0
     spans: list[list[dict]] = [[] for _ in shard.n_words]
     for doc in np.unique(np.searchsorted(first, np.flatnonzero(hit), side="right") - 1):
@@ -105,7 +140,7 @@ def _matches(shard: _Shard, blocks: list[_Block]) -> tuple[list, list]:
             {"first_word": int(a), "last_word": int(b) - 1}
             for a, b in zip(np.flatnonzero(own == 1), np.flatnonzero(own == -1))
         ]
-    return spans, [sorted(ids) for ids in items]
+    return spans, [[own[item_id] for item_id in sorted(own)] for own in longest]
 
 
 def _blocks(benchmark: DataFrame, id_col: str, text_col: str) -> list:
@@ -136,9 +171,10 @@ def benchmark_matches(
     An item with fewer words, but at least one, is searched as a whole. Words are
     runs of letters, digits and non-ASCII characters, with A-Z lower-cased.
     Returns one row per input row: the id under its own name, ``n_words``, ``spans``
-    (maximal matched stretches as first and last word number, from 0) and ``items``
-    (ids of the items with a match, in order). Null and empty texts have no words; items
-    with a null id are matched but not listed. An empty benchmark matches nothing.
+    (maximal matched stretches as first and last word number, from 0), ``items`` (ids of the
+    items with a match, in order) and ``longest``: for each of these items its longest verbatim
+    match, with the words where it starts in the item and in the document, and its number of
+    words. Null and empty texts have no words; items with a null id are matched but not listed. An empty benchmark matches nothing.
     """
     shared = _blocks(benchmark, item_id_col, item_text_col)
 
@@ -147,18 +183,23 @@ def benchmark_matches(
         only = [_Block(shared[0].value, window)] if len(shared) == 1 else None
         for part in text_slices(batches):
             shard = _Shard(part.column("text").to_pylist())
-            spans, items = _matches(shard, only or (_Block(s.value, window) for s in shared))
+            spans, longest = _matches(shard, only or (_Block(s.value, window) for s in shared))
             yield pa.record_batch(
                 [
                     part.column("id"),
                     pa.array(shard.n_words),
                     pa.array(spans, pa.list_(pa.struct([("first_word", pa.int64()), ("last_word", pa.int64())]))),
-                    pa.array(items, pa.list_(pa.int64())),
+                    pa.array([[match["item_id"] for match in own] for own in longest], pa.list_(pa.int64())),
+                    pa.array(longest, pa.list_(pa.struct([(name, pa.int64()) for name in MATCH]))),
                 ],
-                names=["id", "n_words", "spans", "items"],
+                names=["id", "n_words", "spans", "items", "longest"],
             )
 
-    schema = "id long, n_words long, spans array<struct<first_word: long, last_word: long>>, items array<long>"
+    match = ", ".join(f"{name}: long" for name in MATCH)
+    schema = (
+        "id long, n_words long, spans array<struct<first_word: long, last_word: long>>, items array<long>, "
+        f"longest array<struct<{match}>>"
+    )
     return ids_and_bytes(docs, id_col, text_col).mapInArrow(run, schema).withColumnRenamed("id", id_col)
 
 

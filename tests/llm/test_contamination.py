@@ -60,6 +60,36 @@ def test_matches_every_window(spark):
     check(spark, *sample())
 
 
+def longest_match(item, own, window):
+    """(words, -place in the document) of the longest run that both word lists share, if long enough."""
+    best = None
+    for i in range(len(item)):
+        for at in range(len(own)):
+            n = 0
+            while i + n < len(item) and at + n < len(own) and item[i + n] == own[at + n]:
+                n += 1
+            if n >= min(window, len(item)) and (best is None or (n, -at) > best):
+                best = (n, -at)
+    return best
+
+
+def test_longest_match_of_each_item(spark):
+    texts, items = sample()
+    texts = [t for t in texts if t is None or len(t) < 2000]
+    texts.append("a b c d " + " ".join(items[2][1].split()[1:]) + " " + items[2][1])
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    for row in benchmark_matches(documents(spark, texts), benchmark).collect():
+        own, want = words(texts[row.doc_id - 1]), {}
+        for item_id, item in items:
+            match = longest_match(words(item), own, 10)
+            if match and item_id is not None and match > want.get(item_id, (0, 0)):
+                want[item_id] = match
+        assert {m.item_id: (m.n_words, -m.first_word) for m in row.longest} == want
+        for m in row.longest:
+            part = own[m.first_word : m.first_word + m.n_words]
+            assert any(words(item)[m.item_word : m.item_word + m.n_words] == part for i, item in items if i == m.item_id)
+
+
 def test_a_large_benchmark_is_searched_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(contamination, "BLOCK_BYTES", 400)
     check(spark, *sample())
