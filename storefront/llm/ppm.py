@@ -1,22 +1,15 @@
 """Language-model scores of documents by prediction by partial matching over bytes.
 
-A text is scored as its tokens: words, each closed by a blank, and one end. Matches
-are tried from the longest to the shortest, and each failure costs an escape:
-
-1. What followed the previous token when the document last had it (adaptive).
-2. The whole token, by its count in the documents learnt from.
-3. Its bytes, by a trie of contexts of up to ``ORDER`` bytes inside the token. A byte
-   that never followed a context escapes to the next shorter one.
-
-Below an escape, what the longer match has ruled out is excluded (but for step 1,
-which rules out a single token).
-
-Steps 2 and 3 do not depend on the document. So the trie is counted over the table of
-distinct tokens, each of them is spelt once, and a document adds up its tokens'
-values. The whole trie is kept, however large it grows: it is dealt out by the last
-bytes of its contexts, and each predicted byte goes to the task that has its contexts.
-The values of the most frequent tokens travel to every task; those of all other
-tokens are joined.
+A text is its words in lower case, joined by blanks and closed by a line end. Each byte is
+predicted from the ``ORDER`` bytes before it, across words, by a trie of what followed
+these bytes in the documents learnt from. A byte that never followed them escapes to the
+next shorter context, where the bytes that the longer one has ruled out are excluded.
+
+A prediction depends on nothing but the context and the byte. So the trie is never walked
+for a document: each different stretch of context and byte in the corpus is counted and
+valued once, and a document adds up the values of its own. The whole trie is kept,
+however large it grows. It is valued in tasks dealt out by the last bytes of the contexts,
+and the values go to the documents in blocks of bounded size, one scan for each block.
 """
 
 from __future__ import annotations
@@ -24,52 +17,53 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import lgamma, log
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storefront.llm.arrow_text import ids_and_bytes, joined_bytes, shuffle_parts, stored, text_bytes_of, text_slices
+from storefront.llm.arrow_text import ids_and_bytes, shuffle_parts, stored, text_bytes_of, text_slices
 
-# Bytes of context. With the predicted byte and a length mark, a trie node fits a 64-bit integer.
+# Bytes of context. With the predicted byte and a length mark, a trie node ("gram") fits a 64-bit integer.
 ORDER = 6
 # Trie nodes of up to this many bytes go to every task: at most 256 + 256 ** 2 + 256 ** 3 of them.
 SHARED_BYTES = 3
-# Tokens whose values travel to every task: the most frequent ones of up to 64 bytes.
+# Values that travel to every task at once.
+BLOCK_GRAMS = 8_000_000
+# Tokens whose counts travel to every task: the most frequent ones of up to 64 bytes.
 SHARED_TOKENS = 400_000
 END = b"\n"
 _COUNTER_TOKENS = 1_000_000
-_COUNTER_NODES = 8_000_000
+_COUNTER_GRAMS = 4_000_000
+# Text, and rows of the trie, that a task handles at once.
+_TEXT_BYTES, _TRIE_ROWS = 4 << 20, 1_000_000
+_FULL = ORDER + 1 << 56
 
 # A document's sums over shared tokens, or one other token of it with the times it occurs.
 _PART = pa.schema(
     [
         ("row", pa.int64()), ("id", pa.int64()), ("token", pa.binary()), ("times", pa.int64()),
-        ("scored", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64()),
+        ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()),
     ]
 )
 
 
-def _grams(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each predicted byte with the bytes before it, packed, and the number of predicted bytes per token.
+def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte of the texts with the ``ORDER`` bytes before it, packed, and how many each text has.
 
-    A word is preceded and closed by a blank; the end token is a single byte.
+    Line ends stand before the first byte of a text.
     """
-    data, ends = joined_bytes(tokens)
-    sizes = np.diff(ends)
-    is_end = (sizes == 1) & (data[np.minimum(ends[:-1], max(0, len(data) - 1))] == END[0]) if len(data) else sizes < 0
-    coded = sizes + np.where(is_end, 1, 2)
-    first = np.concatenate([[0], np.cumsum(coded)])
-    flat = np.full(first[-1], 32, dtype=np.int64)
-    flat[np.arange(len(data)) + np.repeat(first[:-1] + 1 - ends[:-1], sizes)] = data
-    place = np.arange(len(flat)) - np.repeat(first[:-1], coded)
-    predicted = np.flatnonzero(place)
-    packed = np.zeros(len(predicted), dtype=np.int64)
-    for back in range(ORDER + 1):
-        packed |= np.where(place[predicted] >= back, flat[predicted - back], 0) << 8 * back
-    return packed | np.minimum(place[predicted] + 1, ORDER + 1) << 56, coded - 1
+    spelt = [b" ".join(text.lower().split()) for text in texts]
+    sizes = np.array([len(text) + 1 for text in spelt], dtype=np.int64)
+    lead = END * ORDER
+    data = np.frombuffer(b"".join([b"\0", *(lead + text + END for text in spelt)]), dtype=np.uint8)
+    packed = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, 8)).view(">i8").ravel().astype(np.int64)
+    # Windows that end inside a lead predict nothing.
+    first = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+    at = np.arange(sizes.sum()) + np.repeat(np.arange(len(sizes)) * ORDER + ORDER, sizes) if len(sizes) else first[:0]
+    return packed[at - ORDER] & ((1 << 56) - 1) | _FULL, sizes
 
 
 def _last_bytes(grams: np.ndarray, length: int) -> np.ndarray:
@@ -77,24 +71,33 @@ def _last_bytes(grams: np.ndarray, length: int) -> np.ndarray:
     return grams & ((1 << 8 * length) - 1) | length << 56
 
 
+def _added(grams: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Each different gram with the sum of its counts."""
+    keys, inverse = np.unique(np.concatenate(grams), return_inverse=True)
+    return keys, np.bincount(inverse, np.concatenate(counts), len(keys)).astype(np.int64)
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up how often each node of the trie occurs in tokens with counts."""
-    keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for part in text_slices(batches, "token", 1 << 20):
-        grams, coded = _grams(part.column("token"))
-        weights = np.repeat(part.column("n").to_numpy(), coded)
-        all_keys, all_counts = [keys], [counts]
-        for length in range(1, ORDER + 2):
-            there = grams >> 56 >= length
-            all_keys.append(_last_bytes(grams[there], length))
-            all_counts.append(weights[there])
-        keys, inverse = np.unique(np.concatenate(all_keys), return_inverse=True)
-        counts = np.zeros(len(keys), np.int64)
-        np.add.at(counts, inverse, np.concatenate(all_counts))
-        if len(keys) > _COUNTER_NODES:
-            yield pa.record_batch([pa.array(keys), pa.array(counts)], names=["gram", "n"])
-            keys, counts = keys[:0], counts[:0]
-    yield pa.record_batch([pa.array(keys), pa.array(counts)], names=["gram", "n"])
+    """How often each gram of the texts occurs in those learnt from."""
+    grams, counts = [], []
+
+    def counted() -> pa.RecordBatch:
+        return pa.record_batch([pa.array(column) for column in _added(grams, counts)], names=["gram", "n"])
+
+    for part in text_slices(batches, limit=_TEXT_BYTES):
+        for learnt in (True, False):
+            texts = part.filter(pa.array(part.column("learnt").to_numpy(zero_copy_only=False) == learnt)).column("text")
+            if len(texts):
+                keys, n = np.unique(_grams(texts.to_pylist())[0], return_counts=True)
+                grams.append(keys)
+                counts.append(n * learnt)
+        if sum(map(len, grams)) > _COUNTER_GRAMS:
+            grams[:], counts[:] = ([column] for column in _added(grams, counts))
+            if len(grams[0]) > _COUNTER_GRAMS // 2:
+                yield counted()
+                grams, counts = [], []
+    if grams:
+        yield counted()
 
 
 def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
@@ -166,95 +169,102 @@ class ByteTrie:
         return out
 
 
-def spell(tokens: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The log10 probability of tokens by the trie: ``number`` and ``spelt``.
+def _nodes(grams: np.ndarray, counts: np.ndarray, lengths: range) -> tuple[np.ndarray, np.ndarray]:
+    """The trie's nodes of the given lengths, from grams at least as long."""
+    levels = [_added([_last_bytes(grams, length)], [counts]) for length in lengths]
+    return tuple(np.concatenate(side) for side in zip(*levels))
 
-    ``tokens`` has ``number`` (unique) and ``token``, ``nodes`` has ``gram`` and ``n``. All
-    contexts of a predicted byte that are longer than the shared ones end alike, so nodes
-    and predictions are dealt out by these last bytes of the context.
-    """
-    short = nodes.filter(F.shiftright("gram", 56) <= SHARED_BYTES).toArrow()
-    shared = tokens.sparkSession.sparkContext.broadcast((short["gram"].to_numpy(), short["n"].to_numpy()))
 
-    def predictions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "token", 1 << 20):
-            grams, coded = _grams(part.column("token"))
-            numbers = np.repeat(part.column("number").to_numpy(), coded)
-            yield pa.record_batch([pa.array(numbers), pa.array(grams)], names=["number", "gram"])
+def _context_end(gram: Column) -> Column:
+    """The last bytes of a gram's context: all nodes longer than the shared ones are counted among grams that agree in them."""
+    return F.shiftright(gram, 8).bitwiseAND(F.lit((1 << 8 * SHARED_BYTES) - 1))
+
+
+def value_grams(grams: DataFrame) -> DataFrame:
+    """The log10 probability ``value`` of the last byte of every ``gram`` after the others, from their counts ``n``."""
+    learnt = grams.filter("n > 0")
+    ends = learnt.groupBy(F.col("gram").bitwiseAND(F.lit((1 << 8 * SHARED_BYTES) - 1)).alias("gram")).agg(F.sum("n").alias("n"))
+    short = ends.toArrow()
+    nodes = _nodes(short["gram"].to_numpy(), short["n"].to_numpy(), range(1, SHARED_BYTES + 1))
+    shared = grams.sparkSession.sparkContext.broadcast(nodes)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, trie = [shared.value], None
-        for batch in batches:
-            numbers, grams, n = (column.to_numpy() for column in batch.columns)
-            asked = n == 0
-            if not asked.all():
-                own.append((grams[~asked], n[~asked]))
-            if asked.any():
-                trie = trie or ByteTrie.build(*(np.concatenate(side) for side in zip(*own)))
-                values = trie.log10_bytes(grams[asked])
-                yield pa.record_batch([pa.array(numbers[asked]), pa.array(values)], names=["number", "spelt"])
-
-    asked = tokens.select("number", "token").mapInArrow(predictions, "number long, gram long")
-    long_nodes = nodes.filter(F.shiftright("gram", 56) > SHARED_BYTES)
-    context = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << 8 * SHARED_BYTES) - 1))
-    # Every task can look up the short ones, so they are spread by their tokens.
-    dealt_by = F.when(F.shiftright("gram", 56) > SHARED_BYTES, context).otherwise(F.col("number"))
+        for keys, counts in _whole_contexts(batches):
+            seen = counts > 0
+            own = _nodes(keys[seen], counts[seen], range(SHARED_BYTES + 1, ORDER + 2))
+            trie = ByteTrie.build(*(np.concatenate(side) for side in zip(shared.value, own)))
+            yield pa.record_batch([pa.array(keys), pa.array(trie.log10_bytes(keys))], names=["gram", "value"])
+
+    dealt = grams.select("gram", "n", _context_end(F.col("gram")).alias("context"))
     return (
-        long_nodes.select(F.lit(0).cast("long").alias("number"), "gram", "n")
-        .union(asked.select("number", "gram", F.lit(0).cast("long")))
-        .repartition(shuffle_parts(tokens.sparkSession), dealt_by)
-        .sortWithinPartitions(F.col("n") == 0)
-        .mapInArrow(look_up, "number long, spelt double")
-        .groupBy("number").agg(F.sum("spelt").alias("spelt"))
+        dealt.repartition(shuffle_parts(grams.sparkSession), "context").sortWithinPartitions("context")
+        .mapInArrow(look_up, "gram long, value double")
     )
 
 
-def _tokens(text: bytes) -> list[bytes]:
-    return [*text.lower().split(), END]
+def _whole_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Grams and counts of about ``_TRIE_ROWS`` rows, cut only between different ends of contexts."""
+    waiting: list[list[np.ndarray]] = []
+    for batch in batches:
+        waiting.append([column.to_numpy() for column in batch.columns])
+        if sum(len(columns[0]) for columns in waiting) > _TRIE_ROWS:
+            whole = [np.concatenate(side) for side in zip(*waiting)]
+            cut = int(np.searchsorted(whole[2], whole[2][-1]))
+            if cut:
+                yield whole[0][:cut], whole[1][:cut]
+            waiting = [[column[cut:] for column in whole]]
+    if waiting:
+        keys, counts, _ = (np.concatenate(side) for side in zip(*waiting))
+        yield keys, counts
+
 
+def _code_lengths(numbered: DataFrame, values: DataFrame) -> DataFrame:
+    """``row``, ``id`` and ``score``, the sum of the values of a text's grams, in one row per block of values."""
+    spark = numbered.sparkSession
+    blocks = max(1, -(-values.count() // BLOCK_GRAMS))
 
-def _unpredicted(tokens: list[bytes]) -> tuple[list[bytes], float]:
-    """The tokens that their document does not predict itself, and log10 of all hits and escapes."""
-    followed: dict[bytes, bytes] = {}
-    hits, escapes, rest, before = 0, 0, [], END
-    for token in tokens:
-        guess = followed.get(before)
-        if guess == token:
-            hits += 1
-        else:
-            escapes += guess is not None
-            rest.append(token)
-            followed[before] = token
-        before = token
-    # Adaptive coding of h hits and e escapes, starting from the odds 0.5 : 4, costs this in any order.
-    bits = lgamma(hits + 0.5) - lgamma(0.5) + lgamma(escapes + 4) - lgamma(4) - lgamma(hits + escapes + 4.5) + lgamma(4.5)
-    return rest, bits / log(10)
+    def scan(block: int) -> DataFrame:
+        own = values.filter(F.pmod(F.xxhash64("gram"), F.lit(blocks)) == block).orderBy("gram").toArrow()
+        shared = spark.sparkContext.broadcast((own["gram"].to_numpy(), own["value"].to_numpy()))
 
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            known, value = shared.value
+            for part in text_slices(batches, limit=_TEXT_BYTES):
+                grams, sizes = _grams(part.column("text").to_pylist())
+                asked, inverse = np.unique(grams, return_inverse=True)
+                at = np.minimum(np.searchsorted(known, asked), max(0, len(known) - 1))
+                found = np.where(known[at] == asked, value[at], 0.0) if len(known) else np.zeros(len(asked))
+                sums = np.add.reduceat(found[inverse], np.cumsum(sizes) - sizes)
+                yield pa.record_batch([part.column("row"), part.column("id"), pa.array(sums)], names=["row", "id", "score"])
 
-def _token_table(docs: DataFrame, learnt: Column, text_col: str) -> DataFrame:
-    """Every distinct token of all documents, with its count in the documents to learn from."""
+        return numbered.select("row", "id", "text").mapInArrow(add_up, "row long, id long, score double")
+
+    scans = [scan(block) for block in range(blocks)]
+    return reduce(DataFrame.unionAll, scans)
+
+
+def _tokens(text: bytes) -> list[bytes]:
+    return [*text.lower().split(), END]
+
+
+def _token_table(texts: DataFrame) -> DataFrame:
+    """Every distinct token of the texts with its count."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: list[Counter] = [Counter(), Counter()]
+        counts: Counter[bytes] = Counter()
 
-        def emit() -> pa.RecordBatch:
-            tokens = [*counts[1], *(counts[0].keys() - counts[1].keys())]
-            n = [*counts[1].values(), *[0] * (len(tokens) - len(counts[1]))]
-            counts[0].clear()
-            counts[1].clear()
-            return pa.record_batch([pa.array(tokens, pa.binary()), pa.array(n, pa.int64())], names=["token", "n"])
+        def counted() -> pa.RecordBatch:
+            return pa.record_batch([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], names=["token", "n"])
 
         for part in text_slices(batches):
-            for text, flag in zip(part.column("text").to_pylist(), part.column("learnt").to_pylist()):
-                counts[flag].update(_tokens(text))
-            if len(counts[0]) + len(counts[1]) > _COUNTER_TOKENS:
-                yield emit()
-        yield emit()
+            for text in part.column("text").to_pylist():
+                counts.update(_tokens(text))
+            if len(counts) > _COUNTER_TOKENS:
+                yield counted()
+                counts.clear()
+        yield counted()
 
-    return (
-        docs.select(text_bytes_of(text_col).alias("text"), learnt.alias("learnt"))
-        .mapInArrow(run, "token binary, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    )
+    return texts.mapInArrow(run, "token binary, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
 def score_documents(docs: DataFrame, learnt: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -268,64 +278,47 @@ def score_documents(docs: DataFrame, learnt: Column, id_col: str = "doc_id", tex
     nothing to learn from, all bytes are equally likely.
     """
     spark = docs.sparkSession
-    counted = stored(
-        _token_table(docs, learnt, text_col).withColumn("number", F.monotonically_increasing_id()), "tokens"
-    )
-    known = counted.filter("n > 0")
-    train_tokens, types = known.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    nodes = stored(
-        known.select("token", "n").mapInArrow(_count_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")),
-        "contexts",
-    )
-    spelt = stored(counted.join(spell(counted, nodes), "number"), "spelt-tokens")
-    # After an escape from whole tokens the known ones are excluded: their share goes to the others.
-    share = spelt.filter("n > 0").agg(F.coalesce(F.sum(F.pow(F.lit(10.0), "spelt")), F.lit(0.0))).first()[0]
-    escape = np.log10(0.5 * types / train_tokens) if types else 0.0
-    valued = known.select("token", "n", F.log10((F.col("n") - 0.5) / max(train_tokens, 1)).alias("score")).union(
-        spelt.filter("n = 0").select("token", "n", F.col("spelt") + float(escape - np.log10(max(1 - share, 1e-9))))
-    )
-    frequent = _most_frequent(valued.filter("n > 0 AND octet_length(token) <= 64"), SHARED_TOKENS).toArrow()
-    shared = spark.sparkContext.broadcast(
-        (frequent["token"].to_pylist(), np.log10(frequent["n"].to_numpy() + 1.0), frequent["score"].to_numpy())
+    texts = docs.select(text_bytes_of(text_col).alias("text"), F.coalesce(learnt, F.lit(False)).alias("learnt"))
+    counted = stored(_token_table(texts.filter("learnt").select("text")), "tokens")
+    train_tokens, types = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    grams = stored(
+        texts.mapInArrow(_count_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")), "contexts"
     )
+    values = stored(value_grams(grams), "context-values")
+
+    frequent = _most_frequent(counted.filter("octet_length(token) <= 64"), SHARED_TOKENS).toArrow()
+    shared = spark.sparkContext.broadcast((frequent["token"].to_pylist(), np.log10(frequent["n"].to_numpy() + 1.0)))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, base, score = shared.value
-        number = {token: i for i, token in enumerate(tokens)}
+        base = dict(zip(*shared.value))
         for part in text_slices(batches):
             rows: list[tuple] = []
             for doc_id, text, key in zip(*(column.to_pylist() for column in part.columns)):
                 own = _tokens(text)
-                open_tokens, coded = _unpredicted(own)
-                at = np.array([number.get(token, -1) for token in own])
-                open_at = np.array([number.get(token, -1) for token in open_tokens], dtype=np.int64)
-                known = at[at >= 0]
-                sums = base[known].sum(), coded + score[open_at[open_at >= 0]].sum()
+                known = [base[token] for token in own if token in base]
                 # A token never holds a blank, so this row's key meets no token in the join.
-                rows.append((key, doc_id, b" %d" % key, 0, 0, len(own), len(known), *sums))
+                rows.append((key, doc_id, b" %d" % key, 0, len(own), len(known), sum(known)))
                 if len(known) < len(own):
-                    times = Counter(token for token in own if token not in number)
-                    scored = Counter(token for token in open_tokens if token not in number)
-                    rows.extend((key, doc_id, t, n, scored[t], 0, 0, 0.0, 0.0) for t, n in times.items())
+                    times = Counter(token for token in own if token not in base)
+                    rows.extend((key, doc_id, token, n, 0, 0, 0.0) for token, n in times.items())
             yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), _PART.types)], schema=_PART)
 
     numbered = ids_and_bytes(docs, id_col, text_col).withColumn("row", F.monotonically_increasing_id())
     parts = numbered.mapInArrow(
-        add_up,
-        "row long, id long, token binary, times long, scored long, n_tokens long, n_known long, base double, score double",
+        add_up, "row long, id long, token binary, times long, n_tokens long, n_known long, base double"
+    )
+    zero = F.lit(0).cast("long")
+    tokens = parts.join(counted.withColumnRenamed("n", "count"), "token", "left").select(
+        "row", "id", "n_tokens",
+        (F.col("n_known") + F.when(F.col("count") > 0, F.col("times")).otherwise(0)).alias("n_known"),
+        (F.col("base") + F.coalesce(F.col("times") * F.log10(F.col("count") + 1), F.lit(0.0))).alias("base"),
+        F.lit(0.0).alias("score"),
     )
-    rare = valued.select("token", F.col("n").alias("count"), F.col("score").alias("token_score"))
-    nothing = F.lit(0.0)
-    summed = (
-        parts.join(rare, "token", "left")
-        .groupBy("row", "id")
-        .agg(
-            F.sum("n_tokens").alias("n_tokens"),
-            F.sum(F.col("n_known") + F.when(F.col("count") > 0, F.col("times")).otherwise(0)).alias("n_known"),
-            F.sum(F.col("base") + F.coalesce(F.col("times") * F.log10(F.col("count") + 1), nothing)).alias("base"),
-            F.sum(F.col("score") + F.coalesce(F.col("scored") * F.col("token_score"), nothing)).alias("score"),
-        )
+    coded = _code_lengths(numbered, values).select(
+        "row", "id", zero.alias("n_tokens"), zero.alias("n_known"), F.lit(0.0).alias("base"), "score"
     )
+    names = ("n_tokens", "n_known", "base", "score")
+    summed = tokens.unionAll(coded).groupBy("row", "id").agg(*[F.sum(name).alias(name) for name in names])
     norm = float(np.log10(float(train_tokens + types + 1)))
     return summed.select(
         F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"),

@@ -7,7 +7,6 @@ import re
 from collections import Counter, defaultdict
 from math import log10
 
-import pyarrow as pa
 import pytest
 from corpus import documents, odd_texts, prose
 from pyspark.sql import functions as F
@@ -21,19 +20,26 @@ def plain_tokens(text):
     return [w.encode() for w in re.findall(r"[^\x20\x09-\x0D]+", text)] + [END]
 
 
-def plain_log10(counts, token):
-    """Code length of one token by escapes and exclusion, one byte at a time."""
+def plain_bytes(text):
+    """The bytes predicted, with the line ends before them."""
+    return END * ORDER + b" ".join(plain_tokens(text)[:-1]) + END
+
+
+def plain_model(texts):
     after = defaultdict(Counter)
-    spell = lambda t: b" " + t if t == END else b" " + t + b" "
-    for other, n in counts.items():
-        whole = spell(other)
-        for i in range(1, len(whole)):
-            for start in range(max(0, i - ORDER), i + 1):
-                after[whole[start:i]][whole[i]] += n
-    whole, total = spell(token), 0.0
-    for i in range(1, len(whole)):
+    for whole in map(plain_bytes, texts):
+        for i in range(ORDER, len(whole)):
+            for start in range(i - ORDER, i + 1):
+                after[whole[start:i]][whole[i]] += 1
+    return after
+
+
+def plain_log10(after, text):
+    """Code length of one text by escapes and exclusion, one byte at a time."""
+    whole, total = plain_bytes(text), 0.0
+    for i in range(ORDER, len(whole)):
         ruled_out = set()
-        for start in range(max(0, i - ORDER), i + 1):
+        for start in range(i - ORDER, i + 1):
             seen = {b: n for b, n in after[whole[start:i]].items() if b not in ruled_out}
             if not seen:
                 continue
@@ -47,16 +53,23 @@ def plain_log10(counts, token):
     return total
 
 
-def test_spelling_equals_the_plain_model(spark):
-    """The trie is dealt out over several tasks; every token still meets all of its contexts."""
+@pytest.mark.parametrize("size", [8_000_000, 3_000])
+def test_scores_equal_the_plain_model(spark, monkeypatch, size):
+    """The trie is dealt out over several tasks, and its values over several scans when blocks are small."""
+    monkeypatch.setattr(ppm, "BLOCK_GRAMS", size)
     rng = random.Random(8)
-    counts = Counter(plain_tokens(prose(rng, 300)) + plain_tokens("ab abc abcdefghijk éé é"))
-    learnt = spark.createDataFrame([(bytearray(t), n) for t, n in counts.items()], "token binary, n long")
-    nodes = learnt.mapInArrow(ppm._count_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    tokens = [*counts][:40] + [b"x", b"zzz", b"abcdefghijkl", b"\xff", "ß".encode(), b"kalox", b"q" * 5000, END]
-    asked = spark.createDataFrame([(i, bytearray(t)) for i, t in enumerate(tokens)], "number long, token binary")
-    got = {r.number: r.spelt for r in ppm.spell(asked, nodes).collect()}
-    assert [got[i] for i in range(len(tokens))] == pytest.approx([plain_log10(counts, t) for t in tokens])
+    texts = [t for t in odd_texts() if len(t or "") < 10_000] + [prose(rng, 80) for _ in range(25)] + ["ß kalox", "q" * 500]
+    after = plain_model(t for i, t in enumerate(texts, 1) if i % 3)
+    got = {r.doc_id: r.score for r in score_documents(documents(spark, texts), F.col("doc_id") % 3 != 0).collect()}
+    assert [got[i] for i in range(1, len(texts) + 1)] == pytest.approx([plain_log10(after, t) for t in texts])
+
+
+def test_contexts_cross_words(spark):
+    """Words in the order that was learnt score above the same words in another order."""
+    learnt = ["one two three four five six"] * 3 + ["six five four three two one"]
+    texts = [*learnt, "one two three four five six", "four one six three five two"]
+    got = {r.doc_id: r for r in score_documents(documents(spark, texts), F.col("doc_id") <= 4).collect()}
+    assert got[5].score > got[6].score + 3 and got[5].base_score == pytest.approx(got[6].base_score)
 
 
 @pytest.mark.parametrize("shared", [400_000, 5])
@@ -77,17 +90,6 @@ def test_counts_and_base_score(spark, monkeypatch, shared):
         assert row.score < 0
 
 
-def test_rare_known_tokens_are_excluded_from_spelling(spark):
-    """However much is learnt from, a new token shares only what the known ones leave."""
-    texts = ["word " * 1_200_000, "kalo kane", "kali"]
-    counts = Counter(plain_tokens(texts[0]) + plain_tokens(texts[1]))
-    total = sum(counts.values())
-    left = 1 - sum(10 ** plain_log10(counts, token) for token in counts)
-    new = log10(0.5 * len(counts) / total) + plain_log10(counts, b"kali") - log10(left)
-    rows = score_documents(documents(spark, texts), F.col("doc_id") < 3).filter("doc_id = 3").collect()
-    assert rows[0].score == pytest.approx(new + log10((counts[END] - 0.5) / total), abs=1e-9)
-
-
 def test_known_language_scores_above_noise(spark):
     rng = random.Random(10)
     texts = [prose(rng, 200) for _ in range(60)]
@@ -100,4 +102,4 @@ def test_known_language_scores_above_noise(spark):
 def test_nothing_to_learn_from(spark):
     assert score_documents(documents(spark, []), F.lit(True)).count() == 0
     rows = score_documents(documents(spark, ["ab", None]), F.lit(False)).collect()
-    assert sorted(round(r.score / log10(256)) for r in rows) == [-4, -1]
+    assert sorted(round(r.score / log10(256)) for r in rows) == [-3, -1]
