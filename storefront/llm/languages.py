@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from storefront.llm.arrow_text import SLICE_BYTES, joined_bytes, text_bytes_of, text_slices
 
 BINS = 1 << 16
-ROUNDS = 8
+# A text's shares are settled once a round changes none of them by more than this.
+SETTLED = 1e-3
 UNDETERMINED = "und"
 _LOWER = np.frombuffer(bytes(range(256)).lower(), dtype=np.uint8)
 
@@ -90,10 +91,13 @@ def _mixtures(model: LanguageModel, data: np.ndarray, ends: np.ndarray, penalty:
     first = np.searchsorted(starts, ends[:-1])
     words = np.diff(np.r_[first, len(starts)])
     shares = np.full((len(words), len(model.names)), 1 / len(model.names), dtype=np.float32)
-    for _ in range(ROUNDS):
+    moving = np.ones(len(words), dtype=bool)
+    while moving.any():
         own = likely * np.repeat(shares, words, axis=0)
         own /= np.maximum(own.sum(axis=1, keepdims=True), 1e-30)
-        shares = np.add.reduceat(own, first, axis=0) / words[:, None]
+        after = np.where(moving[:, None], np.add.reduceat(own, first, axis=0) / words[:, None], shares)
+        moving = np.abs(after - shares).max(axis=1) > SETTLED
+        shares = after
     # Nested sets of the most frequent languages, from one upwards, while a further one pays for itself.
     rank = np.argsort(np.argsort(-shares, axis=1, kind="stable"), axis=1)
     best, size = np.full(len(words), -np.inf), np.ones(len(words), dtype=np.int64)

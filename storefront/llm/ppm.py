@@ -38,7 +38,7 @@ END = b"\n"
 _COUNTER_TOKENS = 1_000_000
 _COUNTER_GRAMS = 4_000_000
 # Text, and rows of the trie, that a task handles at once.
-_TEXT_BYTES, _TRIE_ROWS = 4 << 20, 1_000_000
+_TEXT_BYTES, _TRIE_ROWS = 2 << 20, 1_000_000
 _FULL = ORDER + 1 << 56
 
 # A document's sums over shared tokens, or one other token of it with the times it occurs.

@@ -154,7 +154,13 @@ def grade_documents(
 
 
 def drop_low_quality(docs: DataFrame, model: OrdinalModel, at_least: int, least_chance: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, all columns unchanged, that probably reach the grade ``at_least``."""
+    """The rows of ``docs``, all columns unchanged, that probably reach the grade ``at_least``.
+
+    Null and empty texts are dropped. A model that has seen no grade below ``at_least``, or none
+    from there on, can't tell texts apart: then all rows stay.
+    """
+    if not min(model.grades) < at_least <= max(model.grades):
+        return docs
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def wanted() -> Callable[[pa.Array], np.ndarray]:

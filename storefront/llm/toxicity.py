@@ -158,7 +158,9 @@ class ToxicityModel:
 
 
 def _fit_logistic(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Newton's method with a small penalty, which keeps separable labels finite."""
+    """Newton's method with a small penalty, which keeps separable labels finite. Without labels, all chances are near 0."""
+    if not len(labels):
+        return np.r_[np.zeros(features.shape[1]), -50.0]
     rows = np.column_stack([features, np.ones(len(features))])
     weights = np.zeros(rows.shape[1])
     for _ in range(30):
@@ -181,7 +183,7 @@ def fit_toxicity_model(
     """Fit on at most ``sample_rows`` labelled documents for which ``learnt`` is true.
 
     One half of them teaches the two language models, the other half the final
-    probability. Null labels are left out. Without labelled documents every score is 0.5.
+    probability. Null labels are left out. Without labelled documents every score is near 0.
     """
     chosen = (
         labels.filter(learnt).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic"))

@@ -122,5 +122,5 @@ def test_empty_tables_and_models_without_examples(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
     assert grade_documents(some, fit_quality_model(none, labels, F.col("quality")), at_least=1).count() == 2
     toxicity = fit_toxicity_model(none, labels, F.lit(True))
-    assert [r.score for r in score_toxicity(some, toxicity).collect()] == [0.5, 0.5]
+    assert max(r.score for r in score_toxicity(some, toxicity).collect()) < 0.01
     assert {r.lang_pred for r in document_languages(some, learn_languages(none)).collect()} == {"und"}
