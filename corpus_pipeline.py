@@ -3,6 +3,9 @@
 Each stage takes (spark, docs, folder), works on everything its predecessor kept, and
 returns a table; all but the last return the columns of ``documents``. ``folder`` holds
 the tables ``documents``, ``labels`` and ``benchmark``.
+
+Null and empty texts go with the poor ones. Without ratings no document is dropped as poor,
+without benchmark items none as a leak, and an empty ``documents`` table gives an empty result.
 """
 
 from __future__ import annotations
