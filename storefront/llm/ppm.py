@@ -59,7 +59,9 @@ def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.array([len(text) + 1 for text in spelt], dtype=np.int64)
     lead = END * ORDER
     data = np.frombuffer(b"".join([b"\0", *(lead + text + END for text in spelt)]), dtype=np.uint8)
-    packed = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, 8)).view(">i8").ravel().astype(np.int64)
+    packed = data.astype(np.int64)
+    for width in (1, 2, 4):  # windows of two, four and eight bytes
+        packed = packed[:-width] << 8 * width | packed[width:]
     # Windows that end inside a lead predict nothing.
     first = np.concatenate([[0], np.cumsum(sizes)[:-1]])
     at = np.arange(sizes.sum()) + np.repeat(np.arange(len(sizes)) * ORDER + ORDER, sizes) if len(sizes) else first[:0]
@@ -71,6 +73,20 @@ def _last_bytes(grams: np.ndarray, length: int) -> np.ndarray:
     return grams & ((1 << 8 * length) - 1) | length << 56
 
 
+def _places(keys: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """Where each gram stands in ``keys``, which holds all of them in order.
+
+    Most are found by a table of hashes; those whose place there was taken are searched for.
+    """
+    table = np.zeros(1 << 22, dtype=np.int32)
+    slot = lambda grams: (grams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(42)).view(np.int64)
+    table[slot(keys)] = np.arange(len(keys))
+    at = table[slot(grams)]
+    missed = np.flatnonzero(keys[at] != grams)
+    at[missed] = np.searchsorted(keys, grams[missed])
+    return at
+
+
 def _added(grams: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Each different gram with the sum of its counts."""
     keys, inverse = np.unique(np.concatenate(grams), return_inverse=True)
@@ -231,10 +247,10 @@ def _code_lengths(numbered: DataFrame, values: DataFrame) -> DataFrame:
             known, value = shared.value
             for part in text_slices(batches, limit=_TEXT_BYTES):
                 grams, sizes = _grams(part.column("text").to_pylist())
-                asked, inverse = np.unique(grams, return_inverse=True)
+                asked = np.unique(grams)
                 at = np.minimum(np.searchsorted(known, asked), max(0, len(known) - 1))
                 found = np.where(known[at] == asked, value[at], 0.0) if len(known) else np.zeros(len(asked))
-                sums = np.add.reduceat(found[inverse], np.cumsum(sizes) - sizes)
+                sums = np.add.reduceat(found[_places(asked, grams)], np.cumsum(sizes) - sizes)
                 yield pa.record_batch([part.column("row"), part.column("id"), pa.array(sums)], names=["row", "id", "score"])
 
         return numbered.select("row", "id", "text").mapInArrow(add_up, "row long, id long, score double")
