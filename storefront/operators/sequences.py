@@ -33,6 +33,12 @@ def known_keys(parent: DataFrame, key: str) -> DataFrame:
     return parent.groupBy(key, half).agg(F.max(F.lit(True)).alias("_known")).select(key, "_known")
 
 
+def first_by_key(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """The least ``value`` of each ``key`` as ``name``, to be joined as ``known_keys`` is."""
+    half = F.pmod(F.xxhash64(key), F.lit(2)).alias("_half")
+    return df.groupBy(key, half).agg(F.min(value).alias(name)).select(key, name)
+
+
 def with_next(
     df: DataFrame,
     group: str,

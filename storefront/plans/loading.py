@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from storefront.functions import TimeRange, month_key
 from storefront.operators.sequences import known_keys
 from storefront.sources import TABLE_SCHEMAS, read_table
-from storefront.plans.storage import output_path, replace_table
+from storefront.plans.storage import output_path, replace_catalog_table, replace_table
 from storefront.streaming.jobs import latest_rows
 
 SID = "website_session_id"
@@ -539,17 +539,13 @@ CATALOG_SCHEMA = T.StructType(
 def publish_catalog_tables(spark: SparkSession, source_dir: str, database: str = "storefront") -> DataFrame:
     """Publish the six exports as tables of one catalog database and describe what can be read back.
 
-    Every export is checked before the first table is written. Publishing again replaces the
-    tables. Their files lie in the shared folder, so a catalog that was lost can be published
-    anew over them.
+    Every export is checked before the first table is written. Publishing again replaces the tables.
     """
     exports = {name: read_table(spark, source_dir, name) for name in TABLE_SCHEMAS}
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     rows = []
     for name, df in exports.items():
-        path = output_path(spark, "catalog", database, name)
-        df.write.mode("overwrite").option("path", path).saveAsTable(f"`{database}`.`{name}`")
-        published = spark.table(f"`{database}`.`{name}`")
+        published = replace_catalog_table(df, database, name)
         count, first, last = published.agg(F.count(F.lit(1)), F.min("created_at"), F.max("created_at")).first()
         rows.append((name, count, len(published.columns), first, last))
     return spark.createDataFrame(rows, CATALOG_SCHEMA)

@@ -15,13 +15,18 @@ from storefront.operators import (
     approximate,
     cohorts,
     conversion,
+    drivers,
     graphs,
     launches,
+    lost_sessions,
     models,
+    monitoring,
     paths,
     quality,
     reconciliation,
+    refund_delays,
     retention,
+    routes,
     sales,
     sessions,
     tags,
@@ -385,3 +390,32 @@ def order_touch_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
 def launch_revenue_lift(spark: SparkSession, source_dir: str) -> DataFrame:
     c = _cs(spark, source_dir)
     return launches.launch_revenue_lift(c.sessions, c.orders, c.products)
+
+
+def session_routes(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = _cs(spark, source_dir)
+    return routes.session_routes(c.pageviews, c.orders)
+
+
+def daily_traffic_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
+    return monitoring.daily_traffic_monitor(_cs(spark, source_dir).sessions)
+
+
+def refund_delay_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = _cs(spark, source_dir)
+    return refund_delays.refund_delay_curve(c.items, c.refunds)
+
+
+def conversion_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = _cs(spark, source_dir)
+    return drivers.conversion_change_drivers(c.sessions, c.orders)
+
+
+def recover_lost_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the lost sessions, write them and the completed session table, and return the former."""
+    c = _cs(spark, source_dir)
+    lost = replace_table(
+        lost_sessions.lost_sessions(c.sessions, c.pageviews, c.orders), output_path(spark, "lost_sessions")
+    )
+    replace_table(lost_sessions.completed_sessions(c.sessions, lost), output_path(spark, "completed_sessions"))
+    return lost

@@ -33,3 +33,13 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as the whole content of the Parquet table at ``path`` and read it back."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def replace_catalog_table(df: DataFrame, database: str, name: str) -> DataFrame:
+    """Write ``df`` as the whole content of a table of Spark's catalog and read it back.
+
+    Its files lie in the shared folder, so a catalog that was lost can be filled anew over them.
+    """
+    path = output_path(df.sparkSession, "catalog", database, name)
+    df.write.mode("overwrite").option("path", path).saveAsTable(f"`{database}`.`{name}`")
+    return df.sparkSession.table(f"`{database}`.`{name}`")

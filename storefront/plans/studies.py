@@ -11,10 +11,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storefront.plans import reports
-from storefront.plans.storage import output_path, replace_table
+from storefront.plans.loading import publish_catalog_tables
+from storefront.plans.storage import output_path, replace_catalog_table, replace_table
+from storefront.sources import Clickstream, lower_case
 
 Report = Callable[[SparkSession, str], DataFrame]
 
@@ -86,3 +89,37 @@ def product_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
 def user_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five repeat-visitor reports, written under the shared folder."""
     return run_study(spark, source_dir, output_path(spark, "user_analysis"), USER_REPORTS)
+
+
+CASE_SCHEMA = T.StructType(
+    [
+        T.StructField("report", T.StringType()),
+        T.StructField("row_count", T.LongType()),
+        T.StructField("case_matters", T.BooleanType()),
+    ]
+)
+
+
+def same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two tables hold the same rows equally often, in any order."""
+    sides = a.withColumn("_side", F.lit(1)).union(b.withColumn("_side", F.lit(-1)))
+    return sides.groupBy(*a.columns).agg(F.sum("_side").alias("_more")).filter("_more <> 0").isEmpty()
+
+
+def catalog_studies(spark: SparkSession, source_dir: str, database: str = "storefront") -> DataFrame:
+    """All reports of the four studies from catalog tables, written to the same database with letter case ignored.
+
+    The exports are published first. Each report then reads them by name with their text in
+    lower case, as a database that ignores case would compare it, and becomes a table
+    named after it; a rerun replaces the tables. ``case_matters`` tells whether the report would
+    give other rows if case counted, apart from the case of the rows' own text.
+    """
+    publish_catalog_tables(spark, source_dir, database)
+    exports = Clickstream.from_catalog(spark, database)
+    any_case = exports.ignoring_case()
+    rows = []
+    for name, report in (TRAFFIC_REPORTS | SEASONALITY_REPORTS | PRODUCT_REPORTS | USER_REPORTS).items():
+        written = replace_catalog_table(report(spark, any_case), database, name)
+        strict = lower_case(report(spark, exports))
+        rows.append((name, written.count(), not same_rows(lower_case(written), strict)))
+    return spark.createDataFrame(rows, CASE_SCHEMA)

@@ -5,7 +5,8 @@ from storefront.sources.tables import (
     Clickstream,
     SchemaMismatch,
     check_schema,
+    lower_case,
     read_table,
 )
 
-__all__ = ["TABLE_SCHEMAS", "Clickstream", "SchemaMismatch", "check_schema", "read_table"]
+__all__ = ["TABLE_SCHEMAS", "Clickstream", "SchemaMismatch", "check_schema", "lower_case", "read_table"]

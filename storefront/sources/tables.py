@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _LONG, _INT, _STR = T.LongType(), T.IntegerType(), T.StringType()
@@ -82,6 +83,11 @@ def read_catalog_table(spark: SparkSession, schema: str, name: str) -> DataFrame
     return check_schema(spark.table(f"{schema}.{name}"), name)
 
 
+def lower_case(df: DataFrame) -> DataFrame:
+    """``df`` with the text of its string columns in lower case."""
+    return df.select(*[F.lower(f.name).alias(f.name) if f.dataType == _STR else f.name for f in df.schema])
+
+
 class Clickstream:
     """The six exports of one source folder, each read on first use.
 
@@ -97,6 +103,12 @@ class Clickstream:
         exports.table = partial(read_catalog_table, spark, schema)
         return exports
 
+    def ignoring_case(self) -> Clickstream:
+        """The same exports with all text in lower case, so that 'Findit' equals 'findit' in every report."""
+        exports = Clickstream.__new__(Clickstream)
+        exports.table = lambda name: lower_case(self.table(name))
+        return exports
+
     @cached_property
     def sessions(self) -> DataFrame:
         return self.table("website_sessions")
