@@ -41,7 +41,7 @@ _MEMORY_WORDS = 1_000_000
 class WordEvidence:
     """log P(word | toxic) - log P(word | ordinary), remembered for words and byte strings met before.
 
-    ``contexts`` maps the beginning of words, and byte strings inside long words, to how
+    ``contexts`` maps the beginning of words, and byte strings inside words, to how
     often toxic and ordinary text has them, and in how many ways each continues them;
     ``continuations`` maps short byte strings to in how many different words they occur.
     """
@@ -73,10 +73,11 @@ class WordEvidence:
                 if t + o > 1:
                     contexts[start] = (t, ways.get(start, (0, 0))[0], o, ways.get(start, (0, 0))[1])
             ways = above
-        # Further on in a long word, the context is the last bytes instead of the whole beginning.
+        # Further on in a long word, the context is the last bytes instead of the whole beginning. These are counted
+        # in words of every length, so an expression that stands alone in one text is known inside a long word of another.
         later: dict[bytes, tuple[int, int]] = {}
         for word, t, o in rows:
-            for end in range(1, len(word)) if len(word) > DEPTH + 1 else ():
+            for end in range(1, len(word)):
                 for length in LATER:
                     if length < end:
                         part = word[end - length : end + 1]

@@ -84,6 +84,15 @@ def test_toxicity_reads_words_to_their_end():
     assert evidence.of((new[:15] + insult + new[15:]).encode()) > evidence.of(new.encode()) + 2
 
 
+def test_short_toxic_words_are_known_inside_long_ones():
+    """The insult is an invented word that only stands alone in what the model learns from."""
+    rng = random.Random(17)
+    plain = ["".join(rng.choices("abcdeilmnorst", k=rng.randint(4, 9))) for _ in range(400)]
+    evidence = WordEvidence.learn([w.encode() for w in [*plain, "grobnik"]], [2] * 400 + [50], [2] * 400 + [0])
+    start, end = "".join(plain[:3])[:16], plain[3]
+    assert evidence.of(f"{start}grobnik{end}".encode()) > evidence.of(f"{start}{plain[4]}{end}".encode()) + 2
+
+
 def test_quality_is_judged_by_row(spark):
     """Rows that share an id, or have none, do not vouch for each other."""
     rng = random.Random(16)
