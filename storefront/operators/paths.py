@@ -314,8 +314,12 @@ def cross_sell_detail(pageviews: DataFrame, orders: DataFrame, **cart_args) -> D
         "items_purchased",
         "price_usd",
     )
-    rows = carts.join(clicks, F.col("cart_session_id") == F.col("click_session_id"), "left").join(
-        paired, F.col("cart_session_id") == F.col("order_session_id"), "left"
+    clicked = carts.join(clicks, F.col("cart_session_id") == F.col("click_session_id"), "left")
+    # The second key follows from the first. With it both sides are exchanged for this join itself, and only
+    # then can Spark split a session with very many rows, here and in the joins before.
+    half = [F.pmod(F.xxhash64(key), F.lit(2)) for key in ("cart_session_id", "order_session_id")]
+    rows = clicked.join(
+        paired, (F.col("cart_session_id") == F.col("order_session_id")) & (half[0] == half[1]), "left"
     )
     # The pageview id splits the sort range of a session with very many rows.
     return rows.orderBy("cart_session_id", "cart_pageview_id").select(

@@ -7,7 +7,11 @@ import io
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from storefront.operators import paths
 from storefront.plans import reports
+from storefront.sources import Clickstream
 from testdata import data_dir
 
 LAZY_REPORTS = [
@@ -69,3 +73,52 @@ def test_top_pages_shuffle_only_sketches(spark):
     plan = _plan(reports.approx_top_pages(spark, data_dir("sf0.001")))
     assert "partial_approx_top_k" in plan
     assert plan.count("Exchange") == plan.count("hashpartitioning(_groupingexpression")
+
+
+# Small thresholds let a few thousand rows count as a skewed partition.
+SKEW = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    "spark.sql.files.maxPartitionBytes": "64k",
+    "spark.sql.shuffle.partitions": "32",
+}
+
+
+def _last_join(df) -> str:
+    """The join that makes the rows of ``df``, from the plan that ran."""
+    run = df._jdf.queryExecution()
+    run.toRdd().count()
+    plan = run.executedPlan().toString()
+    return next(line for line in plan.splitlines() if "Join" in line)
+
+
+@pytest.fixture()
+def small_skew(spark):
+    before = {key: spark.conf.get(key, None) for key in SKEW}
+    for key, value in SKEW.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value) if value is not None else spark.conf.unset(key)
+
+
+def _with_hot_session(exports):
+    """The pageviews with a tenth of them given to one session, made up for the test."""
+    hot = F.when(F.pmod(F.xxhash64("website_pageview_id"), F.lit(10)) == 0, F.lit(1).cast("bigint"))
+    return exports.pageviews.withColumn("website_session_id", F.coalesce(hot, "website_session_id")).repartition(16)
+
+
+def test_carts_of_a_hot_session_are_split(spark, small_skew):
+    exports = Clickstream(spark, data_dir("sf0.1"))
+    assert "skew=true" in _last_join(paths.cross_sell_detail(_with_hot_session(exports), exports.orders))
+
+
+def test_followups_of_a_hot_session_are_spread(spark, small_skew):
+    exports = Clickstream(spark, data_dir("sf0.1"))
+    pairs = paths.product_view_followups(_with_hot_session(exports), exports.products).filter("website_session_id = 1")
+    tasks = sorted(r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect())
+    assert len(tasks) > 8 and tasks[-1] < sum(tasks) / 5
