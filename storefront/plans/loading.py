@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storefront.functions import TimeRange, month_key
-from storefront.operators.sequences import known_keys
+from storefront.operators.sequences import known_keys, parts_for
 from storefront.sources import TABLE_SCHEMAS, read_table
 from storefront.plans.storage import output_path, replace_catalog_table, replace_table
 from storefront.streaming.jobs import latest_rows
@@ -454,8 +454,10 @@ _KPI_LEDGER = T.StructType(
 
 def _daily_figures(ledger: DataFrame) -> DataFrame:
     """The figures of every date in the ledger. Ids are counted once each, rows and amounts as they are."""
-    # One row per distinct id first, so that a busy day is spread over all tasks.
-    per_id = ledger.groupBy("kpi_date", "export", "id").agg(
+    # One row per distinct id first, so that a busy day is spread over all tasks. Few ids repeat, so rows are
+    # dealt out before they are grouped: a group per id of a whole file would fill the memory of the task that reads it.
+    dealt = ledger.repartition(parts_for(ledger), "kpi_date", "export", "id")
+    per_id = dealt.groupBy("kpi_date", "export", "id").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("amount").alias("amount")
     )
 

@@ -35,6 +35,15 @@ def test_batches_stops_and_reruns_change_nothing(spark, scratch_dir, parts):
     assert_same(loading.daily_kpis(spark, scratch_dir), reference_sql("daily_kpi_refresh"), "odd")
 
 
+def test_rows_are_dealt_out_before_they_are_grouped(spark):
+    """The task that reads a file holds no group per id of it."""
+    ledger = spark.range(10).selectExpr(
+        "date'2014-01-01' AS kpi_date", "'web_orders' AS export", "id", "cast(1 AS decimal(12,2)) AS amount"
+    )
+    plan = loading._daily_figures(ledger)._jdf.queryExecution().sparkPlan().toString()
+    assert "Exchange" in plan[plan.rindex("HashAggregate"):]
+
+
 def test_a_batch_computes_only_the_dates_it_touches(spark, scratch_dir):
     tables = {name: read_table(spark, data_dir("odd"), name) for name in EXPORTS}
     loading.refresh_daily_kpis(spark, tables, scratch_dir, 0)
