@@ -15,6 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from storefront.operators.sequences import parts_for
 from storefront.plans.storage import shared_dir
 
 SID = "website_session_id"
@@ -41,12 +42,11 @@ def ordered_pageviews(pageviews: DataFrame) -> DataFrame:
 
     The stretches are kept in the checkpoint folder: drawn anew, they could differ.
     """
-    spark = pageviews.sparkSession
-    shared_dir(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared_dir(pageviews.sparkSession)
+    parts = parts_for(pageviews)
     dealt = pageviews.repartitionByRange(parts, SID, "created_at", PID).withColumn(_STRETCH, F.spark_partition_id())
     # Copies are equal in every column, so they share a stretch.
-    return dealt.checkpoint().repartition(_STRETCH, SID).distinct()
+    return dealt.checkpoint().repartition(parts, _STRETCH, SID).distinct()
 
 
 def _carried(views: DataFrame, summary: Mapping[str, Column], columns: Mapping[str, Column]) -> DataFrame:
