@@ -43,6 +43,20 @@ def test_a_session_with_a_tenth_of_all_rows_is_cut(spark):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
 
 
+def test_more_rows_give_more_stretches(spark):
+    """Two million rows don't share the one task that the session's setting would give them."""
+    rows = spark.range(2_000_000).select(
+        F.col("id").alias("website_pageview_id"), F.lit(dt.datetime(2014, 1, 1)).cast("timestamp_ntz").alias("created_at"),
+        F.lit(1).cast("bigint").alias("website_session_id"), F.lit("/home").alias("pageview_url"),
+    )
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        sizes = [r["count"] for r in timelines.ordered_pageviews(rows).groupBy("_stretch").count().collect()]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert sum(sizes) == 2_000_000 and max(sizes) < 600_000
+
+
 def test_a_pause_of_exactly_half_an_hour_goes_on(spark):
     start = dt.datetime(2014, 3, 30, 1, 45)
     half = dt.timedelta(minutes=30)
