@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from storefront.functions import TimeRange, count_ratio, money_ratio, pct, period_label
 from storefront.operators.conversion import orders_by_session
-from storefront.operators.sequences import SLICE_BITS, aggregate_following
+from storefront.operators.sequences import aggregate_following, slice_bits_for
 
 SID = "website_session_id"
 PID = "website_pageview_id"
@@ -235,9 +235,10 @@ def product_view_followups(
     )
     flag_names = ["cart_page", "shipping_page", "billing_page", "thank_you_page"]
     # A view meets the later rows slice by slice of their ids, so that a session with very many rows is spread.
-    sliced = later.withColumn("_slice", F.shiftright("later_id", SLICE_BITS))
+    bits = slice_bits_for(later, "later_id")
+    sliced = later.withColumn("_slice", F.shiftright("later_id", bits))
     spread = views.join(sliced.select(SID, "_slice").distinct(), SID).filter(
-        F.col("_slice") >= F.shiftright("view_id", SLICE_BITS)
+        F.col("_slice") >= F.shiftright("view_id", bits)
     )
     pairs = (
         spread.join(sliced, [SID, "_slice"])

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storefront.operators.sequences import known_keys, with_next
+from storefront.operators.sequences import known_keys, slice_bits_for, with_next
 
 SID = "website_session_id"
 PID = "website_pageview_id"
@@ -56,7 +56,7 @@ def late_pageviews(pageviews: DataFrame) -> DataFrame:
     successor operator, so a session holding many rows is split.
     """
     pv = pageviews.dropDuplicates([PID]).select(SID, PID, "created_at")
-    pairs = with_next(pv, SID, PID, ["created_at"])
+    pairs = with_next(pv, SID, PID, ["created_at"], slice_bits=slice_bits_for(pageviews, PID))
     return pairs.filter(F.col("next_created_at") < F.col("created_at"))
 
 

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from storefront.functions import channel_group
 from storefront.functions.channels import DEFAULT_CHANNEL_RULES
-from storefront.operators.sequences import SLICE_BITS
+from storefront.operators.sequences import slice_bits_for
 
 SID = "website_session_id"
 
 
 def order_touch_attribution(
-    sessions: DataFrame, orders: DataFrame, rules=DEFAULT_CHANNEL_RULES, slice_bits: int = SLICE_BITS
+    sessions: DataFrame, orders: DataFrame, rules=DEFAULT_CHANNEL_RULES, slice_bits: int | None = None
 ) -> DataFrame:
     """Orders and revenue per channel group by first touch, last touch and all touches alike.
 
@@ -28,6 +28,8 @@ def order_touch_attribution(
     """
     labels = [*dict.fromkeys(rule.label for rule in rules), None]
     names = [f"_n{i}" for i in range(len(labels))]
+    if slice_bits is None:
+        slice_bits = slice_bits_for(sessions, SID)
     slice_of = F.shiftright(SID, slice_bits).alias("_slice")
     touch = F.struct(SID, channel_group(rules).alias("channel_group"))
     touches = sessions.select("user_id", SID, slice_of, touch.alias("touch"), F.lit(None).cast("decimal(12,2)").alias("price_usd"))

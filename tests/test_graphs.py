@@ -208,6 +208,16 @@ def test_following_rows_of_a_hot_group_meet_slice_by_slice(spark, slice_bits):
     assert spread > 8 if slice_bits == 3 else spread == 1
 
 
+def test_slices_fit_ids_with_wide_gaps(spark):
+    """Ids made from the clock: a hot group has few slices, not one for each row, and its next rows are right."""
+    df = spark.range(20_000).selectExpr("0L AS g", "id * 1000000007 AS o").repartition(8)
+    slices = sequences._sliced(df, "o", None).groupBy("_slice").count()
+    assert 500 < slices.count() < 2500 and slices.agg(F.max("count")).first()[0] < 100
+    got = sequences.with_next(df, "g", "o", [])
+    assert got.filter("next_o = o + 1000000007").count() == 19_999
+    assert sequences.slice_bits_for(df.limit(0), "o") == 0
+
+
 def test_too_few_rounds_fail(odd):
     with pytest.raises(RuntimeError, match="no convergence within 2 rounds"):
         graphs.page_transition_pagerank(odd.pageviews, max_rounds=2)
