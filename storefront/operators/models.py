@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storefront.functions import channel_group, ts_literal, weekday_monday0
-from storefront.operators.sequences import aggregate_following
+from storefront.operators.sequences import aggregate_following, slice_bits_for
 from storefront.operators.sessions import distinct_pageviews
 
 SID = "website_session_id"
@@ -134,6 +134,7 @@ def checkout_completion_model(
     pages_before = aggregate_following(
         first_billing.select(SID, (-F.col("billing_id")).alias("back_from")), "back_from",
         pv.select(SID, (-F.col(PID)).alias("back_id")), SID, "back_id", F.count(F.lit(1)), F.sum, "pages_before",
+        slice_bits_for(pageviews, PID),
     )
     before = (
         path_views.join(first_billing, SID, "left")
