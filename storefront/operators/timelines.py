@@ -78,14 +78,12 @@ def pageview_timeline(pageviews: DataFrame) -> DataFrame:
     )
     next_at = F.coalesce(F.lead("created_at").over(_inside()), F.col("_first_after"))
     place = F.row_number().over(_inside()) + F.coalesce("_rows_before", F.lit(0))
-    return (
-        views.withColumn("view_number", place.cast("bigint")).withColumn("_next_at", next_at)
-        .select(
-            SID, "view_number", PID, "created_at", "pageview_url",
-            _seconds(F.col("_next_at"), F.col("created_at")).alias("seconds_to_next"),
-        )
-        .orderBy(SID, "view_number")
+    timeline = views.withColumn("view_number", place.cast("bigint")).withColumn("_next_at", next_at).select(
+        SID, "view_number", PID, "created_at", "pageview_url",
+        _seconds(F.col("_next_at"), F.col("created_at")).alias("seconds_to_next"),
     )
+    # As orderBy does, but into partitions whose number grows with the rows.
+    return timeline.repartitionByRange(parts_for(pageviews), SID, "view_number").sortWithinPartitions(SID, "view_number")
 
 
 def inactivity_visits(pageviews: DataFrame, pause_seconds: int = 30 * 60) -> DataFrame:

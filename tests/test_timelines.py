@@ -57,6 +57,18 @@ def test_more_rows_give_more_stretches(spark):
     assert sum(sizes) == 2_000_000 and max(sizes) < 600_000
 
 
+def test_more_rows_are_sorted_in_more_tasks(spark, monkeypatch):
+    """The last sort follows the number of rows, not the session's setting."""
+    monkeypatch.setattr(timelines, "parts_for", lambda rows: 12)
+    pageviews = read_table(spark, data_dir("odd"), "website_pageviews")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        sizes = [r["count"] for r in timelines.pageview_timeline(pageviews).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert len(sizes) == 12 and max(sizes) < sum(sizes) / 4
+
+
 def test_a_pause_of_exactly_half_an_hour_goes_on(spark):
     start = dt.datetime(2014, 3, 30, 1, 45)
     half = dt.timedelta(minutes=30)
