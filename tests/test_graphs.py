@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -208,6 +209,17 @@ def test_following_rows_of_a_hot_group_meet_slice_by_slice(spark, slice_bits):
     assert spread > 8 if slice_bits == 3 else spread == 1
 
 
+def test_summaries_of_slices_are_dealt_by_the_number_of_rows(spark, monkeypatch):
+    """Nearly every group has one, so the session's setting would put ever more of them into a task."""
+    monkeypatch.setattr(sequences, "parts_for", lambda rows: 41)
+    df = spark.range(1000).selectExpr("id % 100 AS g", "id AS o")
+    starts = df.filter("o < 100").withColumnRenamed("o", "a")
+    found = sequences.aggregate_following(starts, "a", df, "g", "o", F.min("o"), F.min, "found", 4)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(g#\d+L, 41\), REPARTITION_BY_NUM", plan), plan
+    assert found.filter("found = a + 100").count() == 100
+
+
 def test_slices_fit_ids_with_wide_gaps(spark):
     """Ids made from the clock: a hot group has few slices, not one for each row, and its next rows are right."""
     df = spark.range(20_000).selectExpr("0L AS g", "id * 1000000007 AS o").repartition(8)
