@@ -220,6 +220,16 @@ def test_summaries_of_slices_are_dealt_by_the_number_of_rows(spark, monkeypatch)
     assert found.filter("found = a + 100").count() == 100
 
 
+def test_rows_of_other_groups_are_dropped_where_they_are_read(spark):
+    """All rows of the marked groups stay, and hardly any others."""
+    df = spark.range(200_000).selectExpr("id % 50000 - 100 AS g", "id AS o")
+    marked = df.filter("g % 25 = 0").select("g")
+    kept = sequences.of_marked_groups(df, marked, "g")
+    assert kept.columns == df.columns
+    assert kept.filter("g % 25 = 0").count() == 8_000 and kept.count() < 9_000
+    assert sequences.of_marked_groups(df, marked.limit(0), "g").isEmpty()
+
+
 def test_slices_fit_ids_with_wide_gaps(spark):
     """Ids made from the clock: a hot group has few slices, not one for each row, and its next rows are right."""
     df = spark.range(20_000).selectExpr("0L AS g", "id * 1000000007 AS o").repartition(8)
